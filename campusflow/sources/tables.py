@@ -73,3 +73,12 @@ class Tables(Mapping[str, DataFrame]):
 
 def load_tables(spark: SparkSession, location: str) -> Tables:
     return Tables(spark, location)
+
+
+def read_hierarchy(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Course-site nodes exported from the LMS (Parquet or JSON lines), with
+    the declared node schema."""
+    reader = spark.read.schema(SCHEMAS["lms_nodes"])
+    if fmt == "json":
+        return reader.json(path)
+    return reader.format(fmt).load(path)
