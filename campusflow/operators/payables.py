@@ -69,7 +69,24 @@ def titled_descriptions(lines: DataFrame) -> DataFrame:
     return lines.select("invoice_code", "seq_num", "description", title_case(F.col("description")).alias("titled"))
 
 
-def register_line_filter(fund_code: Column, invoice_code: Column, titled: Column) -> Column:
+def is_refund_description(description: Column) -> Column:
+    """True when the title-cased description starts with the financial-aid
+    refund phrase.
+
+    Title-casing is the costly part, so it is guarded by a cheap exact
+    pre-test: a title-cased text can only start with the phrase if its
+    lower-cased text starts with the lower-cased phrase (the phrase is
+    ASCII, and only 'r', 'a', 'o', 'f', ... themselves case-map onto its
+    letters).  ``And`` short-circuits, so only candidate refund lines are
+    title-cased.
+    """
+    return description.isNotNull() & (
+        F.lower(description).startswith(REFUND_PREFIX.lower())
+        & title_case(description).startswith(REFUND_PREFIX)
+    )
+
+
+def register_line_filter(fund_code: Column, invoice_code: Column, description: Column) -> Column:
     """Lines the register shows: a fund outside the excluded prefixes, a
     non-student-refund invoice code and a description that is present and
     not a financial-aid refund.  NULL fund codes and descriptions drop out."""
@@ -77,8 +94,8 @@ def register_line_filter(fund_code: Column, invoice_code: Column, titled: Column
         fund_code.isNotNull()
         & ~excluded_fund(fund_code)
         & ~invoice_code.startswith(STUDENT_REFUND_INVOICE_PREFIX)
-        & titled.isNotNull()
-        & ~titled.startswith(REFUND_PREFIX)
+        & description.isNotNull()
+        & ~is_refund_description(description)
     )
 
 
@@ -369,11 +386,9 @@ def check_register(
         "bank_code", F.col("bank_sum").alias("bank_totals"), F.col("bank_name").alias("bank_account_name")
     )
 
-    shown_lines = (
-        lines.withColumn("_titled", title_case(F.col("description")))
-        .where(register_line_filter(F.col("fund_code"), F.col("invoice_code"), F.col("_titled")))
-        .withColumn("Fund", fund_label(F.col("fund_code")))
-    )
+    shown_lines = lines.where(
+        register_line_filter(F.col("fund_code"), F.col("invoice_code"), F.col("description"))
+    ).withColumn("Fund", fund_label(F.col("fund_code")))
     people = parties.select("party_key", "party_id", "full_name", F.lit(True).alias("_found"))
 
     detail = (
@@ -383,6 +398,8 @@ def check_register(
         .join(banks, "bank_code")
         .join(people, "party_key", "left")
     )
+    # Title case is computed after the joins, on register rows only.
+    detail = detail.withColumn("_titled", title_case(F.col("description")))
     inv_amt = amount_of_line()
     out = detail.select(
         F.col("Fund"),
