@@ -10,6 +10,7 @@ subtotal and every repeated payment row repeats its lines.  The
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -177,18 +178,26 @@ def fund_check_totals(payments: DataFrame, lines: DataFrame, count_once: bool =
     (and once more per repeated payment row).  With ``count_once`` each
     distinct payment row counts once per label among its invoice's lines.
     No date, fund or refund filter applies.
+
+    Both sides are reduced before the join: lines to a count per (invoice,
+    label), payments to a net per (invoice, check).  The sum over joined
+    (payment, line) pairs is then the sum of net x line count, so the join
+    never materialises the pairs.
     """
-    labels = lines.where(F.col("fund_code").isNotNull()).select(
+    labelled = lines.where(F.col("fund_code").isNotNull()).select(
         "invoice_code", fund_label(F.col("fund_code")).alias("fund")
     )
-    pay = payments.select("invoice_code", "check_num", "net_amt")
     if count_once:
-        labels = labels.distinct()
-        pay = payments.distinct().select("invoice_code", "check_num", "net_amt")
+        per_label = labelled.distinct().withColumn("_lines", F.lit(1))
+        pay = payments.distinct()
+    else:
+        per_label = labelled.groupBy("invoice_code", "fund").agg(F.count(F.lit(1)).cast("int").alias("_lines"))
+        pay = payments
+    per_check = pay.groupBy("invoice_code", "check_num").agg(F.sum("net_amt").alias("_net"))
     return (
-        pay.join(labels, "invoice_code")
+        per_check.join(per_label, "invoice_code")
         .groupBy("fund", "check_num")
-        .agg(money_sum("net_amt").alias("amount"))
+        .agg(money_sum(F.col("_net") * F.col("_lines")).alias("amount"))
     )
 
 
@@ -223,25 +232,63 @@ def void_checks(checks: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def live_paid_lines(checks: DataFrame, payments: DataFrame, lines: DataFrame) -> DataFrame:
-    return live_checks(checks).select("check_num", "check_date").join(payments, "check_num").join(lines, "invoice_code")
+def line_sums(lines: DataFrame, *keys: Column) -> DataFrame:
+    """Per invoice and ``keys``: the summed line amounts under each
+    accounting mode, and the number of lines.
+
+    A line's amount depends on its payment only through the invoice's mode
+    flag and credit-memo sign, so lines can be summed per invoice before
+    they meet the payments; the spend reports then join one row per
+    (invoice, key) instead of every line.
+    """
+    zero = F.lit(Decimal("0"))
+    split = F.round(
+        F.coalesce(F.col("approved_amt"), zero) * F.coalesce(F.col("approved_pct"), zero) * F.lit(Decimal("0.01")), 2
+    )
+    commodity = (
+        F.round(F.coalesce(F.col("quantity"), zero) * F.coalesce(F.col("unit_price"), zero), 2)
+        + F.coalesce(F.col("tax_amt"), zero)
+        + F.coalesce(F.col("extra_amt"), zero)
+        - F.coalesce(F.col("discount_amt"), zero)
+    )
+    return lines.groupBy("invoice_code", *keys).agg(
+        F.sum(split).alias("_split"), F.sum(commodity).alias("_commodity"), F.count(F.lit(1)).alias("_lines")
+    )
+
+
+def _paid_amount() -> Column:
+    """Signed amount of a payment row joined to its invoice's line sums."""
+    base = F.when(F.col("single_acctg_ind") == "N", F.col("_split")).otherwise(F.col("_commodity"))
+    return F.when(F.col("credit_memo_ind") == "Y", -base).otherwise(base)
+
+
+def _live_payments(checks: DataFrame, payments: DataFrame) -> DataFrame:
+    return (
+        live_checks(checks)
+        .select("check_num", "check_date")
+        .join(payments.select("check_num", "invoice_code", "party_key", "one_time_name", "single_acctg_ind", "credit_memo_ind"), "check_num")
+    )
 
 
 def monthly_fund_spend(checks: DataFrame, payments: DataFrame, lines: DataFrame) -> DataFrame:
-    rows = live_paid_lines(checks, payments, lines)
-    return rows.groupBy(
-        F.date_format("check_date", "yyyy-MM").alias("month"), fund_label(F.col("fund_code")).alias("fund")
-    ).agg(money_sum(amount_of_line()).alias("amount"), F.count(F.lit(1)).alias("lines"))
+    """Paid line amounts and line counts per month of the live check and fund label."""
+    sums = line_sums(lines, fund_label(F.col("fund_code")).alias("fund"))
+    rows = _live_payments(checks, payments).join(sums, "invoice_code")
+    return rows.groupBy(F.date_format("check_date", "yyyy-MM").alias("month"), "fund").agg(
+        money_sum(_paid_amount()).alias("amount"), F.sum("_lines").cast("bigint").alias("lines")
+    )
 
 
 def payee_fund_spend(checks: DataFrame, payments: DataFrame, lines: DataFrame) -> DataFrame:
-    rows = live_paid_lines(checks, payments, lines)
+    """Paid line amounts per year, fund label and payee (party, or folded one-time name)."""
+    sums = line_sums(lines, fund_label(F.col("fund_code")).alias("fund"))
+    rows = _live_payments(checks, payments).join(sums, "invoice_code")
     return rows.groupBy(
         F.year("check_date").alias("year"),
-        fund_label(F.col("fund_code")).alias("fund"),
+        "fund",
         F.col("party_key").alias("payee_key"),
         F.when(F.col("party_key").isNull(), F.upper(F.trim(F.col("one_time_name")))).alias("payee_name"),
-    ).agg(money_sum(amount_of_line()).alias("amount"))
+    ).agg(money_sum(_paid_amount()).alias("amount"))
 
 
 def approx_distinct_payees_by_fund(payments: DataFrame, lines: DataFrame, rsd: float = 0.01) -> DataFrame:

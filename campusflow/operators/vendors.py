@@ -199,20 +199,42 @@ def _paid_rows(checks: DataFrame, payments: DataFrame, d_from: datetime, d_to: d
     )
 
 
+def _payee_totals(rows: DataFrame) -> DataFrame:
+    """Spend per payee before the party join: one row per (party_key,
+    one_time_name) with its check sum, row count, methods and last date.
+
+    All four re-aggregate exactly per profile group afterwards, and the
+    busiest payee becomes a single row before it meets the party table.
+    """
+    return rows.groupBy("party_key", "one_time_name").agg(
+        F.sum("check_amt").alias("_total"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.array_sort(F.collect_set(payment_method(F.col("check_num")))).alias("_methods"),
+        F.max("check_date").alias("_last"),
+    )
+
+
 def _aggregate_spend(rows: DataFrame, keys: list[str], count_once: bool) -> DataFrame:
     """Spend, row count, methods and last date per profile group.
 
-    With ``count_once`` each check row counts once per group: the rows are
-    first reduced to distinct (group, check row) pairs, then summed.
+    ``rows`` are per-payee totals (see ``_payee_totals``) unless
+    ``count_once``: then they are payment rows with their check columns,
+    first reduced to distinct (group, check row) pairs so a check counts
+    once per group however many of its payment rows reach it.
     """
-    method = payment_method(F.col("check_num"))
     if count_once:
         rows = rows.select(*keys, *CHECK_COLUMNS).distinct()
+        return rows.groupBy(*keys).agg(
+            money_sum("check_amt").alias("_total"),
+            F.count(F.lit(1)).alias("number_of_checks"),
+            distinct_joined(payment_method(F.col("check_num"))).alias("payment_type"),
+            F.max("check_date").alias("last_date_paid"),
+        )
     return rows.groupBy(*keys).agg(
-        money_sum("check_amt").alias("_total"),
-        F.count(F.lit(1)).alias("number_of_checks"),
-        distinct_joined(method).alias("payment_type"),
-        F.max("check_date").alias("last_date_paid"),
+        money_sum("_total").alias("_total"),
+        F.sum("_rows").cast("bigint").alias("number_of_checks"),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set("_methods")))), "; ").alias("payment_type"),
+        F.max("_last").alias("last_date_paid"),
     )
 
 
@@ -250,6 +272,9 @@ def vendor_spend(
     spend; one-time payees group by their title-cased name.
     """
     rows = _paid_rows(checks, payments, d_from, d_to)
+    if not count_once:
+        rows = _payee_totals(rows)
+    carried = [c for c in rows.columns if c not in ("party_key", "one_time_name")]
     vendor = parties.select(
         "party_key",
         "party_id",
@@ -264,7 +289,7 @@ def vendor_spend(
     rows = _with_profile_codes(rows, code_values)
     p = F.col("profile")
     shaped = rows.select(
-        *CHECK_COLUMNS,
+        *carried,
         F.col("party_id").alias("vendor_id"),
         F.coalesce(F.col("short_name"), title_case(F.col("one_time_name"))).alias("merchant_name"),
         title_case(p["line1"]).alias("address"),
@@ -321,7 +346,7 @@ def vendor_spend_legacy(
     """The older spend report: the payee's address as of a date (case kept,
     no US default for a missing country), 'Net ' plus the terms code, and
     numeric totals."""
-    rows = _paid_rows(checks, payments, d_from, d_to)
+    rows = _payee_totals(_paid_rows(checks, payments, d_from, d_to))
     addr = address_as_of(F.col("addresses"), as_of)
     vendor = parties.select(
         "party_key",
@@ -343,7 +368,10 @@ def vendor_spend_legacy(
     )
     p = F.col("profile")
     shaped = rows.select(
-        *CHECK_COLUMNS,
+        "_total",
+        "_rows",
+        "_methods",
+        "_last",
         F.col("party_id").alias("vendor_id"),
         F.coalesce(F.col("short_name"), title_case(F.col("one_time_name"))).alias("merchant_name"),
         F.col("_a_line1").alias("address"),
