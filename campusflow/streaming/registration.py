@@ -26,11 +26,12 @@ from campusflow.sources.schemas import ASSIGNMENTS
 from campusflow.sources.tables import Tables
 from campusflow.streaming.snapshots import (
     batch_path,
+    changelog_writer,
+    latest_by_key,
     latest_snapshot,
     list_batches,
     previous_snapshot,
     run_available,
-    snapshot_writer,
 )
 
 # ----------------------------------------------------------- transformations
@@ -177,25 +178,33 @@ HOURLY_SCHEMA = StructType(
 
 
 def run_event_dedup(spark: SparkSession, events: DataFrame, work: str) -> DataFrame:
-    """Drain the stream into deduplicated-event snapshots; return the latest."""
-    run_available(first_arrivals(events), f"{work}/checkpoint", snapshot_writer(f"{work}/events"))
-    return latest_snapshot(spark, f"{work}/events", DEDUP_SCHEMA)
+    """Drain the stream; each batch logs the event ids it added or improved.
+    Returns one row per event id."""
+    run_available(first_arrivals(events), f"{work}/checkpoint", changelog_writer(f"{work}/events"), output_mode="update")
+    return latest_by_key(spark, f"{work}/events", DEDUP_SCHEMA, ["event_id"])
 
 
 def run_latest_state(spark: SparkSession, events: DataFrame, work: str) -> DataFrame:
-    run_available(latest_registration_state(events), f"{work}/checkpoint", snapshot_writer(f"{work}/state"))
-    return latest_snapshot(spark, f"{work}/state", STATE_SCHEMA)
+    run_available(
+        latest_registration_state(events), f"{work}/checkpoint", changelog_writer(f"{work}/state"), output_mode="update"
+    )
+    return latest_by_key(spark, f"{work}/state", STATE_SCHEMA, ["party_key", "term_code", "crn"])
 
 
 def run_registration_counts(spark: SparkSession, events_stream: DataFrame, work: str) -> DataFrame:
     """Two stateful queries (distinct events, distinct students) share the
-    source; their latest snapshots are joined per (term, kind)."""
-    run_available(distinct_event_counts(events_stream), f"{work}/checkpoint_events", snapshot_writer(f"{work}/events"))
+    source; their current counts are joined per (term, kind)."""
+    run_available(
+        distinct_event_counts(events_stream), f"{work}/checkpoint_events", changelog_writer(f"{work}/events"), output_mode="update"
+    )
     run_available(
-        distinct_student_counts(events_stream), f"{work}/checkpoint_students", snapshot_writer(f"{work}/students")
+        distinct_student_counts(events_stream),
+        f"{work}/checkpoint_students",
+        changelog_writer(f"{work}/students"),
+        output_mode="update",
     )
-    ev = latest_snapshot(spark, f"{work}/events", EVENT_COUNT_SCHEMA)
-    st = latest_snapshot(spark, f"{work}/students", STUDENT_COUNT_SCHEMA)
+    ev = latest_by_key(spark, f"{work}/events", EVENT_COUNT_SCHEMA, ["term_code", "kind"])
+    st = latest_by_key(spark, f"{work}/students", STUDENT_COUNT_SCHEMA, ["term_code", "kind"])
     return ev.join(st, ["term_code", "kind"], "left").select(
         "term_code", "kind", "events", F.coalesce(F.col("students"), F.lit(0)).cast("bigint").alias("students")
     )

@@ -1,10 +1,12 @@
-"""Running a streaming aggregation into versioned table snapshots.
-
-Each micro-batch writes the current result to ``{out}/batch={id}``.  A batch
-that Spark replays after a failure rewrites its own folder with the same
-rows, so replays never duplicate output; the query's progress and the
-aggregation state live in the checkpoint, and a restarted query resumes
-from it.  Readers take the highest committed batch.
+"""Streaming outputs written per micro-batch under ``{out}/batch={id}``.
+
+Two layouts: a change log (update mode: each batch writes only the groups
+it changed; readers take each key's row from its highest batch) and full
+snapshots (each batch writes the whole next table; readers take the
+highest batch).  A batch that Spark replays after a failure rewrites its
+own folder with the same rows, so replays never duplicate output; the
+query's progress and the aggregation state live in the checkpoint, and a
+restarted query resumes from it.
 """
 
 from __future__ import annotations
@@ -71,10 +73,31 @@ def run_available(
     query.awaitTermination()
 
 
-def snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch callback writing each batch's full result as a snapshot."""
+def changelog_writer(out: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch callback for update mode: append the groups this batch
+    changed under its batch id.  Each batch writes only its changes; a
+    replayed batch rewrites its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_path(out, batch_id))
 
     return write
+
+
+def latest_by_key(spark: SparkSession, out: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """Current result from a change log: per key, the row of the highest batch.
+
+    Rows carry their batch id from the folder name; ``max_by`` over it is a
+    partial aggregation, so a key changed in many batches costs one row per
+    task before the shuffle.
+    """
+    from pyspark.sql import functions as F
+
+    ids = list_batches(spark, out)
+    if not ids:
+        return spark.createDataFrame([], schema)
+    paths = [batch_path(out, i) for i in ids]
+    log = spark.read.schema(schema).option("basePath", out.rstrip("/")).parquet(*paths)
+    values = [c for c in schema.names if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*schema.names)
