@@ -496,3 +496,42 @@ def register_bank_gap(register: DataFrame) -> DataFrame:
         (F.col("bank_totals") - F.col("register_amt")).cast(MONEY_SUM).alias("gap"),
     )
 
+
+
+def check_invoice_mismatch(checks: DataFrame, payments: DataFrame) -> DataFrame:
+    """Checks whose amount differs from the net total of the invoice payment
+    rows on their check number (no rows counts as a total of zero).
+
+    Payments are summed per check number before the join, so a check with
+    many invoices is one row on the payment side.
+    """
+    per_check = payments.groupBy("check_num").agg(
+        F.count(F.lit(1)).alias("invoices"), money_sum("net_amt").alias("invoice_total")
+    )
+    joined = checks.join(per_check, "check_num", "left").select(
+        "check_num",
+        "bank_code",
+        "check_date",
+        "cancel_ind",
+        "check_amt",
+        F.coalesce(F.col("invoices"), F.lit(0)).cast("bigint").alias("invoices"),
+        F.coalesce(F.col("invoice_total"), F.lit(0).cast(MONEY_SUM)).alias("invoice_total"),
+    )
+    return joined.withColumn("gap", (F.col("check_amt") - F.col("invoice_total")).cast(MONEY_SUM)).where(F.col("gap") != 0)
+
+
+def one_time_payee_variants(payments: DataFrame) -> DataFrame:
+    """One-time payee names that differ only by case, spacing or punctuation.
+
+    The name key keeps letters and digits, upper-cased.  One row per
+    spelling of a key that has two or more spellings, with that spelling's
+    payment count and net total and the key's number of spellings.
+    """
+    named = payments.where(F.col("party_key").isNull() & F.col("one_time_name").isNotNull()).withColumn(
+        "name_key", F.upper(F.regexp_replace(F.col("one_time_name"), r"[^\p{L}\p{N}]", ""))
+    )
+    spellings = named.groupBy("name_key", "one_time_name").agg(
+        F.count(F.lit(1)).alias("payments"), money_sum("net_amt").alias("net_total")
+    )
+    per_key = spellings.groupBy("name_key").agg(F.count(F.lit(1)).alias("spellings")).where(F.col("spellings") >= 2)
+    return spellings.join(per_key, "name_key").select("name_key", "one_time_name", "payments", "net_total", "spellings")

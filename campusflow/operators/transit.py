@@ -254,3 +254,17 @@ def approx_distinct_students_by_term(ledger: DataFrame, rsd: float = 0.01) -> Da
         F.count(F.lit(1)).alias("rows"),
     )
 
+
+
+def ledger_late_posts(ledger: DataFrame, terms: DataFrame, grace_days: int = 0) -> DataFrame:
+    """Ledger rows posted after their term ended (plus ``grace_days``), with
+    the number of days late; rows of unknown terms are not reported."""
+    ends = terms.select("term_code", "end_date")
+    days_late = F.datediff(F.to_date("entry_ts"), F.to_date("end_date"))
+    return (
+        ledger.join(ends, "term_code")
+        .where(days_late > grace_days)
+        .select(
+            "party_key", "tran_number", "term_code", "detail_code", "amount", "entry_ts", "end_date", days_late.alias("days_late")
+        )
+    )

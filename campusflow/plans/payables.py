@@ -123,3 +123,14 @@ def top_vendors_by_year(spark: SparkSession, location: str, k: int = 10) -> Data
 
 def money_mask_text(spark: SparkSession, location: str) -> DataFrame:
     return ap.money_mask_text(load_tables(spark, location)["checks"])
+
+
+def check_invoice_mismatch(spark: SparkSession, location: str) -> DataFrame:
+    """Checks whose amount disagrees with their invoices' net total."""
+    t = load_tables(spark, location)
+    return ap.check_invoice_mismatch(t["checks"], t["invoice_payments"])
+
+
+def one_time_payee_variants(spark: SparkSession, location: str) -> DataFrame:
+    """Spellings of one-time payee names that collapse to the same name."""
+    return ap.one_time_payee_variants(load_tables(spark, location)["invoice_payments"])

@@ -237,6 +237,24 @@ MONEY_MASK_TEXT_SQL = f"""
 SELECT check_num, check_amt, {_mask('check_amt')} AS amount_text FROM checks
 """
 
+CHECK_INVOICE_MISMATCH_SQL = """
+SELECT * FROM (
+  SELECT c.check_num, c.bank_code, c.check_date, c.cancel_ind, c.check_amt,
+    (SELECT count(*) FROM invoice_payments p WHERE p.check_num = c.check_num) AS invoices,
+    CAST(coalesce((SELECT sum(p.net_amt) FROM invoice_payments p WHERE p.check_num = c.check_num), 0) AS DECIMAL(27,2)) AS invoice_total,
+    CAST(c.check_amt - coalesce((SELECT sum(p.net_amt) FROM invoice_payments p WHERE p.check_num = c.check_num), 0) AS DECIMAL(27,2)) AS gap
+  FROM checks c) WHERE gap <> 0
+"""
+
+ONE_TIME_PAYEE_VARIANTS_SQL = """
+WITH s AS (
+  SELECT upper(regexp_replace(one_time_name, '[^\\p{L}\\p{N}]', '', 'g')) AS name_key, one_time_name,
+    count(*) AS payments, CAST(sum(net_amt) AS DECIMAL(27,2)) AS net_total
+  FROM invoice_payments WHERE party_key IS NULL AND one_time_name IS NOT NULL GROUP BY 1, 2)
+SELECT name_key, one_time_name, payments, net_total, count(*) OVER (PARTITION BY name_key) AS spellings FROM s
+QUALIFY count(*) OVER (PARTITION BY name_key) >= 2
+"""
+
 # ------------------------------------------------------------------- vendors
 
 _PREFERRED_EMAIL = """pe AS (
@@ -477,6 +495,13 @@ SELECT DISTINCT concat('721', {_TAIL}, {_ISSUE}) AS cardnumber FROM cards
 WHERE concat('K', {_TAIL}) IN (SELECT h FROM holders)
 """
 
+LEDGER_LATE_POSTS_SQL = """
+SELECT l.party_key, l.tran_number, l.term_code, l.detail_code, l.amount, l.entry_ts, t.end_date,
+  CAST(date_diff('day', CAST(t.end_date AS DATE), CAST(l.entry_ts AS DATE)) AS INTEGER) AS days_late
+FROM ledger l JOIN terms t ON t.term_code = l.term_code
+WHERE date_diff('day', CAST(t.end_date AS DATE), CAST(l.entry_ts AS DATE)) > 0
+"""
+
 # -------------------------------------------------------------------- roster
 
 _OPEN = """SELECT term_code FROM terms WHERE reg_allowed = 'Y'
@@ -696,6 +721,9 @@ def all_sql() -> dict[str, str]:
         "payment_method_totals": PAYMENT_METHOD_TOTALS_SQL,
         "top_vendors_by_year": TOP_VENDORS_BY_YEAR_SQL,
         "money_mask_text": MONEY_MASK_TEXT_SQL,
+        "check_invoice_mismatch": CHECK_INVOICE_MISMATCH_SQL,
+        "one_time_payee_variants": ONE_TIME_PAYEE_VARIANTS_SQL,
+        "ledger_late_posts": LEDGER_LATE_POSTS_SQL,
         "preferred_emails": PREFERRED_EMAILS_SQL,
         "addresses_as_of": ADDRESSES_AS_OF_SQL,
         "vendor_phone_lines": VENDOR_PHONE_LINES_SQL,

@@ -122,3 +122,9 @@ def ledger_duplicate_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_distinct_students_by_term(spark: SparkSession, location: str) -> DataFrame:
     return tr.approx_distinct_students_by_term(load_tables(spark, location)["ledger"])
+
+
+def ledger_late_posts(spark: SparkSession, location: str, grace_days: int = 0) -> DataFrame:
+    """Ledger rows posted after their term ended."""
+    t = load_tables(spark, location)
+    return tr.ledger_late_posts(t["ledger"], t["terms"], grace_days)
