@@ -252,9 +252,17 @@ def reconcile_roster_on_events(
         touched = batch.where(F.col("party_key").isNotNull()).select(*rs.KEY).distinct()
         prev = previous_snapshot(spark, out, batch_id, ASSIGNMENTS)
         current = base if prev is None else prev
+        # A key's action depends only on its own learner row and assignments,
+        # so the plan is computed for the batch's touched keys alone.
         plan = rs.roster_plan(
-            tables["terms"], tables["learners"], tables["parties"], current, sponsor_key, contract_num, schools
-        ).join(touched, rs.KEY, "left_semi")
+            tables["terms"],
+            tables["learners"].join(touched, rs.KEY, "left_semi"),
+            tables["parties"],
+            current.join(touched, rs.KEY, "left_semi"),
+            sponsor_key,
+            contract_num,
+            schools,
+        )
         nxt = rs.reconcile_roster(current, plan, run_ts, sponsor_key, contract_num)
         nxt.write.mode("overwrite").parquet(batch_path(out, batch_id))
 
