@@ -61,25 +61,28 @@ def courses_to_move(nodes: DataFrame, removable: DataFrame) -> DataFrame:
     ).select("node_id", F.col("parent_id").alias("from_account"))
 
 
-def account_tree(nodes: DataFrame, root_id: int = ROOT_ID) -> DataFrame:
+def account_tree(nodes: DataFrame, root_id: int = ROOT_ID, with_path: bool = False) -> DataFrame:
     """Every account reachable from the root through account parents.
 
     Columns: ``node_id``, ``depth`` (0 for the root), ``branch`` (the root
-    child on the way down; NULL for the root) and ``path`` (account ids from
-    the root child down to the node).
+    child on the way down; NULL for the root) and, with ``with_path``,
+    ``path`` (account ids from the root child down to the node).
     """
     spark = nodes.sparkSession
     accounts = _accounts(nodes).select("node_id", "parent_id")
+    path_seed = ", CAST(array() AS ARRAY<BIGINT>)" if with_path else ""
+    path_step = ", concat(t.path, array(a.node_id))" if with_path else ""
+    columns = "node_id, depth, branch" + (", path" if with_path else "")
     return spark.sql(
         f"""
-        WITH RECURSIVE tree(node_id, depth, branch, path) MAX RECURSION LEVEL {MAX_DEPTH} AS (
-            SELECT node_id, 0, CAST(NULL AS BIGINT), CAST(array() AS ARRAY<BIGINT>)
+        WITH RECURSIVE tree({columns}) MAX RECURSION LEVEL {MAX_DEPTH} AS (
+            SELECT node_id, 0, CAST(NULL AS BIGINT){path_seed}
             FROM {{accounts}} WHERE node_id = {int(root_id)}
             UNION ALL
-            SELECT a.node_id, t.depth + 1, coalesce(t.branch, a.node_id), concat(t.path, array(a.node_id))
+            SELECT a.node_id, t.depth + 1, coalesce(t.branch, a.node_id){path_step}
             FROM {{accounts}} a JOIN tree t ON a.parent_id = t.node_id
         )
-        SELECT node_id, depth, branch, path FROM tree
+        SELECT {columns} FROM tree
         """,
         accounts=accounts,
     )
@@ -95,7 +98,7 @@ def subtree_course_counts(nodes: DataFrame, root_id: int = ROOT_ID) -> DataFrame
     Each course is counted once for every account on its parent's path
     from the root (path length = depth), then summed per account.
     """
-    tree = account_tree(nodes, root_id)
+    tree = account_tree(nodes, root_id, with_path=True)
     per_parent = _courses(nodes).groupBy(F.col("parent_id").alias("node_id")).agg(F.count(F.lit(1)).alias("_n"))
     counted = tree.join(per_parent, "node_id", "left").select(
         "node_id",

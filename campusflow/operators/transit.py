@@ -204,30 +204,31 @@ def running_fee_balance(ledger: DataFrame, fee_code: str = TRANSIT_FEE) -> DataF
 
     Rows are ordered by (entry_ts, tran_number); rows tying on both share
     their running value.  To keep one busy account from landing in one
-    task, the window is partitioned by (party, term, day): a small table of
-    per-day totals gives each day's opening balance, and the running sum
-    within the day is added to it.
+    task, the window is partitioned by (party, term, hour of entry): a
+    small table of per-hour totals gives each hour's opening balance, and
+    the running sum within the hour is added to it.  Ties share an
+    entry_ts, so they always fall in the same hour.
     """
     rows = fee_rows(ledger, fee_code).select(
-        "party_key", "term_code", "entry_ts", "tran_number", "amount", F.to_date("entry_ts").alias("_day")
+        "party_key", "term_code", "entry_ts", "tran_number", "amount", F.date_trunc("hour", F.col("entry_ts")).alias("_bucket")
     )
-    day_totals = rows.groupBy("party_key", "term_code", "_day").agg(F.sum("amount").alias("_day_total"))
-    opening = day_totals.select(
+    bucket_totals = rows.groupBy("party_key", "term_code", "_bucket").agg(F.sum("amount").alias("_bucket_total"))
+    opening = bucket_totals.select(
         "party_key",
         "term_code",
-        "_day",
+        "_bucket",
         F.coalesce(
-            F.sum("_day_total").over(
+            F.sum("_bucket_total").over(
                 Window.partitionBy("party_key", "term_code")
-                .orderBy("_day")
+                .orderBy("_bucket")
                 .rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias("_opening"),
     )
-    in_day = Window.partitionBy("party_key", "term_code", "_day").orderBy("entry_ts", "tran_number")
-    local = rows.withColumn("_local", F.sum("amount").over(in_day))
-    return local.join(opening, ["party_key", "term_code", "_day"]).select(
+    in_bucket = Window.partitionBy("party_key", "term_code", "_bucket").orderBy("entry_ts", "tran_number")
+    local = rows.withColumn("_local", F.sum("amount").over(in_bucket))
+    return local.join(opening, ["party_key", "term_code", "_bucket"]).select(
         "party_key",
         "term_code",
         "entry_ts",
