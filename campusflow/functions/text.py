@@ -60,7 +60,3 @@ def phone_line(area: Column, number: Column, ext: Column) -> Column:
     return F.concat_ws(
         "", area, F.lit(" "), number, F.when(ext.isNotNull(), F.concat(F.lit(" Ext: "), ext))
     )
-
-
-def empty_to_null(text: Column) -> Column:
-    return F.when(text == "", F.lit(None).cast("string")).otherwise(text)

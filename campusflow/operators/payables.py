@@ -55,11 +55,6 @@ def bank_codes(code_values: DataFrame) -> DataFrame:
     )
 
 
-def labelled_lines(lines: DataFrame) -> DataFrame:
-    """Invoice lines with their fund label."""
-    return lines.withColumn("fund", fund_label(F.col("fund_code")))
-
-
 def fund_labels(lines: DataFrame) -> DataFrame:
     return lines.select(
         "invoice_code", "seq_num", "fund_code", fund_label(F.col("fund_code")).alias("fund_label")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from campusflow.operators import hierarchy as hy
 from campusflow.sources.schemas import LMS_NODES
+from campusflow.sources.tables import read_hierarchy
+from tests.conftest import rows_of
 
 
 def _tree(spark):
@@ -79,3 +81,11 @@ def test_subtree_counts_and_dangling(spark):
     assert counts[1] == (0, 5) and counts[4] == (1, 3) and counts[6] == (1, 1) and counts[8] == (0, 0)
     dangling = {r.node_id: r.problem for r in hy.dangling_nodes(nodes).collect()}
     assert dangling == {9: "missing parent", 107: "course parent", 108: "no parent"}
+
+
+def test_hierarchy_export_round_trip(spark, workdir):
+    nodes = _tree(spark)
+    nodes.write.json(f"{workdir}/nodes_json")
+    nodes.write.parquet(f"{workdir}/nodes_parquet")
+    assert rows_of(read_hierarchy(spark, f"{workdir}/nodes_json", "json").collect()) == rows_of(nodes.collect())
+    assert rows_of(read_hierarchy(spark, f"{workdir}/nodes_parquet").collect()) == rows_of(nodes.collect())
