@@ -28,9 +28,7 @@ from campusflow.streaming.snapshots import (
     batch_path,
     changelog_writer,
     latest_by_key,
-    latest_snapshot,
     list_batches,
-    previous_snapshot,
     run_available,
 )
 
@@ -226,6 +224,37 @@ def run_hourly_counts(spark: SparkSession, events: DataFrame, work: str, latenes
     return spark.read.schema(HOURLY_SCHEMA).parquet(out).select(*HOURLY_SCHEMA.names)
 
 
+def current_assignments(
+    spark: SparkSession, base: DataFrame, log: str, before_batch: int | None = None, keys: DataFrame | None = None
+) -> DataFrame:
+    """Assignments as of the change log: base rows of keys no batch touched,
+    plus, for each touched (party_key, term_code), the full row set that the
+    latest batch (before ``before_batch``, if given) wrote for it.
+
+    ``keys`` restricts the result to those keys, so a batch reads only the
+    rows it is about to reconcile.
+    """
+    ids = [i for i in list_batches(spark, log) if before_batch is None or i < before_batch]
+    if keys is not None:
+        base = base.join(keys, rs.KEY, "left_semi")
+    if not ids:
+        return base
+    rows = spark.read.schema(ASSIGNMENTS).option("basePath", log).parquet(*[batch_path(log, i) for i in ids])
+    touched = spark.read.schema(TOUCHED_SCHEMA).option("basePath", f"{log}_keys").parquet(
+        *[batch_path(f"{log}_keys", i) for i in ids]
+    )
+    if keys is not None:
+        rows = rows.join(keys, rs.KEY, "left_semi")
+        touched = touched.join(keys, rs.KEY, "left_semi")
+    latest = touched.groupBy(*rs.KEY).agg(F.max("batch").alias("batch"))
+    replaced = rows.join(latest, [*rs.KEY, "batch"], "left_semi").select(*rs.ASSIGNMENT_COLUMNS)
+    kept = base.join(latest.select(*rs.KEY), rs.KEY, "left_anti")
+    return kept.select(*rs.ASSIGNMENT_COLUMNS).unionByName(replaced)
+
+
+TOUCHED_SCHEMA = StructType([StructField("party_key", LongType()), StructField("term_code", StringType())])
+
+
 def reconcile_roster_on_events(
     spark: SparkSession,
     events: DataFrame,
@@ -238,36 +267,34 @@ def reconcile_roster_on_events(
 ) -> DataFrame:
     """Re-check the roster for each (student, term) an event names.
 
-    Each micro-batch takes its distinct touched keys, reconciles only those
-    against the previous batch's assignments snapshot (the input table for
-    the first batch) and writes the next snapshot under its batch id.  A
-    replayed batch reads the same previous snapshot and rewrites the same
-    folder.  Because reconciliation is idempotent per key, repeated, late or
-    reordered events change nothing.
+    Each micro-batch takes its distinct touched keys, reads those keys'
+    current assignment rows, reconciles them and writes their complete next
+    row set (all contracts) under its batch id, together with the list of
+    keys it touched.  Untouched keys are never rewritten, so a batch writes
+    in proportion to its events, not to the table.  A replayed batch reads
+    only earlier batches and rewrites its own folders.  Because
+    reconciliation is idempotent per key, repeated, late or reordered events
+    change nothing.  Returns the assignments after the last batch.
     """
-    out = f"{work}/assignments"
+    log = f"{work}/assignments"
     base = tables["assignments"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         touched = batch.where(F.col("party_key").isNotNull()).select(*rs.KEY).distinct()
-        prev = previous_snapshot(spark, out, batch_id, ASSIGNMENTS)
-        current = base if prev is None else prev
-        # A key's action depends only on its own learner row and assignments,
-        # so the plan is computed for the batch's touched keys alone.
+        touched.write.mode("overwrite").parquet(batch_path(f"{log}_keys", batch_id))
+        keys = spark.read.schema(TOUCHED_SCHEMA).parquet(batch_path(f"{log}_keys", batch_id))
+        current = current_assignments(spark, base, log, before_batch=batch_id, keys=keys)
         plan = rs.roster_plan(
             tables["terms"],
-            tables["learners"].join(touched, rs.KEY, "left_semi"),
+            tables["learners"].join(keys, rs.KEY, "left_semi"),
             tables["parties"],
-            current.join(touched, rs.KEY, "left_semi"),
+            current,
             sponsor_key,
             contract_num,
             schools,
         )
         nxt = rs.reconcile_roster(current, plan, run_ts, sponsor_key, contract_num)
-        nxt.write.mode("overwrite").parquet(batch_path(out, batch_id))
+        nxt.write.mode("overwrite").parquet(batch_path(log, batch_id))
 
     run_available(events.select(*rs.KEY), f"{work}/checkpoint", on_batch, output_mode="append")
-    if not list_batches(spark, out):
-        return base
-    return latest_snapshot(spark, out, ASSIGNMENTS)
-
+    return current_assignments(spark, base, log)

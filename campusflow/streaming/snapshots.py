@@ -1,12 +1,11 @@
 """Streaming outputs written per micro-batch under ``{out}/batch={id}``.
 
-Two layouts: a change log (update mode: each batch writes only the groups
-it changed; readers take each key's row from its highest batch) and full
-snapshots (each batch writes the whole next table; readers take the
-highest batch).  A batch that Spark replays after a failure rewrites its
-own folder with the same rows, so replays never duplicate output; the
-query's progress and the aggregation state live in the checkpoint, and a
-restarted query resumes from it.
+Outputs are change logs: each batch writes only what it changed (update
+mode groups, or the rows of the keys it touched), and readers take each
+key's rows from its highest batch.  A batch that Spark replays after a
+failure rewrites its own folder with the same rows, so replays never
+duplicate output; the query's progress and the aggregation state live in
+the checkpoint, and a restarted query resumes from it.
 """
 
 from __future__ import annotations
@@ -37,22 +36,6 @@ def list_batches(spark: SparkSession, out: str) -> list[int]:
     return sorted(ids)
 
 
-def latest_snapshot(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
-    """The last committed snapshot, or an empty frame if none was written."""
-    ids = list_batches(spark, out)
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_path(out, ids[-1]))
-
-
-def previous_snapshot(spark: SparkSession, out: str, batch_id: int, schema: StructType) -> DataFrame | None:
-    """The snapshot written before ``batch_id`` (None before the first)."""
-    ids = [i for i in list_batches(spark, out) if i < batch_id]
-    if not ids:
-        return None
-    return spark.read.schema(schema).parquet(batch_path(out, ids[-1]))
-
-
 def run_available(
     stream: DataFrame,
     checkpoint: str,
