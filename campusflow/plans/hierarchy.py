@@ -66,6 +66,7 @@ def consolidate_accounts_nested(
 def consolidation_log(
     spark: SparkSession, location: str, root_id: int = hy.ROOT_ID, protected: Sequence[str] = hy.PROTECTED_PHRASES
 ) -> DataFrame:
+    """One outcome row per course move and account drop the consolidation would make."""
     nodes = read_table(spark, location, "lms_nodes")
     removable = hy.removable_accounts(nodes, root_id, protected)
     return hy.consolidate(nodes, hy.courses_to_move(nodes, removable), removable, root_id)[1]
@@ -74,12 +75,14 @@ def consolidation_log(
 def removable_accounts(
     spark: SparkSession, location: str, root_id: int = hy.ROOT_ID, protected: Sequence[str] = hy.PROTECTED_PHRASES
 ) -> DataFrame:
+    """Direct root sub-accounts whose names contain no protected phrase."""
     return hy.removable_accounts(read_table(spark, location, "lms_nodes"), root_id, protected)
 
 
 def courses_to_move(
     spark: SparkSession, location: str, root_id: int = hy.ROOT_ID, protected: Sequence[str] = hy.PROTECTED_PHRASES
 ) -> DataFrame:
+    """Courses owned directly by a removable sub-account, with the account they leave."""
     nodes = read_table(spark, location, "lms_nodes")
     return hy.courses_to_move(nodes, hy.removable_accounts(nodes, root_id, protected))
 
@@ -87,17 +90,21 @@ def courses_to_move(
 def courses_under_subtree(
     spark: SparkSession, location: str, root_id: int = hy.ROOT_ID, protected: Sequence[str] = hy.PROTECTED_PHRASES
 ) -> DataFrame:
+    """Courses at any depth below a removable sub-account, with that account and the depth."""
     nodes = read_table(spark, location, "lms_nodes")
     return hy.courses_under_subtree(nodes, hy.removable_accounts(nodes, root_id, protected), root_id)
 
 
 def account_depths(spark: SparkSession, location: str, root_id: int = hy.ROOT_ID) -> DataFrame:
+    """Depth and top-level branch of every account reachable from the root."""
     return hy.account_depths(read_table(spark, location, "lms_nodes"), root_id)
 
 
 def subtree_course_counts(spark: SparkSession, location: str, root_id: int = hy.ROOT_ID) -> DataFrame:
+    """Direct and whole-subtree course counts of every account reachable from the root."""
     return hy.subtree_course_counts(read_table(spark, location, "lms_nodes"), root_id)
 
 
 def dangling_lms_nodes(spark: SparkSession, location: str, root_id: int = hy.ROOT_ID) -> DataFrame:
+    """Nodes whose owner is missing, absent or a course."""
     return hy.dangling_nodes(read_table(spark, location, "lms_nodes"), root_id)

@@ -51,6 +51,7 @@ def roster_plan(
     contract_num: int = rs.CONTRACT_NUM,
     schools: Sequence[str] = rs.LISTED_SCHOOLS,
 ) -> DataFrame:
+    """One reconciliation action per student and open contract term."""
     return _plan(load_tables(spark, location), sponsor_key, contract_num, schools)
 
 
@@ -61,6 +62,7 @@ def roster_plan_strict(
     contract_num: int = rs.CONTRACT_NUM,
     schools: Sequence[str] = rs.LISTED_SCHOOLS,
 ) -> DataFrame:
+    """The roster plan with null-school learners ignored and orphans soft-deleted."""
     return _plan(load_tables(spark, location), sponsor_key, contract_num, schools, strict=True)
 
 
@@ -72,6 +74,7 @@ def roster_change_set(
     schools: Sequence[str] = rs.LISTED_SCHOOLS,
     run_ts: datetime = RUN_TS,
 ) -> DataFrame:
+    """Rows a reconciliation adds or whose deletion flag it changes."""
     t = load_tables(spark, location)
     plan = _plan(t, sponsor_key, contract_num, schools)
     return rs.roster_change_set(t["assignments"], plan, run_ts, sponsor_key, contract_num)
@@ -80,6 +83,7 @@ def roster_change_set(
 def open_contract_terms(
     spark: SparkSession, location: str, sponsor_key: int = rs.SPONSOR_KEY, contract_num: int = rs.CONTRACT_NUM
 ) -> DataFrame:
+    """Terms open for registration that define the contract."""
     return rs.open_contract_terms(load_tables(spark, location)["terms"], sponsor_key, contract_num)
 
 
@@ -90,6 +94,7 @@ def roster_candidates(
     contract_num: int = rs.CONTRACT_NUM,
     schools: Sequence[str] = rs.LISTED_SCHOOLS,
 ) -> DataFrame:
+    """Dual-enrolment learners of open contract terms with their school."""
     t = load_tables(spark, location)
     return rs.roster_candidates(t["terms"], t["learners"], t["parties"], sponsor_key, contract_num, schools)
 
@@ -101,6 +106,7 @@ def unassigned_candidates(
     contract_num: int = rs.CONTRACT_NUM,
     schools: Sequence[str] = rs.LISTED_SCHOOLS,
 ) -> DataFrame:
+    """Roster candidates with no row of the contract at all."""
     t = load_tables(spark, location)
     cands = rs.roster_candidates(t["terms"], t["learners"], t["parties"], sponsor_key, contract_num, schools)
     return rs.unassigned_candidates(cands, t["assignments"], sponsor_key, contract_num)
@@ -113,15 +119,18 @@ def roster_null_school_students(
     contract_num: int = rs.CONTRACT_NUM,
     schools: Sequence[str] = rs.LISTED_SCHOOLS,
 ) -> DataFrame:
+    """Candidates without a school on file and whether they hold a contract row."""
     t = load_tables(spark, location)
     cands = rs.roster_candidates(t["terms"], t["learners"], t["parties"], sponsor_key, contract_num, schools)
     return rs.null_school_candidates(cands, t["assignments"], sponsor_key, contract_num)
 
 
 def next_priorities(spark: SparkSession, location: str) -> DataFrame:
+    """Priority a new assignment would get for every learner and term."""
     t = load_tables(spark, location)
     return rs.next_priorities(t["learners"], t["assignments"])
 
 
 def assignment_priority_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    """Students with two or more live assignments at one priority in a term."""
     return rs.assignment_priority_conflicts(load_tables(spark, location)["assignments"])

@@ -24,16 +24,19 @@ RUN_AS_OF = datetime(2025, 1, 20)
 
 
 def registration_event_dedup(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
+    """Registration events with replays removed, one row per event id."""
     events = read_stream_table(spark, location, "registration_events")
     return rg.run_event_dedup(spark, events, work or run_dir(spark, "registration_event_dedup"))
 
 
 def latest_registration_state_stream(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
+    """Current registration state per student, term and section."""
     events = read_stream_table(spark, location, "registration_events")
     return rg.run_latest_state(spark, events, work or run_dir(spark, "latest_registration_state"))
 
 
 def registration_counts_stream(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
+    """Distinct events and students per term and event kind."""
     events = read_stream_table(spark, location, "registration_events")
     return rg.run_registration_counts(spark, events, work or run_dir(spark, "registration_counts"))
 
@@ -41,6 +44,7 @@ def registration_counts_stream(spark: SparkSession, location: str, work: str | N
 def hourly_registration_counts_watermarked(
     spark: SparkSession, location: str, work: str | None = None, lateness: str = "2 hours", max_files: int | None = None
 ) -> DataFrame:
+    """Event counts per event-time hour, closed after ``lateness``."""
     events = read_stream_table(spark, location, "registration_events", max_files=max_files)
     return rg.run_hourly_counts(spark, events, work or run_dir(spark, "hourly_registration_counts"), lateness)
 
@@ -54,6 +58,7 @@ def reconcile_roster_on_events(
     schools: Sequence[str] = rs.LISTED_SCHOOLS,
     run_ts: datetime = RUN_AS_OF,
 ) -> DataFrame:
+    """Roster reconciliation for the students and terms that events name."""
     events = read_stream_table(spark, location, "registration_events")
     return rg.reconcile_roster_on_events(
         spark,
@@ -70,6 +75,7 @@ def reconcile_roster_on_events(
 def transit_passes_from_ledger_stream(
     spark: SparkSession, location: str, work: str | None = None, as_of: datetime = RUN_AS_OF
 ) -> DataFrame:
+    """Transit pass list kept current from the ledger read as a stream."""
     ledger = read_stream_table(spark, location, "ledger")
     return ls.transit_passes_from_ledger_stream(
         spark, ledger, load_tables(spark, location), work or run_dir(spark, "transit_passes_from_ledger_stream"), as_of

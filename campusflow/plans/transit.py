@@ -67,18 +67,21 @@ def transit_passes_by_attribute(
 
 
 def active_pass_terms(spark: SparkSession, location: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Terms whose transit window contains the run time."""
     return tr.active_pass_terms(load_tables(spark, location)["terms"], as_of)
 
 
 def active_terms_with_lead(
     spark: SparkSession, location: str, as_of: datetime = RUN_AS_OF, lead_days: int = 8
 ) -> DataFrame:
+    """Terms in session or starting within ``lead_days``, sentinels excluded."""
     return tr.active_terms_with_lead(load_tables(spark, location)["terms"], as_of, lead_days)
 
 
 def net_fee_payers(
     spark: SparkSession, location: str, as_of: datetime = RUN_AS_OF, fee_code: str = tr.TRANSIT_FEE
 ) -> DataFrame:
+    """Students whose transit fees in an active term net above zero."""
     t = load_tables(spark, location)
     return tr.net_fee_payers(t["ledger"], tr.active_pass_terms(t["terms"], as_of), fee_code)
 
@@ -86,41 +89,50 @@ def net_fee_payers(
 def ledger_by_active_term(
     spark: SparkSession, location: str, as_of: datetime = RUN_AS_OF, fee_code: str = tr.TRANSIT_FEE
 ) -> DataFrame:
+    """Fee nets scaled by the number of active terms."""
     t = load_tables(spark, location)
     return tr.ledger_by_active_term(t["ledger"], tr.active_pass_terms(t["terms"], as_of), fee_code)
 
 
 def pass_numbers(spark: SparkSession, location: str, prefix: str = PASS_PREFIX) -> DataFrame:
+    """Pass number of every card issue under the current and the older rule."""
     return tr.pass_numbers(load_tables(spark, location)["cards"], prefix)
 
 
 def card_holder_ids(spark: SparkSession, location: str) -> DataFrame:
+    """Public ID rebuilt from each card and the party it points to."""
     t = load_tables(spark, location)
     return tr.card_holder_ids(t["cards"], t["parties"])
 
 
 def unmatched_cards(spark: SparkSession, location: str) -> DataFrame:
+    """Card issues whose number matches no party's ID digits."""
     t = load_tables(spark, location)
     return tr.unmatched_cards(t["cards"], t["parties"])
 
 
 def fee_payers_by_term(spark: SparkSession, location: str, fee_code: str = tr.TRANSIT_FEE) -> DataFrame:
+    """Per term, the number of students with a positive, zero or negative fee net."""
     return tr.fee_payers_by_term(load_tables(spark, location)["ledger"], fee_code)
 
 
 def student_term_balances(spark: SparkSession, location: str) -> DataFrame:
+    """Balance, charges and credits per student and term."""
     return tr.student_term_balances(load_tables(spark, location)["ledger"])
 
 
 def running_fee_balance(spark: SparkSession, location: str, fee_code: str = tr.TRANSIT_FEE) -> DataFrame:
+    """Running transit fee balance after every fee transaction."""
     return tr.running_fee_balance(load_tables(spark, location)["ledger"], fee_code)
 
 
 def ledger_duplicate_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Ledger rows loaded more than once, with their copies."""
     return tr.ledger_duplicate_rows(load_tables(spark, location)["ledger"])
 
 
 def approx_distinct_students_by_term(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate distinct students with ledger activity per term."""
     return tr.approx_distinct_students_by_term(load_tables(spark, location)["ledger"])
 
 

@@ -31,6 +31,7 @@ def vendor_spend(
 def vendor_spend_count_once(
     spark: SparkSession, location: str, d_from: datetime = SPEND_FROM, d_to: datetime = SPEND_TO
 ) -> DataFrame:
+    """Vendor spend counting each check once per profile group."""
     return vendor_spend(spark, location, d_from, d_to, count_once=True)
 
 
@@ -41,27 +42,33 @@ def vendor_spend_legacy(
     d_to: datetime = LEGACY_TO,
     as_of: datetime = ADDRESS_AS_OF,
 ) -> DataFrame:
+    """The older vendor spend report: as-of address, numeric totals, 2023-2024."""
     t = load_tables(spark, location)
     return vd.vendor_spend_legacy(t["checks"], t["invoice_payments"], t["parties"], d_from, d_to, as_of)
 
 
 def vendor_payment_methods(spark: SparkSession, location: str) -> DataFrame:
+    """Payment methods and payment count per payee over live checks."""
     t = load_tables(spark, location)
     return vd.vendor_payment_methods(t["checks"], t["invoice_payments"])
 
 
 def preferred_emails(spark: SparkSession, location: str) -> DataFrame:
+    """One preferred email per party."""
     return vd.preferred_emails(load_tables(spark, location)["parties"])
 
 
 def addresses_as_of(spark: SparkSession, location: str, as_of: datetime = ADDRESS_AS_OF) -> DataFrame:
+    """At most one best active address per party on a date."""
     return vd.addresses_as_of(load_tables(spark, location)["parties"], as_of)
 
 
 def vendor_contact_sheet(spark: SparkSession, location: str) -> DataFrame:
+    """Contact sheet per vendor profile."""
     t = load_tables(spark, location)
     return vd.vendor_contact_sheet(t["parties"], t["code_values"])
 
 
 def vendor_phone_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Phone line text per vendor profile."""
     return vd.vendor_phone_lines(load_tables(spark, location)["parties"])
