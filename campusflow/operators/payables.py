@@ -142,20 +142,31 @@ def invoice_line_amounts(payments: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def payee_display_names(payments: DataFrame, lines: DataFrame, parties: DataFrame) -> DataFrame:
-    keys = (
-        payments.select("invoice_code", "party_key", "one_time_name")
-        .join(lines.select("invoice_code", "seq_num", "description"), "invoice_code")
-        .distinct()
+    """Display name per distinct (invoice_code, seq_num, party_key, one_time_name).
+
+    Payees and line keys are de-duplicated separately before they meet, so
+    repeated payment rows (a busy payee) and long descriptions never go
+    through the distinct; each line's description is title-cased once and
+    joined back by its key (rows sharing a line key are copies).
+    """
+    payees = payments.select("invoice_code", "party_key", "one_time_name").distinct()
+    line_keys = lines.select("invoice_code", "seq_num").distinct()
+    titled = lines.select("invoice_code", "seq_num", "description").dropDuplicates(["invoice_code", "seq_num"]).select(
+        "invoice_code", "seq_num", title_case(F.col("description")).alias("_titled")
     )
     people = parties.select("party_key", "full_name", F.lit(True).alias("_found"))
-    joined = keys.join(people, "party_key", "left")
+    joined = (
+        payees.join(line_keys, "invoice_code")
+        .join(titled, ["invoice_code", "seq_num"])
+        .join(people, "party_key", "left")
+    )
     return joined.select(
         "invoice_code",
         "seq_num",
         "party_key",
         "one_time_name",
         payee_display_name(
-            title_case(F.col("description")),
+            F.col("_titled"),
             F.coalesce(F.col("_found"), F.lit(False)),
             F.col("full_name"),
             F.col("one_time_name"),
