@@ -40,3 +40,12 @@ def distinct_joined(values: Column, sep: str = "; ") -> Column:
 
 def null_string() -> Column:
     return F.lit(None).cast("string")
+
+
+def hour_of(local: Column) -> Column:
+    """Start of the hour of a ``timestamp_ntz``, computed from its fields.
+
+    ``date_trunc`` would first turn the value into a session-zone timestamp,
+    which shifts hours in zones with DST or half-hour offsets.
+    """
+    return F.make_timestamp_ntz(F.year(local), F.month(local), F.dayofmonth(local), F.hour(local), F.lit(0), F.lit(0))

@@ -27,6 +27,7 @@ ACCOUNT, COURSE = "account", "course"
 NODE_COLUMNS = ("node_id", "node_type", "parent_id", "name", "workflow_state")
 # Upper bound on tree depth for the recursive walk; far beyond any real tree.
 MAX_DEPTH = 100_000
+RECURSION_ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 
 def _accounts(nodes: DataFrame) -> DataFrame:
@@ -69,6 +70,10 @@ def account_tree(nodes: DataFrame, root_id: int = ROOT_ID, with_path: bool = Fal
     ``path`` (account ids from the root child down to the node).
     """
     spark = nodes.sparkSession
+    # The walk visits each reachable account once, so its size is the
+    # tree's; lift the session's generic row budget for recursive queries.
+    if spark.conf.get(RECURSION_ROW_LIMIT, "-1") != "-1":
+        spark.conf.set(RECURSION_ROW_LIMIT, "-1")
     accounts = _accounts(nodes).select("node_id", "parent_id")
     path_seed = ", CAST(array() AS ARRAY<BIGINT>)" if with_path else ""
     path_step = ", concat(t.path, array(a.node_id))" if with_path else ""

@@ -280,7 +280,8 @@ def monthly_fund_spend(checks: DataFrame, payments: DataFrame, lines: DataFrame)
     """Paid line amounts and line counts per month of the live check and fund label."""
     sums = line_sums(lines, fund_label(F.col("fund_code")).alias("fund"))
     rows = _live_payments(checks, payments).join(sums, "invoice_code")
-    return rows.groupBy(F.date_format("check_date", "yyyy-MM").alias("month"), "fund").agg(
+    month = F.format_string("%04d-%02d", F.year("check_date"), F.month("check_date"))
+    return rows.groupBy(month.alias("month"), "fund").agg(
         money_sum(_paid_amount()).alias("amount"), F.sum("_lines").cast("bigint").alias("lines")
     )
 

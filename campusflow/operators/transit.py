@@ -23,7 +23,7 @@ from campusflow.functions.cards import (
     padded_card,
     pass_number,
 )
-from campusflow.operators.common import MONEY_SUM, money_sum, ts
+from campusflow.operators.common import MONEY_SUM, hour_of, money_sum, ts
 
 TRANSIT_FEE = "TBUS"
 TRANSIT_ATTRIBUTE = "MTDB"
@@ -210,7 +210,7 @@ def running_fee_balance(ledger: DataFrame, fee_code: str = TRANSIT_FEE) -> DataF
     entry_ts, so they always fall in the same hour.
     """
     rows = fee_rows(ledger, fee_code).select(
-        "party_key", "term_code", "entry_ts", "tran_number", "amount", F.date_trunc("hour", F.col("entry_ts")).alias("_bucket")
+        "party_key", "term_code", "entry_ts", "tran_number", "amount", hour_of(F.col("entry_ts")).alias("_bucket")
     )
     bucket_totals = rows.groupBy("party_key", "term_code", "_bucket").agg(F.sum("amount").alias("_bucket_total"))
     opening = bucket_totals.select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from campusflow.operators import roster as rs
+from campusflow.operators.common import hour_of
 from campusflow.sources.schemas import ASSIGNMENTS
 from campusflow.sources.tables import Tables
 from campusflow.streaming.snapshots import (
@@ -104,27 +105,47 @@ def distinct_student_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def utc_instant(local: Column) -> Column:
+    """The instant whose UTC wall clock is ``local`` (a timestamp_ntz).
+
+    Built from the fields, so no session time zone (DST gaps, half-hour
+    offsets) can shift it.
+    """
+    return F.make_timestamp(
+        F.year(local),
+        F.month(local),
+        F.dayofmonth(local),
+        F.hour(local),
+        F.minute(local),
+        F.extract(F.lit("SECOND"), local),
+        F.lit("UTC"),
+    )
+
+
 def hourly_counts(events: DataFrame, lateness: str = "2 hours", width: str = "1 hour") -> DataFrame:
     """Events per event-time hour, each hour closed once the watermark
     (latest event time seen minus ``lateness``) passes its end; events that
     arrive for a closed hour are dropped.
 
-    Watermarks need a zoned timestamp, so event time is read in the session
-    zone for windowing and the hour bounds are turned back into local
-    timestamps.
+    Watermarks need a zoned timestamp, so event time is taken as a UTC
+    instant for the watermark and the window; the window of an instant and
+    the local hour it came from are the same hour, so the local hour is
+    carried as a grouping key and returned.
     """
+    hour = hour_of(F.col("event_ts"))
     return (
-        events.withColumn("_event_time", F.col("event_ts").cast("timestamp"))
+        events.withColumn("_event_time", utc_instant(F.col("event_ts")))
+        .withColumn("_hour", hour)
         .withWatermark("_event_time", lateness)
-        .groupBy(F.window("_event_time", width).alias("w"))
+        .groupBy(F.window("_event_time", width).alias("w"), "_hour")
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count(F.when(F.lower(F.col("kind")) == "register", 1)).alias("registers"),
             F.count(F.when(F.lower(F.col("kind")) == "drop", 1)).alias("drops"),
         )
         .select(
-            F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("hour_end"),
+            F.col("_hour").alias("hour_start"),
+            (F.col("_hour") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"),
             "events",
             "registers",
             "drops",

@@ -6,6 +6,8 @@ import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pytest
+
 from campusflow.functions.rules import FUND_GROUPS
 from campusflow.plans import hierarchy, payables, streams, transit
 from campusflow.sources.tables import read_table
@@ -86,11 +88,18 @@ def test_consolidation_log_brute_force(spark):
     assert got == expected
 
 
-def test_hourly_counts_single_batch(spark):
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata", "America/Los_Angeles"])
+def test_hourly_counts_single_batch(spark, zone):
     location = data_dir("sf0.001")
     events = read_table(spark, location, "registration_events").collect()
     watermark = max(e.event_ts for e in events) - timedelta(hours=2)
     hours = Counter(e.event_ts.replace(minute=0, second=0, microsecond=0) for e in events)
     expected = {h: n for h, n in hours.items() if h + timedelta(hours=1) <= watermark}
-    got = {r.hour_start: r.events for r in streams.hourly_registration_counts_watermarked(spark, location).collect()}
-    assert got == expected
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = streams.hourly_registration_counts_watermarked(spark, location).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert {r.hour_start: r.events for r in rows} == expected
+    assert all(r.hour_end - r.hour_start == timedelta(hours=1) for r in rows)
