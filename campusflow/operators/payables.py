@@ -299,10 +299,19 @@ def payee_fund_spend(checks: DataFrame, payments: DataFrame, lines: DataFrame) -
 
 
 def approx_distinct_payees_by_fund(payments: DataFrame, lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    rows = payments.select("invoice_code", "party_key").join(
-        lines.where(F.col("fund_code").isNotNull()).select("invoice_code", "fund_code"), "invoice_code"
+    """Approximate distinct payees per fund label.
+
+    Only which payees and which labels an invoice has matters, so both
+    sides are reduced to distinct (invoice, payee) and (invoice, label)
+    before the join; the sketch then merges partially per label.
+    """
+    payees = payments.select("invoice_code", "party_key").distinct()
+    labels = (
+        lines.where(F.col("fund_code").isNotNull())
+        .select("invoice_code", fund_label(F.col("fund_code")).alias("fund"))
+        .distinct()
     )
-    return rows.groupBy(fund_label(F.col("fund_code")).alias("fund")).agg(
+    return payees.join(labels, "invoice_code").groupBy("fund").agg(
         F.approx_count_distinct("party_key", rsd).cast("double").alias("payees")
     )
 
