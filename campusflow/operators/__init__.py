@@ -1,0 +1,9 @@
+"""DataFrame-to-DataFrame building blocks, one module per workload.
+
+* ``payables`` - check register, fund subtotals, bank totals, payables analytics.
+* ``vendors`` - vendor spend, preferred emails, addresses as of a date, contact sheets.
+* ``transit`` - active terms, fee payers, pass numbers and exports, ledger analytics.
+* ``roster`` - sponsored-contract roster plan, reconciliation and change set.
+* ``hierarchy`` - course-site account tree walks and consolidation.
+* ``common`` - typed literals and small shared expressions.
+"""
