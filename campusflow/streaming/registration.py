@@ -28,8 +28,11 @@ from campusflow.sources.tables import Tables
 from campusflow.streaming.snapshots import (
     batch_path,
     changelog_writer,
+    compaction_path,
     latest_by_key,
+    latest_compaction,
     list_batches,
+    list_compactions,
     run_available,
 )
 
@@ -252,10 +255,18 @@ def current_assignments(
     plus, for each touched (party_key, term_code), the full row set that the
     latest batch (before ``before_batch``, if given) wrote for it.
 
-    ``keys`` restricts the result to those keys, so a batch reads only the
-    rows it is about to reconcile.
+    The newest usable compaction replaces the base and the batches it
+    covers.  ``keys`` restricts the result to those keys, so a batch reads
+    only the rows it is about to reconcile.
     """
-    ids = [i for i in list_batches(spark, log) if before_batch is None or i < before_batch]
+    upto = latest_compaction(spark, log, before_batch)
+    if upto is not None:
+        base = spark.read.schema(ASSIGNMENTS).parquet(compaction_path(log, upto))
+    ids = [
+        i
+        for i in list_batches(spark, log)
+        if (before_batch is None or i < before_batch) and (upto is None or i > upto)
+    ]
     if keys is not None:
         base = base.join(keys, rs.KEY, "left_semi")
     if not ids:
@@ -273,6 +284,21 @@ def current_assignments(
     return kept.select(*rs.ASSIGNMENT_COLUMNS).unionByName(replaced)
 
 
+def compact_assignments(spark: SparkSession, base: DataFrame, work: str) -> int | None:
+    """Fold the roster-on-events change log into one assignments table as of
+    its last finished batch; later batches and readers start from it.
+    Nothing is deleted.  Returns the batch id it covers."""
+    log = f"{work}/assignments"
+    ids = list_batches(spark, log)
+    if not ids or ids[-1] in list_compactions(spark, log):
+        return ids[-1] if ids else None
+    upto = ids[-1]
+    current_assignments(spark, base, log, before_batch=upto + 1).write.mode("errorifexists").parquet(
+        compaction_path(log, upto)
+    )
+    return upto
+
+
 TOUCHED_SCHEMA = StructType([StructField("party_key", LongType()), StructField("term_code", StringType())])
 
 

@@ -20,22 +20,41 @@ def batch_path(out: str, batch_id: int) -> str:
     return f"{out.rstrip('/')}/batch={batch_id}"
 
 
-def list_batches(spark: SparkSession, out: str) -> list[int]:
-    """Ids of the snapshot folders under ``out`` that finished writing."""
+def _list_done(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
     ids = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
+        if status.isDirectory() and name.startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
 
+def list_batches(spark: SparkSession, out: str) -> list[int]:
+    """Ids of the batch folders under ``out`` that finished writing."""
+    return _list_done(spark, out, "batch=")
+
+
+def compaction_path(out: str, upto: int) -> str:
+    return f"{out.rstrip('/')}_compacted/upto={upto}"
+
+
+def list_compactions(spark: SparkSession, out: str) -> list[int]:
+    """Batch ids up to which ``out`` has been compacted."""
+    return _list_done(spark, f"{out.rstrip('/')}_compacted", "upto=")
+
+
+def latest_compaction(spark: SparkSession, out: str, before_batch: int | None = None) -> int | None:
+    """The newest compaction usable for the state before ``before_batch``."""
+    ids = [i for i in list_compactions(spark, out) if before_batch is None or i < before_batch]
+    return ids[-1] if ids else None
+
+
 def run_available(
     stream: DataFrame,
     checkpoint: str,
@@ -67,20 +86,46 @@ def changelog_writer(out: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_by_key(spark: SparkSession, out: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """Current result from a change log: per key, the row of the highest batch.
+def latest_by_key(
+    spark: SparkSession, out: str, schema: StructType, keys: list[str], through: int | None = None
+) -> DataFrame:
+    """Current result from a change log: per key, the row of the highest batch
+    (up to batch ``through`` if given).
 
-    Rows carry their batch id from the folder name; ``max_by`` over it is a
+    Reading starts from the newest compaction (if any) and adds only the
+    batches after it.  Rows carry their batch id; ``max_by`` over it is a
     partial aggregation, so a key changed in many batches costs one row per
     task before the shuffle.
     """
     from pyspark.sql import functions as F
 
-    ids = list_batches(spark, out)
-    if not ids:
+    upto = latest_compaction(spark, out, None if through is None else through + 1)
+    ids = [i for i in list_batches(spark, out) if (upto is None or i > upto) and (through is None or i <= through)]
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.schema(schema).parquet(compaction_path(out, upto)).withColumn("batch", F.lit(upto)))
+    if ids:
+        log = spark.read.schema(schema).option("basePath", out.rstrip("/")).parquet(*[batch_path(out, i) for i in ids])
+        parts.append(log.withColumn("batch", F.col("batch").cast("int")))
+    if not parts:
         return spark.createDataFrame([], schema)
-    paths = [batch_path(out, i) for i in ids]
-    log = spark.read.schema(schema).option("basePath", out.rstrip("/")).parquet(*paths)
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in schema.names if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*schema.names)
+
+
+def compact_changelog(spark: SparkSession, out: str, schema: StructType, keys: list[str]) -> int | None:
+    """Fold a change log into one table as of its last finished batch.
+
+    Later readers start from it and read only newer batches.  Batches are
+    left in place (nothing is deleted); a compaction is written once per
+    batch id and never overwritten.  Returns the batch id it covers.
+    """
+    ids = list_batches(spark, out)
+    if not ids or ids[-1] in list_compactions(spark, out):
+        return ids[-1] if ids else None
+    upto = ids[-1]
+    state = latest_by_key(spark, out, schema, keys, through=upto)
+    state.write.mode("errorifexists").parquet(compaction_path(out, upto))
+    return upto

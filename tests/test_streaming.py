@@ -13,7 +13,7 @@ from campusflow.sources.schemas import REGISTRATION_EVENTS
 from campusflow.sources.tables import load_tables, read_stream_table
 from campusflow.streaming import ledger as ls
 from campusflow.streaming import registration as rg
-from campusflow.streaming.snapshots import list_batches
+from campusflow.streaming.snapshots import compact_changelog, list_batches
 from tests.conftest import data_dir, rows_of
 
 
@@ -84,3 +84,31 @@ def test_ledger_stream_pass_list_equals_batch_export(spark, workdir):
     got = ls.transit_passes_from_ledger_stream(spark, stream, load_tables(spark, location), f"{workdir}/passes", datetime(2025, 1, 20))
     batch = transit.transit_pass_export(spark, location, out=f"{workdir}/export")
     assert rows_of(got.collect()) == rows_of(batch.collect())
+
+
+def test_compaction_then_more_batches(spark, workdir):
+    location = data_dir("sf0.001")
+    events = load_tables(spark, location)["registration_events"]
+    ranked = events.withColumn("_slice", F.ntile(4).over(Window.orderBy("ingest_ts", "event_id")))
+    folder = f"{workdir}/arrivals/registration_events.parquet"
+
+    def land(*slices):
+        for i in slices:
+            ranked.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(folder)
+
+    def stream():
+        return read_stream_table(spark, f"{workdir}/arrivals", "registration_events", max_files=1)
+
+    tables = load_tables(spark, location)
+    land(1, 2)
+    rg.run_latest_state(spark, stream(), f"{workdir}/state")
+    rg.reconcile_roster_on_events(spark, stream(), tables, f"{workdir}/roster")
+    state_keys = ["party_key", "term_code", "crn"]
+    assert compact_changelog(spark, f"{workdir}/state/state", rg.STATE_SCHEMA, state_keys) is not None
+    assert rg.compact_assignments(spark, tables["assignments"], f"{workdir}/roster") is not None
+
+    land(3, 4)
+    state = rg.run_latest_state(spark, stream(), f"{workdir}/state")
+    roster_rows = rg.reconcile_roster_on_events(spark, stream(), tables, f"{workdir}/roster")
+    assert rows_of(state.collect()) == rows_of(streams.latest_registration_state_stream(spark, location).collect())
+    assert rows_of(roster_rows.collect()) == rows_of(streams.reconcile_roster_on_events(spark, location).collect())
