@@ -33,6 +33,7 @@ from campusflow.streaming.snapshots import (
     latest_compaction,
     list_batches,
     list_compactions,
+    run_all_available,
     run_available,
 )
 
@@ -216,14 +217,16 @@ def run_latest_state(spark: SparkSession, events: DataFrame, work: str) -> DataF
 def run_registration_counts(spark: SparkSession, events_stream: DataFrame, work: str) -> DataFrame:
     """Two stateful queries (distinct events, distinct students) share the
     source; their current counts are joined per (term, kind)."""
-    run_available(
-        distinct_event_counts(events_stream), f"{work}/checkpoint_events", changelog_writer(f"{work}/events"), output_mode="update"
-    )
-    run_available(
-        distinct_student_counts(events_stream),
-        f"{work}/checkpoint_students",
-        changelog_writer(f"{work}/students"),
-        output_mode="update",
+    run_all_available(
+        [
+            (distinct_event_counts(events_stream), f"{work}/checkpoint_events", changelog_writer(f"{work}/events"), "update"),
+            (
+                distinct_student_counts(events_stream),
+                f"{work}/checkpoint_students",
+                changelog_writer(f"{work}/students"),
+                "update",
+            ),
+        ]
     )
     ev = latest_by_key(spark, f"{work}/events", EVENT_COUNT_SCHEMA, ["term_code", "kind"])
     st = latest_by_key(spark, f"{work}/students", STUDENT_COUNT_SCHEMA, ["term_code", "kind"])

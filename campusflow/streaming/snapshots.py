@@ -55,14 +55,13 @@ def latest_compaction(spark: SparkSession, out: str, before_batch: int | None =
     return ids[-1] if ids else None
 
 
-def run_available(
+def _start(
     stream: DataFrame,
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "complete",
-    name: str | None = None,
-) -> None:
-    """Process everything available now, then stop (``availableNow``)."""
+    output_mode: str,
+    name: str | None,
+):
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -71,8 +70,29 @@ def run_available(
     )
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()
+    return writer.start()
+
+
+def run_available(
+    stream: DataFrame,
+    checkpoint: str,
+    on_batch: Callable[[DataFrame, int], None],
+    output_mode: str = "complete",
+    name: str | None = None,
+) -> None:
+    """Process everything available now, then stop (``availableNow``)."""
+    _start(stream, checkpoint, on_batch, output_mode, name).awaitTermination()
+
+
+def run_all_available(queries: list[tuple[DataFrame, str, Callable[[DataFrame, int], None], str]]) -> None:
+    """Start several ``availableNow`` queries together and wait for all.
+
+    Each entry is (stream, checkpoint, on_batch, output_mode); the queries
+    run concurrently in the session, each with its own checkpoint.
+    """
+    started = [_start(stream, checkpoint, on_batch, mode, None) for stream, checkpoint, on_batch, mode in queries]
+    for query in started:
+        query.awaitTermination()
 
 
 def changelog_writer(out: str) -> Callable[[DataFrame, int], None]:
