@@ -71,3 +71,34 @@ def test_scaled_fee_nets_pick_the_same_payers(spark):
     scaled = {(r.party_key, r.term_code) for r in transit.ledger_by_active_term(spark, location).collect() if r.positive}
     plain = {(r.party_key, r.term_code) for r in transit.net_fee_payers(spark, location).collect()}
     assert scaled == plain
+
+
+node_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["account", "course"]),
+        st.one_of(st.none(), st.integers(min_value=1, max_value=14)),
+        st.sampled_from(["Math", "Manually-Created Courses", "DemoShell DemoShell x", None, "Arts"]),
+    ),
+    min_size=1,
+    max_size=12,
+)
+
+
+@settings(max_examples=6, deadline=None)
+@given(node_rows)
+def test_consolidation_keeps_courses_and_protected_accounts(spark, rows):
+    from campusflow.operators import hierarchy as hy
+    from campusflow.sources.schemas import LMS_NODES
+
+    nodes = [(1, "account", None, "Root", "active")] + [
+        (i + 2, kind, parent, name, "active") for i, (kind, parent, name) in enumerate(rows)
+    ]
+    df = spark.createDataFrame(nodes, LMS_NODES)
+    removable = hy.removable_accounts(df)
+    nxt, log = hy.consolidate(df, hy.courses_to_move(df, removable), removable)
+    after = {r.node_id: r for r in nxt.collect()}
+    dropped = {r.id for r in log.collect() if r.entity == "account" and r.status == "done"}
+    assert sum(1 for n in nodes if n[1] == "course") == sum(1 for r in after.values() if r.node_type == "course")
+    assert all(r.parent_id not in dropped for r in after.values())
+    protected = [n for n in nodes if n[1] == "account" and n[3] and ("Manually-Created Courses" in n[3] or "DemoShell DemoShell" in n[3])]
+    assert all(after[n[0]].parent_id == n[2] for n in protected)
