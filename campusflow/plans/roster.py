@@ -28,16 +28,21 @@ def reconcile_roster(
     contract_num: int = rs.CONTRACT_NUM,
     schools: Sequence[str] = rs.LISTED_SCHOOLS,
     run_ts: datetime = RUN_TS,
+    strict: bool = False,
 ) -> DataFrame:
     """Reconcile the contract's roster and write the next assignments snapshot.
 
+    ``strict`` applies the corrected rules: learners without a school on
+    file are ignored and live assignments without a learner row are
+    soft-deleted.
+
     The plan is written first and the next snapshot is derived from the
     written plan, so both outputs agree; the snapshot goes to a new folder
     next to it, never over the input table.  Returns the snapshot.
     """
     t = load_tables(spark, location)
     out = out or run_dir(spark, "reconcile_roster")
-    write_snapshot(_plan(t, sponsor_key, contract_num, schools), f"{out}/plan")
+    write_snapshot(_plan(t, sponsor_key, contract_num, schools, strict), f"{out}/plan")
     plan = spark.read.parquet(f"{out}/plan")
     nxt = rs.reconcile_roster(t["assignments"], plan, run_ts, sponsor_key, contract_num)
     write_snapshot(nxt, f"{out}/assignments")

@@ -48,3 +48,12 @@ def test_consolidation_job_outputs(spark, workdir):
     dropped = {r.id for r in log.where("entity = 'account' AND status = 'done'").collect()}
     assert dropped.isdisjoint({r.node_id for r in tree.collect()})
     assert dropped.isdisjoint({r.parent_id for r in tree.collect()})
+
+
+def test_strict_roster_job_soft_deletes_orphans(spark, workdir):
+    location = data_dir("sf0.01")
+    nxt = roster.reconcile_roster(spark, location, out=workdir, strict=True)
+    plan = {(r.party_key, r.term_code): r.action for r in spark.read.parquet(f"{workdir}/plan").collect()}
+    assert "orphan" not in plan.values() and "insert_deleted" not in plan.values()
+    deleted = {(r.party_key, r.term_code) for r in nxt.collect() if r.sponsor_key == 1002 and r.contract_num == 20001 and r.del_ind == "D"}
+    assert {k for k, a in plan.items() if a == "soft_delete"} <= deleted
