@@ -98,3 +98,16 @@ def test_title_case_matches_reference(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], StructType([StructField("s", StringType())]))
     got = [r[0] for r in df.select(title_case(F.col("s"))).collect()]
     assert got == [_reference_title(t) for t in texts]
+
+
+def test_register_pushes_dates_and_prunes_party_columns(spark):
+    df = payables.check_register(spark, data_dir("sf0.01"))
+    mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = df._jdf.queryExecution().explainString(mode)
+    assert "GreaterThanOrEqual(check_date,2024-01-01T00:00)" in plan
+    assert "LessThanOrEqual(check_date,2024-12-31T00:00)" in plan
+    party_schemas = [line for line in plan.splitlines() if "parties.parquet" in line]
+    assert party_schemas
+    for line in party_schemas:
+        read_schema = line.split("ReadSchema:")[-1]
+        assert "addresses" not in read_schema and "vendor_profiles" not in read_schema and "emails" not in read_schema
