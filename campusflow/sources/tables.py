@@ -37,6 +37,8 @@ def read_stream_table(spark: SparkSession, location: str, name: str, max_files:
     path = table_path(location, name)
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        raise FileNotFoundError(f"no table {name} at {path}")
     if fs.isDirectory(jvm_path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location.rstrip("/"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import datetime
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -112,3 +113,8 @@ def test_compaction_then_more_batches(spark, workdir):
     roster_rows = rg.reconcile_roster_on_events(spark, stream(), tables, f"{workdir}/roster")
     assert rows_of(state.collect()) == rows_of(streams.latest_registration_state_stream(spark, location).collect())
     assert rows_of(roster_rows.collect()) == rows_of(streams.reconcile_roster_on_events(spark, location).collect())
+
+
+def test_stream_of_missing_table_fails_loudly(spark, workdir):
+    with pytest.raises(FileNotFoundError):
+        read_stream_table(spark, f"{workdir}/nowhere", "registration_events")
