@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm.base import scratch
+from campusflow.llm.base import cut, scratch
 
 #: Response header with the number of a capture; the first of equal payloads is that with the smallest.
 CAPTURE_HEADER = b"X-Page-Id"
@@ -121,7 +121,7 @@ def convert(archives: DataFrame, folder: str) -> None:
     numbered ones; records alike in everything are kept each.
     """
     records = archives.select("content").mapInArrow(_parse, _RECORD)
-    small = records.select("record_id", "capture", "digest")
+    small = cut(records.select("record_id", "capture", "digest"))  # read twice below
     order = F.struct(F.col("capture").isNull().alias("none"), "capture", "record_id")
     firsts = small.groupBy("digest").agg(F.min(order).alias("f"), F.count("*").alias("n")).filter("n > 1")
     again = small.join(firsts, "digest").filter(~F.col("capture").eqNullSafe(F.col("f.capture")))
