@@ -18,6 +18,8 @@ from campusflow.llm.base import cut, table, with_prefix_sums
 MAX_EPOCHS = 3
 #: Slots of the schedule; a block has as many words as this needs.
 SLOTS = 1 << 20
+#: Up to so many sources, their targets are sent to every task.
+BROADCAST_SOURCES = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 _GOLDEN = 2654435769  # 2^32 divided by the golden ratio
 _TURN = 1 << 32
@@ -98,7 +100,8 @@ def mix_layout(docs: DataFrame, slots: int = SLOTS, seed: int = 0) -> DataFrame:
         "target",
         F.least(F.coalesce(F.col("_blocks"), F.lit(0)) * block, F.col("source_size") * MAX_EPOCHS).alias("_words"),
     )
-    rows = placed.join(sources, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
+    few = targets.count() <= BROADCAST_SOURCES  # else the join is shuffled by source
+    rows = placed.join(F.broadcast(sources) if few else sources, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
     # Whole passes over the source, then the part of the last pass that reaches this document.
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("_words") / F.col("source_size"))).otherwise(0)
     last = F.col("_words") - passes * F.col("source_size") - F.col("before")
