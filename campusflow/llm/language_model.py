@@ -36,7 +36,7 @@ ALPHA = 0.1
 #: Training reads texts in segments of so many words.
 SEGMENT = 64
 END = b"\n"  # no word holds white space, so this can stand for the end of a text
-_BLOCK = "block string, ids array<long>, held array<boolean>, lengths array<int>, words array<binary>, counts array<int>, classes binary, tokens binary"
+_BLOCK = "block long, ids array<long>, held array<boolean>, lengths array<int>, words array<binary>, counts array<int>, classes binary, tokens binary"
 
 
 def word_class(word: bytes) -> int:
@@ -48,7 +48,7 @@ def word_class(word: bytes) -> int:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([
-        ("block", pa.string()), ("ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int32())),
+        ("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int32())),
         ("words", pa.list_(pa.binary())), ("counts", pa.list_(pa.int32())), ("classes", pa.binary()), ("tokens", pa.binary()),
     ])
     partition, number = TaskContext.get().partitionId(), 0
@@ -64,9 +64,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.bincount(np.concatenate(learnt), minlength=len(index)) if learnt else np.zeros(len(index), np.int64)
         classes = np.fromiter(map(word_class, index), np.uint16, len(index))
         yield pa.RecordBatch.from_pylist([{
-            "block": f"{partition}-{number}", "ids": batch.column("doc_id").to_pylist(), "held": held.tolist(),
+            "block": (partition << 32) + number, "ids": batch.column("doc_id").to_pylist(), "held": held.tolist(),
             "lengths": [len(r) for r in runs], "words": list(index), "counts": counts.astype(np.int32),
-            "classes": classes.tobytes(), "tokens": np.concatenate(runs).tobytes(),
+            "classes": classes.tobytes(), "tokens": pa.compress(np.concatenate(runs).tobytes(), "zstd", asbytes=True),
         }], schema)
         number += 1
 
@@ -149,8 +149,13 @@ class HiddenMarkovModel:
         return out
 
 
-def _sequences(classes: bytes, tokens: bytes) -> np.ndarray:
-    return np.frombuffer(classes, np.uint16).astype(np.int64)[np.frombuffer(tokens, np.int32)]
+def _words(tokens: bytes, lengths: np.ndarray) -> np.ndarray:
+    """A block's texts, end to end, as numbers of its distinct words."""
+    return np.frombuffer(pa.decompress(tokens, 4 * int(lengths.sum()), "zstd"), np.int32)
+
+
+def _sequences(classes: bytes, tokens: bytes, lengths: np.ndarray) -> np.ndarray:
+    return np.frombuffer(classes, np.uint16).astype(np.int64)[_words(tokens, lengths)]
 
 
 def _learnt(seen: np.ndarray, lengths: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,10 +168,13 @@ def _start(blocks: DataFrame, seed: int = 3) -> HiddenMarkovModel:
     Every state begins as the class shares of one text, unlike the texts
     chosen before it; passes over these blocks then sharpen the states.
     """
-    few = blocks.orderBy(F.xxhash64("block")).select("held", "lengths", "classes", "tokens").limit(WARM_BLOCKS).collect()
+    # Only block numbers are sorted; sorting the blocks would send some of every task here.
+    chosen = [r.block for r in blocks.select("block").orderBy(F.xxhash64("block")).limit(WARM_BLOCKS).collect()]
+    few = blocks.filter(F.col("block").isin(chosen)).orderBy("block").select("held", "lengths", "classes", "tokens").collect()
     seen, lengths = [], []
     for row in few:
-        a, b = _learnt(_sequences(row.classes, row.tokens), np.array(row.lengths), np.array(row.held, bool))
+        sizes = np.array(row.lengths)
+        a, b = _learnt(_sequences(row.classes, row.tokens, sizes), sizes, np.array(row.held, bool))
         cut_at = np.searchsorted(np.cumsum(b), (4 << 20) // 16, side="right") + 1
         seen.append(a[: b[:cut_at].sum()])
         lengths.append(b[:cut_at])
@@ -203,8 +211,9 @@ def train(blocks: DataFrame, passes: int = PASSES) -> HiddenMarkovModel:
             current, total = HiddenMarkovModel(*shared.value), 0.0
             for batch in batches:
                 for row in batch.to_pylist():
-                    seen = _sequences(row["classes"], row["tokens"])
-                    total = total + current.expected_counts(*_learnt(seen, np.array(row["lengths"]), np.array(row["held"], bool)))
+                    lengths = np.array(row["lengths"])
+                    seen = _sequences(row["classes"], row["tokens"], lengths)
+                    total = total + current.expected_counts(*_learnt(seen, lengths, np.array(row["held"], bool)))
             if not np.isscalar(total):
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "value"])
 
@@ -249,8 +258,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
             for i in range(batch.num_rows):
                 row = {n: batch.column(n)[i] for n in batch.schema.names}
                 lengths = np.array(row["lengths"].values, np.int64)
-                words = np.frombuffer(row["tokens"].as_py(), np.int32)
-                seen = _sequences(row["classes"].as_py(), row["tokens"].as_py())
+                words = _words(row["tokens"].as_py(), lengths)
+                seen = _sequences(row["classes"].as_py(), row["tokens"].as_py(), lengths)
                 count = np.zeros(len(row["classes"].as_py()) // 2)
                 if row["known"].is_valid:
                     found = row["known"].values
