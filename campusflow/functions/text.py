@@ -22,11 +22,16 @@ def title_case(text: Column) -> Column:
     as they are, so spacing is preserved; NULL stays NULL and '' stays ''.
     """
     runs = F.regexp_extract_all(text, F.lit(_RUNS), 0)
+
+    def capital(letter: Column) -> Column:
+        # A few letters have a longer upper case ("ß"); they stay as they are.
+        return F.when(F.length(F.upper(letter)) == 1, F.upper(letter)).otherwise(letter)
+
     cased = F.transform(
         runs,
         lambda w: F.when(
             w.rlike(_WORD_START),
-            F.concat(F.upper(F.substring(w, 1, 1)), F.lower(w.substr(F.lit(2), F.length(w)))),
+            F.concat(capital(F.substring(w, 1, 1)), F.lower(w.substr(F.lit(2), F.length(w)))),
         ).otherwise(w),
     )
     return F.array_join(cased, "")

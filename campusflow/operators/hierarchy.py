@@ -20,14 +20,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campusflow.session import shared_dir
+
 ROOT_ID = 1
 # Sub-accounts whose names contain one of these phrases are never consolidated.
 PROTECTED_PHRASES: tuple[str, ...] = ("Manually-Created Courses", "DemoShell DemoShell")
 ACCOUNT, COURSE = "account", "course"
 NODE_COLUMNS = ("node_id", "node_type", "parent_id", "name", "workflow_state")
-# Upper bound on tree depth for the recursive walk; far beyond any real tree.
-MAX_DEPTH = 100_000
-RECURSION_ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 
 def _accounts(nodes: DataFrame) -> DataFrame:
@@ -62,35 +61,46 @@ def courses_to_move(nodes: DataFrame, removable: DataFrame) -> DataFrame:
     ).select("node_id", F.col("parent_id").alias("from_account"))
 
 
-def account_tree(nodes: DataFrame, root_id: int = ROOT_ID, with_path: bool = False) -> DataFrame:
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def account_tree(nodes: DataFrame, root_id: int = ROOT_ID) -> DataFrame:
     """Every account reachable from the root through account parents.
 
-    Columns: ``node_id``, ``depth`` (0 for the root), ``branch`` (the root
-    child on the way down; NULL for the root) and, with ``with_path``,
-    ``path`` (account ids from the root child down to the node).
+    Columns: ``node_id``, ``depth`` (0 for the root) and ``branch`` (the root
+    child on the way down; NULL for the root).
+
+    Each account points to an ancestor and each round doubles the distance,
+    so a tree of any depth takes the logarithm of its depth in rounds.
+    Accounts under a missing parent drop out; those in a loop never reach the
+    root and are left when the distance exceeds the number of accounts.
     """
-    spark = nodes.sparkSession
-    # The walk visits each reachable account once, so its size is the
-    # tree's; lift the session's generic row budget for recursive queries.
-    if spark.conf.get(RECURSION_ROW_LIMIT, "-1") != "-1":
-        spark.conf.set(RECURSION_ROW_LIMIT, "-1")
     accounts = _accounts(nodes).select("node_id", "parent_id")
-    path_seed = ", CAST(array() AS ARRAY<BIGINT>)" if with_path else ""
-    path_step = ", concat(t.path, array(a.node_id))" if with_path else ""
-    columns = "node_id, depth, branch" + (", path" if with_path else "")
-    return spark.sql(
-        f"""
-        WITH RECURSIVE tree({columns}) MAX RECURSION LEVEL {MAX_DEPTH} AS (
-            SELECT node_id, 0, CAST(NULL AS BIGINT){path_seed}
-            FROM {{accounts}} WHERE node_id = {int(root_id)}
-            UNION ALL
-            SELECT a.node_id, t.depth + 1, coalesce(t.branch, a.node_id){path_step}
-            FROM {{accounts}} a JOIN tree t ON a.parent_id = t.node_id
+    root = accounts.where(F.col("node_id") == root_id).select(
+        "node_id", F.lit(0).cast("bigint").alias("depth"), F.lit(None).cast("bigint").alias("branch")
+    )
+    at_root = F.col("up") == root_id
+    # ``below`` is the last account before ``up`` on the way to the root.
+    pointers = _kept(
+        accounts.where((F.col("node_id") != root_id) & F.col("parent_id").isNotNull()).select(
+            "node_id", F.col("parent_id").alias("up"), F.lit(1).cast("bigint").alias("depth"), F.col("node_id").alias("below")
         )
-        SELECT {columns} FROM tree
-        """,
-        accounts=accounts,
     )
+    total, distance = pointers.count(), 1
+    while distance <= total and not pointers.where(~at_root).isEmpty():
+        further = pointers.select(
+            F.col("node_id").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"), F.col("below").alias("_below")
+        )
+        moved = pointers.where(~at_root).join(further, "up").select(
+            "node_id", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_below").alias("below")
+        )
+        pointers = _kept(pointers.where(at_root).unionByName(moved))
+        distance *= 2
+    reached = pointers.where(at_root).select("node_id", "depth", F.col("below").alias("branch"))
+    return root.unionByName(reached.join(root.select(F.lit(1)).limit(1), how="left_semi"))
 
 
 def account_depths(nodes: DataFrame, root_id: int = ROOT_ID) -> DataFrame:
@@ -100,28 +110,33 @@ def account_depths(nodes: DataFrame, root_id: int = ROOT_ID) -> DataFrame:
 def subtree_course_counts(nodes: DataFrame, root_id: int = ROOT_ID) -> DataFrame:
     """Direct and whole-subtree course counts of every reachable account.
 
-    Each course is counted once for every account on its parent's path
-    from the root (path length = depth), then summed per account.
+    Round by round, an account adds the sums of the accounts exactly 1, 2, 4,
+    ... levels below it, each of which covers as many levels itself.
     """
-    tree = account_tree(nodes, root_id, with_path=True)
     per_parent = _courses(nodes).groupBy(F.col("parent_id").alias("node_id")).agg(F.count(F.lit(1)).alias("_n"))
-    counted = tree.join(per_parent, "node_id", "left").select(
-        "node_id",
-        F.coalesce(F.col("_n"), F.lit(0)).alias("_n"),
-        F.concat(F.array(F.lit(root_id).cast("bigint")), F.col("path")).alias("_up"),
-    )
-    direct = counted.select("node_id", F.col("_n").alias("direct_courses"))
-    subtree = (
-        counted.where(F.col("_n") > 0)
-        .select(F.explode("_up").alias("node_id"), "_n")
-        .groupBy("node_id")
-        .agg(F.sum("_n").alias("subtree_courses"))
-    )
-    return direct.join(subtree, "node_id", "left").select(
-        "node_id",
-        F.col("direct_courses").cast("bigint").alias("direct_courses"),
-        F.coalesce(F.col("subtree_courses"), F.lit(0)).cast("bigint").alias("subtree_courses"),
+    parents = _accounts(nodes).select("node_id", F.col("parent_id").alias("up"))
+    direct = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    sums = _kept(
+        account_tree(nodes, root_id).select("node_id").join(parents, "node_id").join(per_parent, "node_id", "left").select(
+            "node_id",
+            F.when(F.col("node_id") != root_id, F.col("up")).alias("up"),
+            direct.alias("direct_courses"),
+            direct.alias("subtree_courses"),
+        )
     )
+    while not sums.where(F.col("up").isNotNull()).isEmpty():
+        below = sums.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("node_id"))
+        below = below.agg(F.sum("subtree_courses").alias("_more"))
+        further = sums.select(F.col("node_id").alias("up"), F.col("up").alias("_up"))
+        sums = _kept(
+            sums.join(further, "up", "left").join(below, "node_id", "left").select(
+                "node_id",
+                F.col("_up").alias("up"),
+                "direct_courses",
+                (F.col("subtree_courses") + F.coalesce(F.col("_more"), F.lit(0))).alias("subtree_courses"),
+            )
+        )
+    return sums.select("node_id", "direct_courses", "subtree_courses")
 
 
 def courses_under_subtree(

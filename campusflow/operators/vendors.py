@@ -329,7 +329,8 @@ def vendor_spend(
         null_string().alias("buyer_entity_name"),
         null_string().alias("vendor"),
     )
-    return out.orderBy(F.col("vendor_id").desc_nulls_first())
+    # One-time payees share the null ID; the other columns spread them over the sort's tasks.
+    return out.orderBy(F.col("vendor_id").desc_nulls_first(), *[c for c in out.columns if c != "vendor_id"])
 
 
 LEGACY_KEYS = [k if k != "stvstastate_code" else "state_code" for k in SPEND_KEYS]
@@ -411,4 +412,5 @@ def vendor_spend_legacy(
         null_string().alias("buyer_entity_name"),
         null_string().alias("vendor"),
     )
-    return out.orderBy(F.col("vendor_id").desc_nulls_first())
+    # One-time payees share the null ID; the other columns spread them over the sort's tasks.
+    return out.orderBy(F.col("vendor_id").desc_nulls_first(), *[c for c in out.columns if c != "vendor_id"])

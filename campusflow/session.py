@@ -43,9 +43,10 @@ def build_session(
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.parquet.filterPushdown": "true",
-        # Account trees are walked with recursive CTEs; their size is bounded
-        # by the tree itself, not by an arbitrary row budget.
-        "spark.sql.cteRecursionRowLimit": "-1",
+        # Streams remember every event ID, which outgrows executor memory.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from campusflow.operators.common import ts
+
 ALLOWLIST_SCHEMA = StructType([StructField("cardnumber", StringType(), True)])
 HISTORY_SCHEMA = StructType(
     [
@@ -36,7 +38,7 @@ def write_allowlist(passes: DataFrame, path: str, single_file: bool = False) ->
     """
     out = passes.select(F.col("cardnumber").cast("string"))
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)  # only the finished list meets in one task
     (
         out.write.mode("overwrite")
         .option("header", "false")
@@ -53,21 +55,11 @@ def read_allowlist(spark: SparkSession, path: str) -> DataFrame:
 def append_history(passes: DataFrame, path: str, run_ts: datetime) -> None:
     """Log one (run_ts, cardnumber) row per exported pass under the run's id.
 
-    History is partitioned by ``run_id`` and written with dynamic partition
-    overwrite, so a retried run replaces only its own partition and earlier
-    runs stay untouched.
+    A run owns the folder ``run_id=<id>`` and replaces it as a whole, so a
+    retry replaces only its own rows, also where it has none left.
     """
-    (
-        passes.select(
-            F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"),
-            F.col("cardnumber"),
-            F.lit(run_id_of(run_ts)).alias("run_id"),
-        )
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+    logged = passes.select(ts(run_ts).alias("run_ts"), F.col("cardnumber"))
+    logged.write.mode("overwrite").parquet(f"{path}/run_id={run_id_of(run_ts)}")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

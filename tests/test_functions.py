@@ -133,3 +133,9 @@ def test_line_amounts_are_exact(spark):
 
     got = {r.invoice_code: r.line_amt for r in invoice_line_amounts(pay, lines).collect()}
     assert got == {"I1": Decimal("50.03"), "I2": Decimal("-50.03"), "I3": Decimal("3.55"), "I4": Decimal("-1.01")}
+
+
+def test_title_case_keeps_letters_with_a_longer_upper_case(spark):
+    df = spark.createDataFrame([("ßa ﬁle b",)], "t string")
+    once = df.select(text.title_case(F.col("t")).alias("t"))
+    assert once.first().t == once.select(text.title_case(F.col("t")).alias("t")).first().t == "ßa ﬁle B"

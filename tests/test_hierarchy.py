@@ -89,3 +89,13 @@ def test_hierarchy_export_round_trip(spark, workdir):
     nodes.write.parquet(f"{workdir}/nodes_parquet")
     assert rows_of(read_hierarchy(spark, f"{workdir}/nodes_json", "json").collect()) == rows_of(nodes.collect())
     assert rows_of(read_hierarchy(spark, f"{workdir}/nodes_parquet").collect()) == rows_of(nodes.collect())
+
+
+def test_deep_chain_loop_and_missing_parent(spark):
+    chain = [(1, "account", None)] + [(i, "account", i - 1) for i in range(2, 1002)]
+    rows = chain + [(5000, "account", 5001), (5001, "account", 5000), (6000, "account", 9999), (7000, "course", 1001)]
+    nodes = spark.createDataFrame([(i, t, p, f"n{i}", "active") for i, t, p in rows], "node_id long, node_type string, parent_id long, name string, workflow_state string")
+    depths = {r.node_id: (r.depth, r.branch) for r in hy.account_depths(nodes).collect()}
+    assert depths == {1: (0, None)} | {i: (i - 1, 2) for i in range(2, 1002)}
+    counts = {r.node_id: (r.direct_courses, r.subtree_courses) for r in hy.subtree_course_counts(nodes).collect()}
+    assert counts == {i: (int(i == 1001), 1) for i in range(1, 1002)}

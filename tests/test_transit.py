@@ -110,6 +110,9 @@ def test_allowlist_bytes_and_history_retry(spark, workdir):
     sinks.append_history(passes, f"{workdir}/history", run2)
     history = sinks.read_history(spark, f"{workdir}/history").collect()
     assert sorted((r.run_ts, r.cardnumber) for r in history) == [(run1, "7210000123401"), (run2, "7210000123401")]
+    sinks.append_history(passes.limit(0), f"{workdir}/history", run1)  # a retry without payers
+    history = sinks.read_history(spark, f"{workdir}/history").collect()
+    assert [(r.run_ts, r.cardnumber) for r in history] == [(run2, "7210000123401")]
 
 
 def test_running_balance_ties_share_a_value(spark):
