@@ -71,6 +71,29 @@ def normalized_country(country: Column, legacy: bool = False) -> Column:
     return F.when(country.isNull() | (country == US_COUNTRY_CODE), F.lit("US")).otherwise(country)
 
 
+def _or_zero(value: Column) -> Column:
+    return F.coalesce(value, F.lit(Decimal("0")))
+
+
+def split_amount(approved_amt: Column, approved_pct: Column) -> Column:
+    """A line's share of the approved amount, to cents."""
+    return F.round(_or_zero(approved_amt) * _or_zero(approved_pct) * F.lit(Decimal("0.01")), 2)
+
+
+def commodity_amount(
+    quantity: Column, unit_price: Column, tax_amt: Column, extra_amt: Column, discount_amt: Column
+) -> Column:
+    """Quantity x price, to cents, plus tax and extra charges less discount."""
+    price = F.round(_or_zero(quantity) * _or_zero(unit_price), 2)
+    return price + _or_zero(tax_amt) + _or_zero(extra_amt) - _or_zero(discount_amt)
+
+
+def signed_amount(single_acctg_ind: Column, credit_memo_ind: Column, split: Column, commodity: Column) -> Column:
+    """The paid amount by the invoice's accounting mode; credit memos are negated."""
+    base = F.when(single_acctg_ind == "N", split).otherwise(commodity).cast("decimal(27,2)")
+    return F.when(credit_memo_ind == "Y", -base).otherwise(base).cast("decimal(27,2)")
+
+
 def line_amount(
     single_acctg_ind: Column,
     credit_memo_ind: Column,
@@ -89,13 +112,9 @@ def line_amount(
     extra charges less discount.  Missing operands count as zero and
     rounding is to cents, halves away from zero.  Credit memos are negated.
     """
-    zero = F.lit(Decimal("0"))
-    split = F.round(F.coalesce(approved_amt, zero) * F.coalesce(approved_pct, zero) * F.lit(Decimal("0.01")), 2)
-    commodity = (
-        F.round(F.coalesce(quantity, zero) * F.coalesce(unit_price, zero), 2)
-        + F.coalesce(tax_amt, zero)
-        + F.coalesce(extra_amt, zero)
-        - F.coalesce(discount_amt, zero)
+    return signed_amount(
+        single_acctg_ind,
+        credit_memo_ind,
+        split_amount(approved_amt, approved_pct),
+        commodity_amount(quantity, unit_price, tax_amt, extra_amt, discount_amt),
     )
-    base = F.when(single_acctg_ind == "N", split).otherwise(commodity).cast("decimal(27,2)")
-    return F.when(credit_memo_ind == "Y", -base).otherwise(base).cast("decimal(27,2)")

@@ -10,7 +10,6 @@ subtotal and every repeated payment row repeats its lines.  The
 from __future__ import annotations
 
 from datetime import datetime
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +20,13 @@ from campusflow.functions.rules import (
     REFUND_PAYEE,
     REFUND_PREFIX,
     STUDENT_REFUND_INVOICE_PREFIX,
+    commodity_amount,
     excluded_fund,
     fund_label,
     line_amount,
     payment_method,
+    signed_amount,
+    split_amount,
 )
 from campusflow.functions.text import money_mask, title_case
 from campusflow.operators.common import MONEY_SUM, money_sum, ts
@@ -144,22 +146,16 @@ def invoice_line_amounts(payments: DataFrame, lines: DataFrame) -> DataFrame:
 def payee_display_names(payments: DataFrame, lines: DataFrame, parties: DataFrame) -> DataFrame:
     """Display name per distinct (invoice_code, seq_num, party_key, one_time_name).
 
-    Payees and line keys are de-duplicated separately before they meet, so
-    repeated payment rows (a busy payee) and long descriptions never go
-    through the distinct; each line's description is title-cased once and
-    joined back by its key (rows sharing a line key are copies).
+    Payees and lines are de-duplicated separately before they meet, so
+    repeated payment rows of a busy payee never fan out; each line's
+    description is title-cased once (rows sharing a line key are copies).
     """
     payees = payments.select("invoice_code", "party_key", "one_time_name").distinct()
-    line_keys = lines.select("invoice_code", "seq_num").distinct()
     titled = lines.select("invoice_code", "seq_num", "description").dropDuplicates(["invoice_code", "seq_num"]).select(
         "invoice_code", "seq_num", title_case(F.col("description")).alias("_titled")
     )
     people = parties.select("party_key", "full_name", F.lit(True).alias("_found"))
-    joined = (
-        payees.join(line_keys, "invoice_code")
-        .join(titled, ["invoice_code", "seq_num"])
-        .join(people, "party_key", "left")
-    )
+    joined = payees.join(titled, "invoice_code").join(people, "party_key", "left")
     return joined.select(
         "invoice_code",
         "seq_num",
@@ -247,16 +243,8 @@ def line_sums(lines: DataFrame, *keys: Column) -> DataFrame:
     they meet the payments; the spend reports then join one row per
     (invoice, key) instead of every line.
     """
-    zero = F.lit(Decimal("0"))
-    split = F.round(
-        F.coalesce(F.col("approved_amt"), zero) * F.coalesce(F.col("approved_pct"), zero) * F.lit(Decimal("0.01")), 2
-    )
-    commodity = (
-        F.round(F.coalesce(F.col("quantity"), zero) * F.coalesce(F.col("unit_price"), zero), 2)
-        + F.coalesce(F.col("tax_amt"), zero)
-        + F.coalesce(F.col("extra_amt"), zero)
-        - F.coalesce(F.col("discount_amt"), zero)
-    )
+    split = split_amount(F.col("approved_amt"), F.col("approved_pct"))
+    commodity = commodity_amount(*map(F.col, ("quantity", "unit_price", "tax_amt", "extra_amt", "discount_amt")))
     return lines.groupBy("invoice_code", *keys).agg(
         F.sum(split).alias("_split"), F.sum(commodity).alias("_commodity"), F.count(F.lit(1)).alias("_lines")
     )
@@ -264,8 +252,7 @@ def line_sums(lines: DataFrame, *keys: Column) -> DataFrame:
 
 def _paid_amount() -> Column:
     """Signed amount of a payment row joined to its invoice's line sums."""
-    base = F.when(F.col("single_acctg_ind") == "N", F.col("_split")).otherwise(F.col("_commodity"))
-    return F.when(F.col("credit_memo_ind") == "Y", -base).otherwise(base)
+    return signed_amount(*map(F.col, ("single_acctg_ind", "credit_memo_ind", "_split", "_commodity")))
 
 
 def _live_payments(checks: DataFrame, payments: DataFrame) -> DataFrame:
@@ -417,7 +404,7 @@ REGISTER_COLUMNS = (
 )
 
 
-def check_register(
+def register_rows(
     checks: DataFrame,
     payments: DataFrame,
     lines: DataFrame,
@@ -427,20 +414,19 @@ def check_register(
     d_to: datetime,
     count_once: bool = False,
 ) -> DataFrame:
-    """Paid invoice lines of checks dated in the period, sorted for print.
+    """Paid invoice lines of checks dated in the period, in no order.
 
     Each row carries its fund label, the check's subtotal for that label,
     the bank's live-check total for the period and a masked payee name.
     Voided checks are listed, but their bank must have a live total.
 
-    Plan shape: checks are filtered on date at the scan; the payment rows
-    that feed the fund subtotals are semi-joined to those check numbers
-    first (safe because check number is a subtotal key), so the subtotal
-    never aggregates the whole history.
+    Plan shape: checks are filtered on date at the scan, payment rows are
+    semi-joined to those check numbers and lines to those payments' invoices,
+    so neither the subtotal nor the detail works on the whole history.
     """
     period_checks = in_period(checks, d_from, d_to)
-    check_nums = period_checks.select("check_num")
-    period_payments = payments.join(check_nums, "check_num", "left_semi")
+    period_payments = payments.join(period_checks.select("check_num"), "check_num", "left_semi")
+    lines = lines.join(period_payments.select("invoice_code"), "invoice_code", "left_semi")
 
     subtotals = fund_check_totals(period_payments, lines, count_once=count_once).select(
         F.col("fund").alias("Fund"), "check_num", F.col("amount").alias("chk_check_amount")
@@ -464,7 +450,7 @@ def check_register(
     # Title case is computed after the joins, on register rows only.
     detail = detail.withColumn("_titled", title_case(F.col("description")))
     inv_amt = amount_of_line()
-    out = detail.select(
+    return detail.select(
         F.col("Fund"),
         F.col("seq_num").alias("farinva_seq_num"),
         F.col("invoice_code").alias("fabinvh_code"),
@@ -487,7 +473,21 @@ def check_register(
         F.col("_titled").alias("inv_description"),
         F.col("fund_code").alias("_fund_code"),
     )
-    return out.orderBy(
+
+
+def check_register(
+    checks: DataFrame,
+    payments: DataFrame,
+    lines: DataFrame,
+    code_values: DataFrame,
+    parties: DataFrame,
+    d_from: datetime,
+    d_to: datetime,
+    count_once: bool = False,
+) -> DataFrame:
+    """The register's rows (see ``register_rows``), sorted for print."""
+    rows = register_rows(checks, payments, lines, code_values, parties, d_from, d_to, count_once)
+    return rows.orderBy(
         F.col("_fund_code").asc_nulls_last(),
         F.col("bank_account_name").asc_nulls_last(),
         F.col("chk_number").asc_nulls_last(),
@@ -498,7 +498,7 @@ def check_register(
 def register_bank_gap(register: DataFrame) -> DataFrame:
     """Register line totals per bank next to the bank's live-check total."""
     agg = register.groupBy("bank_account_name").agg(
-        F.first("bank_totals").alias("bank_totals"),
+        F.max("bank_totals").alias("bank_totals"),
         money_sum("inv_amt").alias("register_amt"),
         money_sum(F.when(F.col("check_status").isNotNull(), F.col("inv_amt")).otherwise(F.lit(0))).alias("void_amt"),
         F.count(F.lit(1)).alias("line_count"),
@@ -513,7 +513,6 @@ def register_bank_gap(register: DataFrame) -> DataFrame:
     )
 
 
-
 def check_invoice_mismatch(checks: DataFrame, payments: DataFrame) -> DataFrame:
     """Checks whose amount differs from the net total of the invoice payment
     rows on their check number (no rows counts as a total of zero).

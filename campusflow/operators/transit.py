@@ -242,8 +242,17 @@ LEDGER_COLUMNS = ("party_key", "tran_number", "term_code", "detail_code", "amoun
 
 
 def ledger_duplicate_rows(ledger: DataFrame) -> DataFrame:
+    """Ledger rows loaded more than once, with their number of copies.
+
+    Row hashes are counted first; only rows whose hash repeats are then
+    grouped on their full values, so the long descriptions of the other rows
+    stay out of the grouping.
+    """
+    hashed = ledger.withColumn("_hash", F.xxhash64(*LEDGER_COLUMNS))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_hash")
     return (
-        ledger.groupBy(*LEDGER_COLUMNS)
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy(*LEDGER_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -256,7 +265,6 @@ def approx_distinct_students_by_term(ledger: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
-
 def ledger_late_posts(ledger: DataFrame, terms: DataFrame, grace_days: int = 0) -> DataFrame:
     """Ledger rows posted after their term ended (plus ``grace_days``), with
     the number of days late; rows of unknown terms are not reported."""

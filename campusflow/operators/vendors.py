@@ -272,8 +272,8 @@ def vendor_spend(
     spend; one-time payees group by their title-cased name.
     """
     rows = _paid_rows(checks, payments, d_from, d_to)
-    if not count_once:
-        rows = _payee_totals(rows)
+    # Both ways a busy payee shrinks before it meets its profile.
+    rows = rows.distinct() if count_once else _payee_totals(rows)
     carried = [c for c in rows.columns if c not in ("party_key", "one_time_name")]
     vendor = parties.select(
         "party_key",

@@ -43,7 +43,11 @@ def register_bank_gap(
     spark: SparkSession, location: str, d_from: datetime = PERIOD_FROM, d_to: datetime = PERIOD_TO
 ) -> DataFrame:
     """Per bank: register line total next to the bank's live-check total, with voids and the gap."""
-    return ap.register_bank_gap(check_register(spark, location, d_from, d_to))
+    t = load_tables(spark, location)
+    rows = ap.register_rows(
+        t["checks"], t["invoice_payments"], t["invoice_lines"], t["code_values"], t["parties"], d_from, d_to
+    )
+    return ap.register_bank_gap(rows)
 
 
 def bank_payout_totals(

@@ -44,7 +44,7 @@ def registration_counts_stream(spark: SparkSession, location: str, work: str | N
 def hourly_registration_counts_watermarked(
     spark: SparkSession, location: str, work: str | None = None, lateness: str = "2 hours", max_files: int | None = None
 ) -> DataFrame:
-    """Event counts per event-time hour, closed after ``lateness``."""
+    """Event counts per event-time hour, without events that arrived after the hour closed."""
     events = read_stream_table(spark, location, "registration_events", max_files=max_files)
     return rg.run_hourly_counts(spark, events, work or run_dir(spark, "hourly_registration_counts"), lateness)
 

@@ -1,10 +1,11 @@
 """Transit pass list maintained from ledger transactions read as a stream.
 
 Fee transactions of active pass terms are summed per (student, term) in a
-streaming aggregation whose state lives in the checkpoint.  After every
-micro-batch the pass list is rebuilt from the current sums - only a
-group's net over everything seen so far matters, so a student who paid and
-was refunded loses the pass - and the allowlist file is rewritten.
+streaming aggregation whose state lives in the checkpoint.  Each micro-batch
+logs only the sums that it changed; the pass list is then rebuilt from every
+group's latest sum and the allowlist file is rewritten.  Only a group's net
+over everything seen so far matters, so a student who paid and was refunded
+loses the pass.
 """
 
 from __future__ import annotations
@@ -13,12 +14,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from campusflow.functions.cards import PASS_PREFIX
 from campusflow.operators import transit as tr
 from campusflow.sources.sinks import read_allowlist, write_allowlist
 from campusflow.sources.tables import Tables
-from campusflow.streaming.snapshots import batch_path, run_available
+from campusflow.streaming.snapshots import changelog_writer, compact_changelog, latest_by_key, run_available
+
+FEE_NET_KEY = ["party_key", "term_code"]
+FEE_NET_SCHEMA = StructType(
+    [
+        StructField("party_key", LongType()),
+        StructField("term_code", StringType()),
+        StructField("net_amount", DecimalType(27, 2)),
+    ]
+)
 
 
 def streaming_fee_nets(ledger: DataFrame, terms: DataFrame, as_of: datetime, fee_code: str = tr.TRANSIT_FEE) -> DataFrame:
@@ -47,18 +58,19 @@ def transit_passes_from_ledger_stream(
 ) -> DataFrame:
     """Drain the ledger stream, rewriting the allowlist after each batch.
 
-    Each batch also keeps its fee sums under its batch id, and the
-    allowlist is rebuilt from those written sums, so a replayed batch
-    produces the same file.  Returns the final allowlist.
+    A batch reads the sums of its own and earlier batches only, so a replayed
+    batch produces the same file.  Returns the final allowlist.
     """
     nets_out = f"{work}/fee_nets"
     allowlist = f"{work}/allowlist"
+    log_changes = changelog_writer(nets_out)
 
     def on_batch(nets: DataFrame, batch_id: int) -> None:
-        nets.write.mode("overwrite").parquet(batch_path(nets_out, batch_id))
-        written = spark.read.parquet(batch_path(nets_out, batch_id))
-        passes = tr.passes_from_fee_nets(written, tables["parties"], tables["cards"], prefix)
-        write_allowlist(passes, allowlist)
+        log_changes(nets, batch_id)
+        current = latest_by_key(spark, nets_out, FEE_NET_SCHEMA, FEE_NET_KEY, through=batch_id)
+        write_allowlist(tr.passes_from_fee_nets(current, tables["parties"], tables["cards"], prefix), allowlist)
 
-    run_available(streaming_fee_nets(ledger_stream, tables["terms"], as_of, fee_code), f"{work}/checkpoint", on_batch)
+    nets = streaming_fee_nets(ledger_stream, tables["terms"], as_of, fee_code)
+    run_available(nets, f"{work}/checkpoint", on_batch, output_mode="update")
+    compact_changelog(spark, nets_out, FEE_NET_SCHEMA, FEE_NET_KEY)
     return read_allowlist(spark, allowlist)

@@ -28,11 +28,9 @@ from campusflow.sources.tables import Tables
 from campusflow.streaming.snapshots import (
     batch_path,
     changelog_writer,
-    compaction_path,
+    compact_changelog,
     latest_by_key,
-    latest_compaction,
     list_batches,
-    list_compactions,
     run_all_available,
     run_available,
 )
@@ -68,19 +66,31 @@ def first_arrivals(events: DataFrame) -> DataFrame:
     )
 
 
-def latest_registration_state(events: DataFrame) -> DataFrame:
-    """Current state per (party_key, term_code, crn): latest event_ts wins,
-    ties to the larger event id; counts distinct event ids per key."""
-    keyed = events.where(F.col("party_key").isNotNull()).dropDuplicates(["party_key", "term_code", "crn", "event_id"])
-    return keyed.groupBy("party_key", "term_code", "crn").agg(
-        F.max(F.struct("event_ts", "event_id", "kind")).alias("_last"), F.count(F.lit(1)).alias("events")
-    ).select(
-        "party_key",
-        "term_code",
-        "crn",
-        F.lower(F.col("_last.kind")).alias("state"),
-        F.col("_last.event_ts").alias("last_event_ts"),
-        "events",
+SECTION_KEY = ["party_key", "term_code", "crn"]
+
+
+def last_section_events(events: DataFrame) -> DataFrame:
+    """State per (party_key, term_code, crn): the row with the latest event_ts.
+
+    Ties go to the larger event id, then to the later kind by name.  All rows
+    take part, so copies of one event that differ give the same state in
+    whichever order they arrive.
+    """
+    return (
+        events.where(F.col("party_key").isNotNull())
+        .groupBy(*SECTION_KEY)
+        .agg(F.max(F.struct("event_ts", "event_id", F.lower(F.col("kind")).alias("state"))).alias("_last"))
+        .select(*SECTION_KEY, F.col("_last.state").alias("state"), F.col("_last.event_ts").alias("last_event_ts"))
+    )
+
+
+def section_event_counts(events: DataFrame) -> DataFrame:
+    """Distinct event ids per (party_key, term_code, crn)."""
+    return (
+        events.where(F.col("party_key").isNotNull())
+        .dropDuplicates([*SECTION_KEY, "event_id"])
+        .groupBy(*SECTION_KEY)
+        .agg(F.count(F.lit(1)).alias("events"))
     )
 
 
@@ -126,26 +136,37 @@ def utc_instant(local: Column) -> Column:
     )
 
 
-def hourly_counts(events: DataFrame, lateness: str = "2 hours", width: str = "1 hour") -> DataFrame:
-    """Events per event-time hour, each hour closed once the watermark
-    (latest event time seen minus ``lateness``) passes its end; events that
-    arrive for a closed hour are dropped.
+def hourly_counts(events: DataFrame, lateness: str = "2 hours") -> DataFrame:
+    """Events per event-time hour; an hour closes ``lateness`` after its end.
+
+    An event that arrived (``ingest_ts``) after its hour had closed is
+    dropped.  This depends on the event alone, so a backfill that reads years
+    in one batch drops the same events as a stream that ran all along.  The
+    watermark (latest event time seen minus ``lateness``) only says when an
+    hour can be emitted: events read in order of arrival, and none dated after
+    its arrival, are never behind it.  Replays of an event count once, given a
+    ``lateness`` of an hour or more.
 
-    Watermarks need a zoned timestamp, so event time is taken as a UTC
-    instant for the watermark and the window; the window of an instant and
-    the local hour it came from are the same hour, so the local hour is
-    carried as a grouping key and returned.
+    Watermarks need a zoned timestamp, so event time is taken as a UTC instant
+    for them; its hour is the local hour, which is carried along and returned.
     """
     hour = hour_of(F.col("event_ts"))
+    closes = hour + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {lateness}")
     return (
-        events.withColumn("_event_time", utc_instant(F.col("event_ts")))
-        .withColumn("_hour", hour)
+        events.where(F.col("ingest_ts") < closes)
+        .select(
+            "event_id",
+            utc_instant(F.col("event_ts")).alias("_event_time"),
+            hour.alias("_hour"),
+            F.lower(F.col("kind")).alias("kind"),
+        )
         .withWatermark("_event_time", lateness)
-        .groupBy(F.window("_event_time", width).alias("w"), "_hour")
+        .dropDuplicatesWithinWatermark(["event_id", "_hour", "kind"])
+        .groupBy(F.window("_event_time", "1 hour").alias("w"), "_hour")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.count(F.when(F.lower(F.col("kind")) == "register", 1)).alias("registers"),
-            F.count(F.when(F.lower(F.col("kind")) == "drop", 1)).alias("drops"),
+            F.count(F.when(F.col("kind") == "register", 1)).alias("registers"),
+            F.count(F.when(F.col("kind") == "drop", 1)).alias("drops"),
         )
         .select(
             F.col("_hour").alias("hour_start"),
@@ -171,16 +192,11 @@ DEDUP_SCHEMA = StructType(
     ]
 )
 
+_SECTION_FIELDS = [StructField("party_key", LongType()), StructField("term_code", StringType()), StructField("crn", StringType())]
 STATE_SCHEMA = StructType(
-    [
-        StructField("party_key", LongType()),
-        StructField("term_code", StringType()),
-        StructField("crn", StringType()),
-        StructField("state", StringType()),
-        StructField("last_event_ts", TimestampNTZType()),
-        StructField("events", LongType()),
-    ]
+    [*_SECTION_FIELDS, StructField("state", StringType()), StructField("last_event_ts", TimestampNTZType())]
 )
+SECTION_COUNT_SCHEMA = StructType([*_SECTION_FIELDS, StructField("events", LongType())])
 
 EVENT_COUNT_SCHEMA = StructType(
     [StructField("term_code", StringType()), StructField("kind", StringType()), StructField("events", LongType())]
@@ -200,23 +216,41 @@ HOURLY_SCHEMA = StructType(
 )
 
 
+def _current(spark: SparkSession, out: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """A drained change log's current rows; the log is compacted first, so the
+    next reader opens one table and the batches that follow it."""
+    compact_changelog(spark, out, schema, keys)
+    return latest_by_key(spark, out, schema, keys)
+
+
 def run_event_dedup(spark: SparkSession, events: DataFrame, work: str) -> DataFrame:
     """Drain the stream; each batch logs the event ids it added or improved.
     Returns one row per event id."""
     run_available(first_arrivals(events), f"{work}/checkpoint", changelog_writer(f"{work}/events"), output_mode="update")
-    return latest_by_key(spark, f"{work}/events", DEDUP_SCHEMA, ["event_id"])
+    return _current(spark, f"{work}/events", DEDUP_SCHEMA, ["event_id"])
 
 
 def run_latest_state(spark: SparkSession, events: DataFrame, work: str) -> DataFrame:
-    run_available(
-        latest_registration_state(events), f"{work}/checkpoint", changelog_writer(f"{work}/state"), output_mode="update"
+    """Two stateful queries (last event, distinct events) share the source;
+    each section's current state and count are put side by side."""
+    run_all_available(
+        [
+            (last_section_events(events), f"{work}/checkpoint_state", changelog_writer(f"{work}/state"), "update"),
+            (section_event_counts(events), f"{work}/checkpoint_events", changelog_writer(f"{work}/events"), "update"),
+        ]
+    )
+    state = _current(spark, f"{work}/state", STATE_SCHEMA, SECTION_KEY)
+    counts = _current(spark, f"{work}/events", SECTION_COUNT_SCHEMA, SECTION_KEY)
+    # One row of each side per key; grouping, unlike a join, also pairs null keys.
+    both = state.unionByName(counts, allowMissingColumns=True).groupBy(*SECTION_KEY)
+    return both.agg(
+        F.max("state").alias("state"), F.max("last_event_ts").alias("last_event_ts"), F.max("events").alias("events")
     )
-    return latest_by_key(spark, f"{work}/state", STATE_SCHEMA, ["party_key", "term_code", "crn"])
 
 
 def run_registration_counts(spark: SparkSession, events_stream: DataFrame, work: str) -> DataFrame:
     """Two stateful queries (distinct events, distinct students) share the
-    source; their current counts are joined per (term, kind)."""
+    source; their current counts are put side by side per (term, kind)."""
     run_all_available(
         [
             (distinct_event_counts(events_stream), f"{work}/checkpoint_events", changelog_writer(f"{work}/events"), "update"),
@@ -228,11 +262,11 @@ def run_registration_counts(spark: SparkSession, events_stream: DataFrame, work:
             ),
         ]
     )
-    ev = latest_by_key(spark, f"{work}/events", EVENT_COUNT_SCHEMA, ["term_code", "kind"])
-    st = latest_by_key(spark, f"{work}/students", STUDENT_COUNT_SCHEMA, ["term_code", "kind"])
-    return ev.join(st, ["term_code", "kind"], "left").select(
-        "term_code", "kind", "events", F.coalesce(F.col("students"), F.lit(0)).cast("bigint").alias("students")
-    )
+    keys = ["term_code", "kind"]
+    events = _current(spark, f"{work}/events", EVENT_COUNT_SCHEMA, keys)
+    students = _current(spark, f"{work}/students", STUDENT_COUNT_SCHEMA, keys)
+    both = events.unionByName(students, allowMissingColumns=True).groupBy(*keys)
+    return both.agg(F.max("events").alias("events"), F.coalesce(F.max("students"), F.lit(0).cast("bigint")).alias("students"))
 
 
 def run_hourly_counts(spark: SparkSession, events: DataFrame, work: str, lateness: str = "2 hours") -> DataFrame:
@@ -251,58 +285,10 @@ def run_hourly_counts(spark: SparkSession, events: DataFrame, work: str, latenes
     return spark.read.schema(HOURLY_SCHEMA).parquet(out).select(*HOURLY_SCHEMA.names)
 
 
-def current_assignments(
-    spark: SparkSession, base: DataFrame, log: str, before_batch: int | None = None, keys: DataFrame | None = None
-) -> DataFrame:
-    """Assignments as of the change log: base rows of keys no batch touched,
-    plus, for each touched (party_key, term_code), the full row set that the
-    latest batch (before ``before_batch``, if given) wrote for it.
-
-    The newest usable compaction replaces the base and the batches it
-    covers.  ``keys`` restricts the result to those keys, so a batch reads
-    only the rows it is about to reconcile.
-    """
-    upto = latest_compaction(spark, log, before_batch)
-    if upto is not None:
-        base = spark.read.schema(ASSIGNMENTS).parquet(compaction_path(log, upto))
-    ids = [
-        i
-        for i in list_batches(spark, log)
-        if (before_batch is None or i < before_batch) and (upto is None or i > upto)
-    ]
-    if keys is not None:
-        base = base.join(keys, rs.KEY, "left_semi")
-    if not ids:
-        return base
-    rows = spark.read.schema(ASSIGNMENTS).option("basePath", log).parquet(*[batch_path(log, i) for i in ids])
-    touched = spark.read.schema(TOUCHED_SCHEMA).option("basePath", f"{log}_keys").parquet(
-        *[batch_path(f"{log}_keys", i) for i in ids]
-    )
-    if keys is not None:
-        rows = rows.join(keys, rs.KEY, "left_semi")
-        touched = touched.join(keys, rs.KEY, "left_semi")
-    latest = touched.groupBy(*rs.KEY).agg(F.max("batch").alias("batch"))
-    replaced = rows.join(latest, [*rs.KEY, "batch"], "left_semi").select(*rs.ASSIGNMENT_COLUMNS)
-    kept = base.join(latest.select(*rs.KEY), rs.KEY, "left_anti")
-    return kept.select(*rs.ASSIGNMENT_COLUMNS).unionByName(replaced)
-
-
-def compact_assignments(spark: SparkSession, base: DataFrame, work: str) -> int | None:
-    """Fold the roster-on-events change log into one assignments table as of
-    its last finished batch; later batches and readers start from it.
-    Nothing is deleted.  Returns the batch id it covers."""
-    log = f"{work}/assignments"
-    ids = list_batches(spark, log)
-    if not ids or ids[-1] in list_compactions(spark, log):
-        return ids[-1] if ids else None
-    upto = ids[-1]
-    current_assignments(spark, base, log, before_batch=upto + 1).write.mode("errorifexists").parquet(
-        compaction_path(log, upto)
-    )
-    return upto
-
-
-TOUCHED_SCHEMA = StructType([StructField("party_key", LongType()), StructField("term_code", StringType())])
+def latest_assignments(spark: SparkSession, base: DataFrame, out: str, before_batch: int | None = None) -> DataFrame:
+    """The snapshot of the last finished batch (before ``before_batch``, if given), or ``base``."""
+    done = [i for i in list_batches(spark, out) if before_batch is None or i < before_batch]
+    return spark.read.schema(ASSIGNMENTS).parquet(batch_path(out, done[-1])) if done else base
 
 
 def reconcile_roster_on_events(
@@ -317,34 +303,29 @@ def reconcile_roster_on_events(
 ) -> DataFrame:
     """Re-check the roster for each (student, term) an event names.
 
-    Each micro-batch takes its distinct touched keys, reads those keys'
-    current assignment rows, reconciles them and writes their complete next
-    row set (all contracts) under its batch id, together with the list of
-    keys it touched.  Untouched keys are never rewritten, so a batch writes
-    in proportion to its events, not to the table.  A replayed batch reads
-    only earlier batches and rewrites its own folders.  Because
-    reconciliation is idempotent per key, repeated, late or reordered events
-    change nothing.  Returns the assignments after the last batch.
+    Each micro-batch starts from the snapshot of the batch before it, plans
+    changes for the keys its events name and writes the whole next
+    assignments table under its batch id.  A replayed batch reads only
+    earlier batches and rewrites its own snapshot.  Because reconciliation is
+    idempotent per key, repeated, late or reordered events change nothing.
+    Returns the assignments after the last batch.
     """
-    log = f"{work}/assignments"
-    base = tables["assignments"]
+    out = f"{work}/assignments"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.where(F.col("party_key").isNotNull()).select(*rs.KEY).distinct()
-        touched.write.mode("overwrite").parquet(batch_path(f"{log}_keys", batch_id))
-        keys = spark.read.schema(TOUCHED_SCHEMA).parquet(batch_path(f"{log}_keys", batch_id))
-        current = current_assignments(spark, base, log, before_batch=batch_id, keys=keys)
+        keys = batch.where(F.col("party_key").isNotNull()).select(*rs.KEY).distinct()
+        current = latest_assignments(spark, tables["assignments"], out, before_batch=batch_id)
         plan = rs.roster_plan(
             tables["terms"],
             tables["learners"].join(keys, rs.KEY, "left_semi"),
             tables["parties"],
-            current,
+            current.join(keys, rs.KEY, "left_semi"),
             sponsor_key,
             contract_num,
             schools,
         )
-        nxt = rs.reconcile_roster(current, plan, run_ts, sponsor_key, contract_num)
-        nxt.write.mode("overwrite").parquet(batch_path(log, batch_id))
+        following = rs.reconcile_roster(current, plan, run_ts, sponsor_key, contract_num)
+        following.write.mode("overwrite").parquet(batch_path(out, batch_id))
 
     run_available(events.select(*rs.KEY), f"{work}/checkpoint", on_batch, output_mode="append")
-    return current_assignments(spark, base, log)
+    return latest_assignments(spark, tables["assignments"], out)

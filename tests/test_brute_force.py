@@ -92,8 +92,11 @@ def test_consolidation_log_brute_force(spark):
 def test_hourly_counts_single_batch(spark, zone):
     location = data_dir("sf0.001")
     events = read_table(spark, location, "registration_events").collect()
-    watermark = max(e.event_ts for e in events) - timedelta(hours=2)
-    hours = Counter(e.event_ts.replace(minute=0, second=0, microsecond=0) for e in events)
+    hour_of = {e: e.event_ts.replace(minute=0, second=0, microsecond=0) for e in events}
+    in_time = [e for e in events if e.ingest_ts < hour_of[e] + timedelta(hours=3)]
+    assert len(in_time) < len(events)
+    watermark = max(e.event_ts for e in in_time) - timedelta(hours=2)
+    hours = Counter(hour for _, hour, _ in {(e.event_id, hour_of[e], e.kind.lower()) for e in in_time})
     expected = {h: n for h, n in hours.items() if h + timedelta(hours=1) <= watermark}
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -14,7 +14,7 @@ from campusflow.sources.schemas import REGISTRATION_EVENTS
 from campusflow.sources.tables import load_tables, read_stream_table
 from campusflow.streaming import ledger as ls
 from campusflow.streaming import registration as rg
-from campusflow.streaming.snapshots import compact_changelog, list_batches
+from campusflow.streaming.snapshots import batch_path, list_batches, list_compactions
 from tests.conftest import data_dir, rows_of
 
 
@@ -87,32 +87,83 @@ def test_ledger_stream_pass_list_equals_batch_export(spark, workdir):
     assert rows_of(got.collect()) == rows_of(batch.collect())
 
 
-def test_compaction_then_more_batches(spark, workdir):
+def _event(event_id, at, arrived, kind, party=7, crn="100"):
+    return (event_id, at, arrived, party, "202510", kind, crn)
+
+
+def _land(spark, lake, rows):
+    events = spark.createDataFrame(rows, REGISTRATION_EVENTS).coalesce(1)
+    events.write.mode("append").parquet(f"{lake}/registration_events.parquet")
+
+
+def test_later_runs_read_the_compaction_and_newer_batches(spark, workdir):
     location = data_dir("sf0.001")
     events = load_tables(spark, location)["registration_events"]
     ranked = events.withColumn("_slice", F.ntile(4).over(Window.orderBy("ingest_ts", "event_id")))
     folder = f"{workdir}/arrivals/registration_events.parquet"
-
-    def land(*slices):
-        for i in slices:
+    out = f"{workdir}/dedup/events"
+    for first in (1, 3):
+        for i in (first, first + 1):
             ranked.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(folder)
+        stream = read_stream_table(spark, f"{workdir}/arrivals", "registration_events", max_files=1)
+        got = rg.run_event_dedup(spark, stream, f"{workdir}/dedup")
+        assert list_compactions(spark, out)[-1] == list_batches(spark, out)[-1]
+        assert all("_compacted" in path for path in got.inputFiles())
+    assert rows_of(got.collect()) == rows_of(streams.registration_event_dedup(spark, location).collect())
+
+
+def test_differing_copies_of_an_event_give_one_state_in_any_order(spark, workdir):
+    t = datetime(2025, 1, 1, 9)
+    rows = [
+        _event(1, t, t, "drop"),
+        _event(1, t + timedelta(minutes=5), t, "REGISTER"),
+        _event(2, t + timedelta(minutes=3), t, "drop"),
+    ]
+    expected = [(7, "202510", "100", "register", t + timedelta(minutes=5), 2)]
+    for name, batches in {"once": [rows], "forward": [[r] for r in rows], "back": [[r] for r in rows[::-1]]}.items():
+        for batch in batches:
+            _land(spark, f"{workdir}/{name}", batch)
+            stream = read_stream_table(spark, f"{workdir}/{name}", "registration_events")
+            got = rg.run_latest_state(spark, stream, f"{workdir}/{name}_run")
+        assert [tuple(r) for r in got.collect()] == expected, name
 
-    def stream():
-        return read_stream_table(spark, f"{workdir}/arrivals", "registration_events", max_files=1)
 
+def test_hourly_counts_drop_what_arrives_after_the_hour_closed(spark, workdir):
+    t = datetime(2025, 1, 1, 9)
+
+    def after(**by):
+        return t + timedelta(**by)
+
+    arrivals = [
+        [_event(1, after(minutes=10), after(minutes=11), "register"), _event(2, after(minutes=20), after(minutes=21), "DROP")],
+        [
+            _event(3, after(minutes=59), after(hours=2, minutes=59), "register"),  # late, but the hour is open
+            _event(1, after(minutes=10), after(hours=2, minutes=59), "register"),  # replayed
+            _event(4, after(minutes=30), after(hours=3), "drop"),  # the hour closed at 12:00
+        ],
+        [_event(5, after(hours=5), after(hours=5), "drop")],  # closes the first hour, stays open itself
+    ]
+    expected = [(t, after(hours=1), 3, 2, 1)]
+    _land(spark, f"{workdir}/once", [row for batch in arrivals for row in batch])
+    stream = read_stream_table(spark, f"{workdir}/once", "registration_events")
+    assert [tuple(r) for r in rg.run_hourly_counts(spark, stream, f"{workdir}/once_run").collect()] == expected
+    for batch in arrivals:
+        _land(spark, f"{workdir}/live", batch)
+        stream = read_stream_table(spark, f"{workdir}/live", "registration_events")
+        got = rg.run_hourly_counts(spark, stream, f"{workdir}/live_run")
+    assert [tuple(r) for r in got.collect()] == expected
+
+
+def test_every_roster_batch_is_a_whole_table(spark, workdir):
+    location = data_dir("sf0.001")
     tables = load_tables(spark, location)
-    land(1, 2)
-    rg.run_latest_state(spark, stream(), f"{workdir}/state")
-    rg.reconcile_roster_on_events(spark, stream(), tables, f"{workdir}/roster")
-    state_keys = ["party_key", "term_code", "crn"]
-    assert compact_changelog(spark, f"{workdir}/state/state", rg.STATE_SCHEMA, state_keys) is not None
-    assert rg.compact_assignments(spark, tables["assignments"], f"{workdir}/roster") is not None
-
-    land(3, 4)
-    state = rg.run_latest_state(spark, stream(), f"{workdir}/state")
-    roster_rows = rg.reconcile_roster_on_events(spark, stream(), tables, f"{workdir}/roster")
-    assert rows_of(state.collect()) == rows_of(streams.latest_registration_state_stream(spark, location).collect())
-    assert rows_of(roster_rows.collect()) == rows_of(streams.reconcile_roster_on_events(spark, location).collect())
+    _arrival_batches(spark, tables["registration_events"], f"{workdir}/arrivals/registration_events.parquet", parts=3)
+    stream = read_stream_table(spark, f"{workdir}/arrivals", "registration_events", max_files=1)
+    final = rg.reconcile_roster_on_events(spark, stream, tables, f"{workdir}/roster")
+    out = f"{workdir}/roster/assignments"
+    sizes = [spark.read.parquet(batch_path(out, i)).count() for i in list_batches(spark, out)]
+    assert len(sizes) >= 3 and sizes == sorted(sizes) and sizes[0] >= tables["assignments"].count()
+    assert sizes[-1] == final.count()
 
 
 def test_stream_of_missing_table_fails_loudly(spark, workdir):
