@@ -82,6 +82,8 @@ def account_tree(nodes: DataFrame, root_id: int = ROOT_ID) -> DataFrame:
     root = accounts.where(F.col("node_id") == root_id).select(
         "node_id", F.lit(0).cast("bigint").alias("depth"), F.lit(None).cast("bigint").alias("branch")
     )
+    if root.isEmpty():
+        return root
     at_root = F.col("up") == root_id
     # ``below`` is the last account before ``up`` on the way to the root.
     pointers = _kept(
@@ -100,7 +102,7 @@ def account_tree(nodes: DataFrame, root_id: int = ROOT_ID) -> DataFrame:
         pointers = _kept(pointers.where(at_root).unionByName(moved))
         distance *= 2
     reached = pointers.where(at_root).select("node_id", "depth", F.col("below").alias("branch"))
-    return root.unionByName(reached.join(root.select(F.lit(1)).limit(1), how="left_semi"))
+    return root.unionByName(reached)
 
 
 def account_depths(nodes: DataFrame, root_id: int = ROOT_ID) -> DataFrame:

@@ -111,3 +111,11 @@ def test_register_pushes_dates_and_prunes_party_columns(spark):
     for line in party_schemas:
         read_schema = line.split("ReadSchema:")[-1]
         assert "addresses" not in read_schema and "vendor_profiles" not in read_schema and "emails" not in read_schema
+
+
+def test_register_counts_only_lines_of_the_period_and_gap_needs_no_sort(spark):
+    plan = payables.check_register(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    # Checks restrict payments, which restrict lines: once for the subtotal and once for the detail.
+    assert plan.count("Join LeftSemi, (invoice_code") == 2
+    gap = payables.register_bank_gap(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort [" not in gap
