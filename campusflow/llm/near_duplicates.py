@@ -6,8 +6,11 @@ coordinate the dart of lowest rank is kept.  Two texts agree on a coordinate
 with the probability of their weighted Jaccard similarity.  A text needs only
 the darts of low rank, about ``k log k`` of them however long it is.
 
-Bands of the signature bring similar texts together; candidate pairs are then
-checked on the texts' own shingles, and linked texts form a class.
+Bands of the signature bring similar texts together.  Each text is first
+compared with a few others in its bands, on the texts' own shingles, and
+linked texts form a class.  That settles nearly all bands.  In those that
+still hold several classes, every two texts of different classes are then
+compared, block by block, so that no link between classes is missed.
 """
 
 from __future__ import annotations
@@ -15,9 +18,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusflow.llm.base import cut, slices, table, texts
@@ -27,9 +31,16 @@ SIMILAR = 0.8
 #: 30 bands of 5 coordinates miss a pair at the threshold once in 150,000 times.
 BANDS, BAND_ROWS = 30, 5
 COORDINATES = BANDS * BAND_ROWS
-#: Each text is compared with this many neighbours in a band, and with the band's first text.
+#: Each text is first compared with this many neighbours in a band, and with the band's first text.
 NEIGHBOURS = 3
+#: Texts and bytes in a block of a band whose texts are compared one by one.
+BLOCK_TEXTS, BLOCK_BYTES = 1024, 32 << 20
+#: Rows that are sorted together to find neighbours.
+SORTED_ROWS = 100_000
+#: Texts at the threshold agree on 120 of the 150 coordinates, give or take 5; on fewer than this never.
+AGREED = 90
 _CACHED_WORDS = 300_000
+_BLOCK = ["band", "key", "block", "pack"]
 _M1, _M2, _M3 = (np.uint64(m) for m in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
 
 
@@ -105,21 +116,27 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = mix(keys * _M3 + found[:, i::BAND_ROWS])
         flat = pa.array(keys.view(np.int64).ravel())
         bands = pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * BANDS, flat)
-        yield pa.RecordBatch.from_arrays([batch.column("text_id"), bands], ["text_id", "bands"])
+        sketches = pa.array([row.tobytes() for row in found.astype(np.uint8)], pa.binary())
+        sizes = pa.array([len(t) for t in texts(batch)], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("text_id"), bands, sketches, sizes], ["text_id", "bands", "sketch", "bytes"])
+
+
+def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Weighted Jaccard similarity of two texts' shingles."""
+    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+    both = np.minimum(a[1][i], b[1][j]).sum()
+    return both / max(a[1].sum() + b[1].sum() - both, 1)
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weighted Jaccard similarity of the texts ``a_text`` and ``b_text`` of each pair."""
+    """Similarity of the texts ``a_text`` and ``b_text`` of each pair."""
     hashes = _Hashes()
     for batch in slices(batches, "a_text", 2 << 20):
         found, last, ours = [], None, None
         for a, b in zip(texts(batch, "a_text"), texts(batch, "b_text")):
             if a != last:
                 last, ours = a, shingles(a, hashes)
-            theirs = shingles(b, hashes)
-            _, i, j = np.intersect1d(ours[0], theirs[0], assume_unique=True, return_indices=True)
-            both = np.minimum(ours[1][i], theirs[1][j]).sum()
-            found.append(both / max(ours[1].sum() + theirs[1].sum() - both, 1))
+            found.append(similarity(ours, shingles(b, hashes)))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
 
@@ -147,21 +164,128 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Pairs to check: within a band, each text with its neighbours and with the first text."""
+def _crowds(signed: DataFrame) -> DataFrame:
+    """Texts that share a band: (text_id, band, key, near, n, first)."""
     rows = signed.select("text_id", F.posexplode("bands").alias("band", "key"), "bands")
     rows = rows.withColumn("near", F.element_at("bands", F.col("band") % (BANDS - 1) + 2)).drop("bands")
     shared = rows.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("text_id").alias("first")).filter("n > 1")
-    rows = rows.join(shared, ["band", "key"])
+    return rows.join(shared, ["band", "key"])
+
+
+def _candidates(crowds: DataFrame) -> DataFrame:
+    """Pairs to check first: within a band, each text with its neighbours and with the first text."""
+    part = F.pmod("near", F.ceil(F.col("n") / SORTED_ROWS))
     # Sorting by another band puts texts with two bands in common side by side.
-    order = Window.partitionBy("band", "key").orderBy("near", "text_id")
+    order = Window.partitionBy("band", "key", "part").orderBy("near", "text_id")
     others = F.array("first", *[F.lag("text_id", i).over(order) for i in range(1, NEIGHBOURS + 1)])
-    rows = rows.withColumn("others", others)
+    rows = crowds.withColumn("part", part).withColumn("others", others)
     pairs = rows.select("text_id", F.explode(F.array_distinct("others")).alias("other"))
     pairs = pairs.filter("other is not null and other <> text_id")
     return pairs.select(F.least("text_id", "other").alias("a"), F.greatest("text_id", "other").alias("b")).distinct()
 
 
+def _checked(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The pairs whose texts are similar."""
+    wanted = pairs.select("a").unionAll(pairs.select("b")).distinct().withColumnRenamed("a", "text_id")
+    bodies = _bodies(keyed, wanted)
+    left = bodies.select(F.col("text_id").alias("a"), F.col("text").alias("a_text"))
+    right = bodies.select(F.col("text_id").alias("b"), F.col("text").alias("b_text"))
+    rows = pairs.join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text")
+    return rows.mapInArrow(_overlaps, "a long, b long, similarity double").filter(F.col("similarity") >= SIMILAR).select("a", "b")
+
+
+def _bodies(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each wanted text once."""
+    return keyed.join(wanted, "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))
+
+
+def _likely(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    """Positions of a sought text and of those in the block that may be similar to it.
+
+    Leaves out pairs of one class, pairs that an earlier band has in common
+    (they are compared there) and the second of the two ways to see a pair.
+    """
+    band = int(rows["band"].iloc[0]) if len(rows) else 0
+    sought, ids, roots = (rows[c].to_numpy() for c in ("sought", "text_id", "root"))
+    held = np.flatnonzero(~sought)
+    sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), COORDINATES)
+    theirs, main = sketches[held], rows["main"].to_numpy()[held]
+    for i in np.flatnonzero(sought):
+        same = theirs == sketches[i]
+        near = np.flatnonzero((same.sum(1) >= AGREED) & (roots[held] != roots[i]) & (main | (ids[held] > ids[i])))
+        earlier = same[near, : band * BAND_ROWS].reshape(len(near), band, BAND_ROWS).all(2).any(1)
+        if not earlier.all():
+            yield i, held[near[~earlier]]
+
+
+def _involved(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows of a block that take part in any likely pair."""
+    chosen = np.zeros(len(rows), bool)
+    for i, others in _likely(rows):
+        chosen[i] = chosen[others] = True
+    return rows[chosen]
+
+
+def _joined(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between the classes of a block; one is enough for two classes."""
+    hashes, known, links = _Hashes(), {}, []
+    ids, bodies, roots = rows["text_id"].to_numpy(), rows["text"].to_numpy(), rows["root"].to_numpy().copy()
+
+    def of(i: int) -> tuple[np.ndarray, np.ndarray]:
+        if i not in known:
+            known[i] = shingles(bodies[i].encode(), hashes)
+        return known[i]
+
+    for i, others in _likely(rows):
+        for j in others:
+            if roots[i] != roots[j] and similarity(of(i), of(j)) >= SIMILAR:
+                links.append((ids[i], ids[j]))
+                roots[roots == roots[j]] = roots[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _links_between_classes(crowds: DataFrame, signed: DataFrame, roots: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Links that the first comparison missed, from bands that hold several classes.
+
+    In such a band, all texts outside its largest class are sought among all
+    of its texts.  Both are cut into blocks, and a task compares two blocks.
+    Texts are only sent to tasks where their signatures show a likely pair.
+    """
+    # Smaller crowds have been compared in full.
+    rows = crowds.filter(F.col("n") > NEIGHBOURS + 1).select("text_id", "band", "key")
+    rows = rows.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
+    rows = rows.withColumn("root", F.coalesce("root", "text_id")).join(signed.select("text_id", "bytes"), "text_id")
+    classes = rows.groupBy("band", "key", "root").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    largest = F.max(F.struct("n", "bytes", "root"))
+    several = classes.groupBy("band", "key").agg(
+        F.sum("n").alias("n"), F.sum("bytes").alias("size"), largest.alias("most"), F.count("*").alias("classes")
+    )
+
+    def blocks(n: Column, size: Column) -> Column:
+        return F.greatest(F.ceil(n / BLOCK_TEXTS), F.ceil(size / BLOCK_BYTES), F.lit(1)).cast("int")
+
+    several = several.filter("classes > 1").select(
+        "band",
+        "key",
+        F.col("most.root").alias("_main"),
+        blocks(F.col("n"), F.col("size")).alias("_blocks"),
+        blocks(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.bytes")).alias("_packs"),
+    )
+    rows = rows.drop("bytes").join(several, ["band", "key"]).withColumn("main", F.col("root") == F.col("_main"))
+    rows = rows.join(signed.select("text_id", "sketch"), "text_id")
+
+    def spread(own: str, other: str, chosen: DataFrame, sought: bool) -> DataFrame:
+        """Each row once for every block that it meets."""
+        met = F.explode(F.sequence(F.lit(0), F.col(f"_{other}s") - 1)).alias(other)
+        chosen = chosen.withColumn(own, F.pmod("text_id", F.col(f"_{own}s")).cast("int")).select("*", met)
+        return chosen.select(*_BLOCK, "text_id", "root", "main", "sketch", F.lit(sought).alias("sought"))
+
+    met = spread("block", "pack", rows, False).unionAll(spread("pack", "block", rows.filter("not main"), True))
+    involved = cut(met.groupBy(*_BLOCK).applyInPandas(_involved, met.schema))
+    bodies = _bodies(keyed, involved.select("text_id").distinct())
+    return involved.join(bodies, "text_id").groupBy(*_BLOCK).applyInPandas(_joined, "a long, b long")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, class_id, copies): the class of every document.
 
@@ -174,17 +298,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     keyed = keyed.withColumn("text_id", F.xxhash64(F.md5(F.col("text").cast("binary")), F.octet_length("text")))
     owners = keyed.select("doc_id", "text_id")
-    signed = keyed.select("text_id", "text").mapInArrow(_sign, "text_id long, bands array<long>")
-    signed = cut(signed.groupBy("text_id").agg(F.first("bands").alias("bands")))
-    empty = F.xxhash64(F.md5(F.lit("").cast("binary")), F.lit(0))
-    pairs = cut(_candidates(signed.filter(F.col("text_id") != empty)))
-    wanted = pairs.select("a").unionAll(pairs.select("b")).distinct().withColumnRenamed("a", "text_id")
-    bodies = keyed.join(wanted, "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))
-    left = bodies.select(F.col("text_id").alias("a"), F.col("text").alias("a_text"))
-    right = bodies.select(F.col("text_id").alias("b"), F.col("text").alias("b_text"))
-    checked = pairs.join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text")
-    links = checked.mapInArrow(_overlaps, "a long, b long, similarity double").filter(F.col("similarity") >= SIMILAR)
-    roots = components(links).withColumnRenamed("node", "text_id")
+    signed = keyed.select("text_id", "text").mapInArrow(_sign, "text_id long, bands array<long>, sketch binary, bytes long")
+    signed = cut(signed.groupBy("text_id").agg(*[F.first(c).alias(c) for c in ("bands", "sketch", "bytes")]))
+    crowds = cut(_crowds(signed.filter("bands[0] <> 0")))  # 0 marks a text without words
+    roots = components(_checked(cut(_candidates(crowds)), keyed))
+    more = cut(_links_between_classes(crowds, signed, roots, keyed))
+    if not more.isEmpty():
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more))
+    roots = roots.withColumnRenamed("node", "text_id")
     rooted = owners.join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
     classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
     return rooted.join(classes, "root").select("doc_id", "class_id", "copies")

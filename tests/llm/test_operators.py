@@ -154,6 +154,34 @@ def test_near_copies_share_a_class(spark, odd, empty):
     assert sorted(r.doc_id for r in kept.collect()) == [0, *range(42, 63)]
 
 
+def test_no_link_is_lost_in_a_crowded_band(spark, monkeypatch):
+    """The comparison between classes alone finds all links, over many blocks."""
+    rng = random.Random(12)
+    base = [sentence(rng, 120, 10**6).split() for _ in range(2)]
+    texts = set()
+    for i in range(90):
+        words = list(base[i % 2])
+        for at in rng.sample(range(120), rng.randrange(1, 9)):
+            words[at] = f"x{i}"
+        texts.add(" ".join(words))
+    texts = sorted(texts)
+    sets = [near_duplicates.shingles(t.encode(), near_duplicates._Hashes()) for t in texts]
+    expected = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if near_duplicates.similarity(sets[i], sets[j]) >= near_duplicates.SIMILAR:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    assert 4 < len(set(expected)) < len(texts) - 4
+    found = near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
+    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", 0)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
+    monkeypatch.setattr(near_duplicates, "_candidates", lambda crowds: crowds.selectExpr("text_id a", "first b").filter("false"))
+    found = near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     roots = {r.node: r.root for r in near_duplicates.components(links).collect()}
