@@ -37,8 +37,8 @@ NEIGHBOURS = 3
 BLOCK_TEXTS, BLOCK_BYTES = 1024, 32 << 20
 #: Rows that are sorted together to find neighbours.
 SORTED_ROWS = 100_000
-#: Texts at the threshold agree on 120 of the 150 coordinates, give or take 5; on fewer than this never.
-AGREED = 90
+#: Texts at the threshold agree on 120 of the 150 coordinates on average, and on fewer than this twice in a million times.
+AGREED = 96
 _CACHED_WORDS = 300_000
 _BLOCK = ["band", "key", "block", "pack"]
 _M1, _M2, _M3 = (np.uint64(m) for m in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
@@ -165,8 +165,8 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _crowds(signed: DataFrame) -> DataFrame:
-    """Texts that share a band: (text_id, band, key, near, n, first)."""
-    rows = signed.select("text_id", F.posexplode("bands").alias("band", "key"), "bands")
+    """Texts that share a band: (text_id, bytes, band, key, near, n, first)."""
+    rows = signed.select("text_id", "bytes", F.posexplode("bands").alias("band", "key"), "bands")
     rows = rows.withColumn("near", F.element_at("bands", F.col("band") % (BANDS - 1) + 2)).drop("bands")
     shared = rows.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("text_id").alias("first")).filter("n > 1")
     return rows.join(shared, ["band", "key"])
@@ -244,6 +244,14 @@ def _joined(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _with_text_column(rows: DataFrame, column: DataFrame) -> DataFrame:
+    """Add a column of each text to all of its rows, which are joined as one and then taken apart."""
+    others = [c for c in rows.columns if c != "text_id"]
+    nested = rows.groupBy("text_id").agg(F.collect_list(F.struct(*others)).alias("_rows"))
+    joined = nested.join(column, "text_id").withColumn("_row", F.explode("_rows"))
+    return joined.drop("_rows").select("_row.*", *column.columns)
+
+
 def _links_between_classes(crowds: DataFrame, signed: DataFrame, roots: DataFrame, keyed: DataFrame) -> DataFrame:
     """Links that the first comparison missed, from bands that hold several classes.
 
@@ -252,9 +260,9 @@ def _links_between_classes(crowds: DataFrame, signed: DataFrame, roots: DataFram
     Texts are only sent to tasks where their signatures show a likely pair.
     """
     # Smaller crowds have been compared in full.
-    rows = crowds.filter(F.col("n") > NEIGHBOURS + 1).select("text_id", "band", "key")
+    rows = crowds.filter(F.col("n") > NEIGHBOURS + 1).select("text_id", "band", "key", "bytes")
     rows = rows.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
-    rows = rows.withColumn("root", F.coalesce("root", "text_id")).join(signed.select("text_id", "bytes"), "text_id")
+    rows = rows.withColumn("root", F.coalesce("root", "text_id"))
     classes = rows.groupBy("band", "key", "root").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
     largest = F.max(F.struct("n", "bytes", "root"))
     several = classes.groupBy("band", "key").agg(
@@ -272,7 +280,7 @@ def _links_between_classes(crowds: DataFrame, signed: DataFrame, roots: DataFram
         blocks(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.bytes")).alias("_packs"),
     )
     rows = rows.drop("bytes").join(several, ["band", "key"]).withColumn("main", F.col("root") == F.col("_main"))
-    rows = rows.join(signed.select("text_id", "sketch"), "text_id")
+    rows = _with_text_column(rows, signed.select("text_id", "sketch"))
 
     def spread(own: str, other: str, chosen: DataFrame, sought: bool) -> DataFrame:
         """Each row once for every block that it meets."""
@@ -283,7 +291,7 @@ def _links_between_classes(crowds: DataFrame, signed: DataFrame, roots: DataFram
     met = spread("block", "pack", rows, False).unionAll(spread("pack", "block", rows.filter("not main"), True))
     involved = cut(met.groupBy(*_BLOCK).applyInPandas(_involved, met.schema))
     bodies = _bodies(keyed, involved.select("text_id").distinct())
-    return involved.join(bodies, "text_id").groupBy(*_BLOCK).applyInPandas(_joined, "a long, b long")
+    return _with_text_column(involved, bodies).groupBy(*_BLOCK).applyInPandas(_joined, "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
