@@ -37,8 +37,8 @@ NEIGHBOURS = 3
 BLOCK_TEXTS, BLOCK_BYTES = 1024, 32 << 20
 #: Rows that are sorted together to find neighbours.
 SORTED_ROWS = 100_000
-#: Texts at the threshold agree on 120 of the 150 coordinates on average, and on fewer than this twice in a million times.
-AGREED = 96
+#: Texts at the threshold agree on 120 of the 150 coordinates on average, and on fewer than this 6 times in a billion.
+AGREED = 90
 _CACHED_WORDS = 300_000
 _BLOCK = ["band", "key", "block", "pack"]
 _M1, _M2, _M3 = (np.uint64(m) for m in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
