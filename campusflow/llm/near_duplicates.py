@@ -209,11 +209,13 @@ def _likely(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
     sought, ids, roots = (rows[c].to_numpy() for c in ("sought", "text_id", "root"))
     held = np.flatnonzero(~sought)
     sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), COORDINATES)
+    # A sketch has one byte of each coordinate, too little to tell whether a band is shared.
+    keys = np.concatenate([np.zeros(0, np.int64), *rows["earlier"]]).reshape(len(rows), band)
     theirs, main = sketches[held], rows["main"].to_numpy()[held]
     for i in np.flatnonzero(sought):
-        same = theirs == sketches[i]
-        near = np.flatnonzero((same.sum(1) >= AGREED) & (roots[held] != roots[i]) & (main | (ids[held] > ids[i])))
-        earlier = same[near, : band * BAND_ROWS].reshape(len(near), band, BAND_ROWS).all(2).any(1)
+        alike = (theirs == sketches[i]).sum(1) >= AGREED
+        near = np.flatnonzero(alike & (roots[held] != roots[i]) & (main | (ids[held] > ids[i])))
+        earlier = (keys[held[near]] == keys[i]).any(1)
         if not earlier.all():
             yield i, held[near[~earlier]]
 
@@ -280,13 +282,14 @@ def _links_between_classes(crowds: DataFrame, signed: DataFrame, roots: DataFram
         blocks(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.bytes")).alias("_packs"),
     )
     rows = rows.drop("bytes").join(several, ["band", "key"]).withColumn("main", F.col("root") == F.col("_main"))
-    rows = _with_text_column(rows, signed.select("text_id", "sketch"))
+    rows = _with_text_column(rows, signed.select("text_id", "sketch", "bands"))
+    rows = rows.withColumn("earlier", F.slice("bands", F.lit(1), F.col("band"))).drop("bands")
 
     def spread(own: str, other: str, chosen: DataFrame, sought: bool) -> DataFrame:
         """Each row once for every block that it meets."""
         met = F.explode(F.sequence(F.lit(0), F.col(f"_{other}s") - 1)).alias(other)
         chosen = chosen.withColumn(own, F.pmod("text_id", F.col(f"_{own}s")).cast("int")).select("*", met)
-        return chosen.select(*_BLOCK, "text_id", "root", "main", "sketch", F.lit(sought).alias("sought"))
+        return chosen.select(*_BLOCK, "text_id", "root", "main", "sketch", "earlier", F.lit(sought).alias("sought"))
 
     met = spread("block", "pack", rows, False).unionAll(spread("pack", "block", rows.filter("not main"), True))
     involved = cut(met.groupBy(*_BLOCK).applyInPandas(_involved, met.schema))

@@ -182,6 +182,24 @@ def test_no_link_is_lost_in_a_crowded_band(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
 
 
+def test_texts_alike_in_the_low_bytes_of_a_band_are_compared_in_a_later_one(spark, monkeypatch):
+    rng, hashes, lost = random.Random(13), near_duplicates._Hashes(), []
+    while not lost:
+        texts = []
+        for i in range(200):
+            words = sentence(rng, 200, 10**6).split()
+            texts += [" ".join(words), " ".join(w if n % 50 != 25 else f"x{i}" for n, w in enumerate(words))]
+        signed = near_duplicates.signatures([near_duplicates.shingles(t.encode(), hashes) for t in texts])
+        signed = signed.reshape(200, 2, near_duplicates.BANDS, near_duplicates.BAND_ROWS)
+        shared = (signed[:, 0] == signed[:, 1]).all(2)
+        seeming = (signed[:, 0].astype(np.uint8) == signed[:, 1].astype(np.uint8)).all(2)
+        lost = [texts[2 * i : 2 * i + 2] for i in np.flatnonzero(shared.any(1) & (seeming.argmax(1) < shared.argmax(1)))]
+    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", 0)
+    monkeypatch.setattr(near_duplicates, "_candidates", lambda crowds: crowds.selectExpr("text_id a", "first b").filter("false"))
+    found = near_duplicates.near_duplicate_classes(documents(spark, lost[0])).collect()
+    assert [r.class_id for r in found] == [0, 0]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     roots = {r.node: r.root for r in near_duplicates.components(links).collect()}
