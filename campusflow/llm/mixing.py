@@ -1,10 +1,12 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a row of slots, each taking one block of equally many words.  Slot
-``i`` maps the golden-ratio point ``frac(i * phi)`` through the sources'
-cumulative target shares, so every stretch of the mix is close to the target
-weights.  A source's slots are ranked, and its r-th slot takes the r-th block
-of the source's shuffled documents, starting over when the source is used up.
+Targets alone say how many words are taken from a source; the schedule sets
+their order.  The mix is a row of slots.  Slot ``i`` maps the golden-ratio
+point ``frac(i * phi)`` through the sources' cumulative target shares, so
+every stretch of the mix is close to the target weights.  A source's words are
+spread evenly over its slots, in the order of its shuffled documents, starting
+over when the source is used up.  A source too small for a slot of its own
+shares one.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from campusflow.llm.base import cut, table, with_prefix_sums
 
 #: Most times that a document may be read.
 MAX_EPOCHS = 3
-#: Slots of the schedule; a block has as many words as this needs.
+#: Most slots of the schedule; each has one word at least.
 SLOTS = 1 << 20
 #: Up to so many sources, their targets are sent to every task.
 BROADCAST_SOURCES = 100_000
@@ -93,12 +95,16 @@ def mix_layout(docs: DataFrame, slots: int = SLOTS, seed: int = 0) -> DataFrame:
     total = targets.agg(F.sum("source_size")).first()[0] or 0
     block = max(1, -(-total // slots))
     plan = cut(schedule(targets, -(-total // block)))
-    used = plan.groupBy("source").agg((F.max("rank") + 1).alias("_blocks")).withColumnRenamed("source", "_s")
+    used = plan.groupBy("source").agg((F.max("rank") + 1).alias("_slots")).withColumnRenamed("source", "_s")
+    # A source with words gives one at least.
+    words_taken = F.greatest(F.round("target").cast("long"), F.least(F.lit(1), F.col("source_size")))
     sources = targets.join(used, F.col("source").eqNullSafe(F.col("_s")), "left").select(
         F.col("source").alias("_s"),
         "source_size",
         "target",
-        F.least(F.coalesce(F.col("_blocks"), F.lit(0)) * block, F.col("source_size") * MAX_EPOCHS).alias("_words"),
+        words_taken.alias("_words"),
+        "_slots",
+        F.pmod(F.xxhash64("source"), F.lit(max(1, -(-total // block)))).alias("_shared"),
     )
     few = targets.count() <= BROADCAST_SOURCES  # else the join is shuffled by source
     rows = placed.join(F.broadcast(sources) if few else sources, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
@@ -107,12 +113,13 @@ def mix_layout(docs: DataFrame, slots: int = SLOTS, seed: int = 0) -> DataFrame:
     last = F.col("_words") - passes * F.col("source_size") - F.col("before")
     taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), last))
     rows = rows.withColumn("taken", taken.cast("long"))
-    starts = F.when(F.col("taken") > 0, F.floor(F.col("before") / block))
+    starts = F.when(F.col("taken") > 0, F.floor(F.col("before") * F.col("_slots") / F.col("_words")))
     rows = rows.withColumn("_rank", starts)
     plan = plan.select(F.col("source").alias("_s"), F.col("slot").alias("first_slot"), F.col("rank").alias("_r"))
     same = F.col("source").eqNullSafe(F.col("_s")) & (F.col("_rank") == F.col("_r"))
+    shared = F.when((F.col("taken") > 0) & F.col("_slots").isNull(), F.col("_shared"))
     return rows.join(plan, same, "left").select(
-        "doc_id", "source", "size", "source_size", "target", "taken", "first_slot"
+        "doc_id", "source", "size", "source_size", "target", "taken", F.coalesce("first_slot", shared).alias("first_slot")
     )
 
 

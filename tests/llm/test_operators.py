@@ -92,6 +92,15 @@ def test_mix_meets_its_targets(spark, odd, empty):
     assert mixing.mix_layout(empty).count() == 0 == mixing.mix_documents(empty).count()
 
 
+def test_mix_takes_its_target_from_every_small_source(spark):
+    rng = random.Random(14)
+    docs = documents(spark, [sentence(rng, 40) for _ in range(300)], lambda i: f"site{i}" if i < 200 else "large")
+    rows = mixing.mix_layout(docs, slots=100).toPandas()
+    by_source = rows.groupby("source").agg(taken=("taken", "sum"), target=("target", "first"))
+    assert len(by_source) == 201 and (by_source.taken > 0).all() and (abs(by_source.taken - by_source.target) <= 0.5).all()
+    assert rows.first_slot[rows.taken > 0].between(0, 99).all() and rows.first_slot[rows.taken == 0].isna().all()
+
+
 def test_mix_is_even_all_along(spark):
     targets = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 5.0)], "source string, target double")
     slots = [r.source for r in mixing.schedule(targets, 800).orderBy("slot").collect()]
