@@ -297,6 +297,12 @@ def _links_between_classes(crowds: DataFrame, signed: DataFrame, roots: DataFram
     return _with_text_column(involved, bodies).groupBy(*_BLOCK).applyInPandas(_joined, "a long, b long")
 
 
+def _text_id() -> Column:
+    """One number for equal texts; null counts as empty."""
+    text = F.coalesce("text", F.lit(""))
+    return F.xxhash64(F.md5(text.cast("binary")), F.octet_length(text))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, class_id, copies): the class of every document.
 
@@ -306,8 +312,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Null, empty and blank texts have no shingles: equal ones are copies, and
     null counts as empty.  A null ID keeps a row of its own.
     """
-    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keyed = keyed.withColumn("text_id", F.xxhash64(F.md5(F.col("text").cast("binary")), F.octet_length("text")))
+    rooted = _rooted(docs)
+    classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
+    return rooted.join(classes, "root").select("doc_id", "class_id", "copies")
+
+
+def _rooted(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_id, root) of every row; the rows of a class have one root."""
+    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", _text_id())
     owners = keyed.select("doc_id", "text_id")
     signed = keyed.select("text_id", "text").mapInArrow(_sign, "text_id long, bands array<long>, sketch binary, bytes long")
     signed = cut(signed.groupBy("text_id").agg(*[F.first(c).alias(c) for c in ("bands", "sketch", "bytes")]))
@@ -317,16 +329,27 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more))
     roots = roots.withColumnRenamed("node", "text_id")
-    rooted = owners.join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
-    classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
-    return rooted.join(classes, "root").select("doc_id", "class_id", "copies")
+    return owners.join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """The documents with one of each class, that with the smallest ID."""
-    classes = near_duplicate_classes(docs)
-    dropped = classes.filter("doc_id > class_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
+    """The documents with one row of each class, that with the smallest ID.
+
+    Rows are told apart by ID and text, so an ID that stands for two texts can
+    keep one and lose the other.  Of rows that repeat both, any one stays.  A
+    row with a null ID stays if its class has no other ID.
+    """
+    rows = _rooted(docs).groupBy("root", "doc_id", "text_id").agg(F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id", "n")).alias("kept")
+    kept = rows.groupBy("root").agg(first)
+    kept = cut(kept.select(F.col("kept.doc_id").alias("_id"), F.col("kept.text_id").alias("_kept"), F.col("kept.n").alias("_n")))
+    keyed = docs.withColumn("_text", _text_id())
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_kept"))
+    repeated = kept.filter("_n > 1")
+    if repeated.isEmpty():
+        return keyed.join(kept, same, "left_semi").drop("_text")
+    once = keyed.join(kept.filter("_n = 1"), same, "left_semi")
+    return once.unionAll(keyed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_text"])).drop("_text")
 
 
 def document_classes(spark: SparkSession, location: str) -> DataFrame:

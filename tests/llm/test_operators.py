@@ -163,6 +163,14 @@ def test_near_copies_share_a_class(spark, odd, empty):
     assert sorted(r.doc_id for r in kept.collect()) == [0, *range(42, 63)]
 
 
+def test_one_row_of_each_class_is_kept(spark):
+    """Repeated rows, an ID with two texts, and null IDs."""
+    rows = [(1, "a b c"), (1, "a b c"), (2, "d e f"), (3, "d e f"), (3, "only here"), (None, "a b c"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter((r.doc_id, r.text) for r in near_duplicates.keep_one_each(docs).collect())
+    assert kept == Counter([(1, "a b c"), (2, "d e f"), (3, "only here"), (None, "no id")])
+
+
 def test_no_link_is_lost_in_a_crowded_band(spark, monkeypatch):
     """The comparison between classes alone finds all links, over many blocks."""
     rng = random.Random(12)
