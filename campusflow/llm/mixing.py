@@ -88,6 +88,11 @@ def mix_layout(docs: DataFrame, slots: int = SLOTS, seed: int = 0) -> DataFrame:
     taken from them; a null source is a source.  The order of a source depends
     on ``seed`` and the IDs alone, so reruns agree.
     """
+    return _layout(docs, slots, seed).drop("before")
+
+
+def _layout(docs: DataFrame, slots: int, seed: int) -> DataFrame:
+    """``mix_layout`` with ``before``: the source's words ahead of the document."""
     shuffled = F.xxhash64(F.lit(seed), F.col("doc_id"))
     words = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), shuffled.alias("_order"))
     placed = cut(with_prefix_sums(words, ["_order", "doc_id", "size"], "size", group="source"))
@@ -119,18 +124,24 @@ def mix_layout(docs: DataFrame, slots: int = SLOTS, seed: int = 0) -> DataFrame:
     same = F.col("source").eqNullSafe(F.col("_s")) & (F.col("_rank") == F.col("_r"))
     shared = F.when((F.col("taken") > 0) & F.col("_slots").isNull(), F.col("_shared"))
     return rows.join(plan, same, "left").select(
-        "doc_id", "source", "size", "source_size", "target", "taken", F.coalesce("first_slot", shared).alias("first_slot")
+        "doc_id", "source", "size", "source_size", "target", "taken", F.coalesce("first_slot", shared).alias("first_slot"), "before"
     )
 
 
-def mix_documents(docs: DataFrame, slots: int = SLOTS, seed: int = 0) -> DataFrame:
+def mix_documents(docs: DataFrame, slots: int = SLOTS, seed: int = 0, whole: bool = False) -> DataFrame:
     """The mix itself: every document as often as it is read, with the columns of ``docs``.
 
     The one document of a source that is read in part ends after its last
-    word taken, its words then joined by single spaces.  A text without words is not part of a mix.
+    word taken, its words then joined by single spaces.  With ``whole``, it is read to its
+    end if at least half of it is taken, and else not; a source's first document
+    is always read, so no source is left out.  A text without words is not part of a mix.
     """
-    layout = mix_layout(docs, slots, seed)
-    taken = layout.groupBy("doc_id", "size").agg(F.max("taken").alias("_taken")).filter("_taken > 0")
+    layout = _layout(docs, slots, seed).filter("taken > 0")
+    taken = layout.groupBy("doc_id", "size").agg(F.max("taken").alias("_taken"), F.min("before").alias("_before"))
+    if whole:
+        least = F.when(F.col("_before") == 0, 1).otherwise(0)
+        times = F.greatest(F.round(F.col("_taken") / F.col("size")).cast("long"), least)
+        taken = taken.withColumn("_taken", times * F.col("size")).filter("_taken > 0")
     taken = taken.select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), "_taken")
     rows = docs.withColumn("_words", word_count(F.col("text")))
     rows = rows.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_size")))

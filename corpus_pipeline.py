@@ -34,8 +34,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, location: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents as often as the weighted mix reads them."""
-    return mixing.mix_documents(docs)
+    """Documents as often as the weighted mix reads them, each whole."""
+    return mixing.mix_documents(docs, whole=True)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -21,6 +21,14 @@ def test_stages_hand_on_documents(spark):
     assert not decontamination.contamination(docs, table(spark, location, "benchmark")).filter("contaminated").count()
 
 
+def test_mixed_documents_are_whole_and_no_source_is_lost(spark):
+    texts = {i: "\n".join(f"w{i}" for _ in range(10 + i)) for i in range(40)} | {40: "long\n" * 5000}
+    rows = [(i, t, "one" if i == 40 else "ab"[i % 2]) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert all(r.text == texts[r.doc_id] for r in mixed) and {r.source for r in mixed} == {"a", "b", "one"}
+
+
 def test_run_assigns_every_document_a_shard(spark):
     result = corpus_pipeline.run(spark, data_dir("sf0.001"))
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard"]
