@@ -27,11 +27,15 @@ def title_case(text: Column) -> Column:
         # A few letters have a longer upper case ("ß"); they stay as they are.
         return F.when(F.length(F.upper(letter)) == 1, F.upper(letter)).otherwise(letter)
 
+    def small(rest: Column) -> Column:
+        # "İ" has a longer lower case, "i" and a dot that would end the word; it stays as it is.
+        return F.replace(F.lower(rest), F.lit("i\u0307"), F.lit("\u0130"))
+
     cased = F.transform(
         runs,
         lambda w: F.when(
             w.rlike(_WORD_START),
-            F.concat(capital(F.substring(w, 1, 1)), F.lower(w.substr(F.lit(2), F.length(w)))),
+            F.concat(capital(F.substring(w, 1, 1)), small(w.substr(F.lit(2), F.length(w)))),
         ).otherwise(w),
     )
     return F.array_join(cased, "")

@@ -62,7 +62,7 @@ def is_live(del_ind: Column) -> Column:
     return ~del_ind.eqNullSafe(DELETED)
 
 
-def _of_contract(sponsor_key: int, contract_num: int) -> Column:
+def of_contract(sponsor_key: int, contract_num: int) -> Column:
     return (F.col("sponsor_key") == sponsor_key) & (F.col("contract_num") == contract_num)
 
 
@@ -99,7 +99,7 @@ def roster_candidates(
 
 
 def contract_assignment_keys(assignments: DataFrame, sponsor_key: int, contract_num: int) -> DataFrame:
-    return assignments.where(_of_contract(sponsor_key, contract_num)).select(*KEY).distinct()
+    return assignments.where(of_contract(sponsor_key, contract_num)).select(*KEY).distinct()
 
 
 def unassigned_candidates(
@@ -154,7 +154,7 @@ def roster_plan(
         .alias("_kind"),
     )
     state = (
-        assignments.where(_of_contract(sponsor_key, contract_num))
+        assignments.where(of_contract(sponsor_key, contract_num))
         .join(open_terms, "term_code", "left_semi")
         .groupBy(*KEY)
         .agg(F.max(is_live(F.col("del_ind")).cast("int")).alias("_live"))
@@ -184,7 +184,7 @@ def _reconciliation(
 ) -> tuple[DataFrame, DataFrame]:
     """(changed input rows with old and new flags, added rows)."""
     acts = plan.where(F.col("action").isin("soft_delete", "reactivate")).select(*KEY, F.col("action").alias("_act"))
-    act = F.when(_of_contract(sponsor_key, contract_num), F.col("_act"))
+    act = F.when(of_contract(sponsor_key, contract_num), F.col("_act"))
     new_flag = (
         F.when((act == "soft_delete") & is_live(F.col("del_ind")), F.lit(DELETED))
         .when(act == "reactivate", F.lit(None).cast("string"))

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-JOB_MODULES = ("payables", "vendors", "transit", "roster", "hierarchy", "streams")
+JOB_MODULES = ("payables", "vendors", "transit", "roster", "students", "hierarchy", "load_checks", "streams")
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.operators import payables as ap
+from campusflow.operators import payment_audit as pa
 from campusflow.sources.tables import load_tables
 
 PERIOD_FROM = datetime(2024, 1, 1)
@@ -156,3 +157,15 @@ def check_invoice_mismatch(spark: SparkSession, location: str) -> DataFrame:
 def one_time_payee_variants(spark: SparkSession, location: str) -> DataFrame:
     """Spellings of one-time payee names that collapse to the same name."""
     return ap.one_time_payee_variants(load_tables(spark, location)["invoice_payments"])
+
+
+def duplicate_payment_audit(spark: SparkSession, location: str, days: int = pa.REPEAT_DAYS) -> DataFrame:
+    """Pairs of live payments that probably paid the same debt twice."""
+    t = load_tables(spark, location)
+    return pa.duplicate_payments(t["invoice_payments"], t["checks"], days)
+
+
+def vendor_tax_totals(spark: SparkSession, location: str, year: int = 2024, threshold: float | str = "600.00") -> DataFrame:
+    """Payments per taxpayer in a calendar year, at or above the reporting threshold."""
+    t = load_tables(spark, location)
+    return pa.taxpayer_totals(t["invoice_payments"], t["checks"], t["parties"], year, threshold)

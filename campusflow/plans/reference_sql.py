@@ -679,6 +679,205 @@ FROM lms_nodes n LEFT JOIN lms_nodes o ON o.node_id = n.parent_id
 WHERE n.node_id <> 1 AND (n.parent_id IS NULL OR o.node_id IS NULL OR o.node_type = 'course')
 """
 
+# ---------------------------------------------- student accounts and enrolment
+
+STUDENT_RECEIVABLES_AGING_SQL = f"""
+WITH counted AS (SELECT * FROM ledger WHERE entry_ts <= {AS_OF}),
+credits AS (SELECT party_key, -sum(CASE WHEN amount < 0 THEN amount ELSE 0 END) AS paid FROM counted GROUP BY 1),
+charges AS (
+  SELECT party_key, entry_ts, amount, sum(amount) OVER (PARTITION BY party_key ORDER BY entry_ts, tran_number ROWS UNBOUNDED PRECEDING) AS upto
+  FROM counted WHERE amount > 0),
+unpaid AS (
+  SELECT party_key, {AS_OF} - entry_ts AS age, least(amount, greatest(upto - paid, 0)) AS due
+  FROM charges JOIN credits USING (party_key))
+SELECT party_key,
+  CAST(sum(CASE WHEN age <= INTERVAL 30 DAY THEN due ELSE 0 END) AS DECIMAL(27,2)) AS due_30,
+  CAST(sum(CASE WHEN age > INTERVAL 30 DAY AND age <= INTERVAL 60 DAY THEN due ELSE 0 END) AS DECIMAL(27,2)) AS due_60,
+  CAST(sum(CASE WHEN age > INTERVAL 60 DAY AND age <= INTERVAL 90 DAY THEN due ELSE 0 END) AS DECIMAL(27,2)) AS due_90,
+  CAST(sum(CASE WHEN age > INTERVAL 90 DAY THEN due ELSE 0 END) AS DECIMAL(27,2)) AS due_older,
+  CAST(sum(due) AS DECIMAL(27,2)) AS total_due
+FROM unpaid GROUP BY 1 HAVING sum(due) > 0
+"""
+
+SPONSOR_BILLING_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY party_key, term_code ORDER BY priority, sponsor_key, contract_num) AS rn
+  FROM assignments WHERE auth_ind = 'Y' AND del_ind IS DISTINCT FROM 'D')
+SELECT a.sponsor_key, a.contract_num, a.term_code, a.party_key, CAST(sum(l.amount) AS DECIMAL(27,2)) AS charges
+FROM ranked a JOIN ledger l ON l.party_key = a.party_key AND l.term_code = a.term_code
+WHERE a.rn = 1 AND l.detail_code NOT IN ('PAYC', 'PAYW', 'REFN')
+GROUP BY 1, 2, 3, 4 HAVING sum(l.amount) > 0
+"""
+
+ROSTER_ASSIGNMENT_HISTORY_SQL = """
+WITH taken AS (SELECT snapshot_ts, row_number() OVER (ORDER BY snapshot_ts) AS n FROM (SELECT DISTINCT snapshot_ts FROM assignment_snapshots)),
+contracts AS (SELECT DISTINCT party_key, term_code, sponsor_key, contract_num FROM assignment_snapshots),
+known AS (
+  SELECT party_key, term_code, sponsor_key, contract_num, snapshot_ts,
+    CASE WHEN bool_or(del_ind IS DISTINCT FROM 'D') THEN 'live' ELSE 'deleted' END AS state
+  FROM assignment_snapshots GROUP BY ALL),
+states AS (
+  SELECT c.*, t.snapshot_ts, t.n, coalesce(k.state, 'absent') AS state
+  FROM contracts c CROSS JOIN taken t LEFT JOIN known k USING (party_key, term_code, sponsor_key, contract_num, snapshot_ts)),
+steps AS (
+  SELECT *, coalesce(lag(state) OVER (PARTITION BY party_key, term_code, sponsor_key, contract_num ORDER BY n), 'absent') AS old_state FROM states)
+SELECT party_key, term_code, sponsor_key, contract_num,
+  row_number() OVER (PARTITION BY party_key, term_code, sponsor_key, contract_num ORDER BY n) AS step, snapshot_ts, old_state, state AS new_state
+FROM steps WHERE old_state <> state
+"""
+
+_REGISTERED = """
+SELECT party_key, term_code, crn, bool_or(kind ILIKE 'register') AS registered, max(event_ts) AS last_ts
+FROM (SELECT *, rank() OVER (PARTITION BY party_key, term_code, crn ORDER BY event_ts DESC, event_id DESC) AS r
+  FROM registration_events WHERE party_key IS NOT NULL)
+WHERE r = 1 GROUP BY 1, 2, 3
+"""
+
+ROSTER_WITHOUT_REGISTRATION_SQL = f"""
+WITH courses AS ({_REGISTERED}),
+covered AS (
+  SELECT DISTINCT party_key, term_code FROM assignments
+  WHERE sponsor_key = 1002 AND contract_num = 20001 AND del_ind IS DISTINCT FROM 'D' AND term_code IN ({OPEN_CONTRACT_TERMS_SQL}))
+SELECT party_key, term_code, count(crn) AS dropped_courses, max(last_ts) AS last_event_ts
+FROM covered LEFT JOIN courses USING (party_key, term_code)
+GROUP BY 1, 2 HAVING NOT coalesce(bool_or(registered), FALSE)
+"""
+
+DUAL_ENROLMENT_OUTCOMES_SQL = """
+WITH students AS (SELECT party_key, min(term_code) AS cohort FROM learners WHERE student_type = 'Y' GROUP BY 1)
+SELECT s.cohort, p.school_code,
+  EXISTS (SELECT 1 FROM assignments a WHERE a.party_key = s.party_key AND a.sponsor_key = 1002 AND a.contract_num = 20001
+    AND a.del_ind IS DISTINCT FROM 'D') AS covered,
+  count(*) AS students,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM learners l WHERE l.party_key = s.party_key AND l.term_code > s.cohort AND l.student_type <> 'Y')) AS continued
+FROM students s LEFT JOIN parties p USING (party_key) GROUP BY 1, 2, 3
+"""
+
+ENROLMENT_PACE_SQL = """
+WITH e AS (
+  SELECT r.*, date_diff('day', CAST(t.start_date AS DATE), CAST(r.event_ts AS DATE)) AS day
+  FROM registration_events r JOIN terms t USING (term_code) WHERE party_key IS NOT NULL),
+days AS (SELECT term_code, unnest(range(min(day), max(day) + 1)) AS day FROM e GROUP BY 1),
+seats AS (
+  SELECT d.term_code, d.day, e.party_key, e.crn, e.kind ILIKE 'register' AS register,
+    rank() OVER (PARTITION BY d.term_code, d.day, e.party_key, e.crn ORDER BY e.event_ts DESC, e.event_id DESC) AS r
+  FROM days d JOIN e ON e.term_code = d.term_code AND e.day <= d.day),
+taken AS (SELECT term_code, day, party_key, crn FROM seats WHERE r = 1 GROUP BY ALL HAVING bool_or(register))
+SELECT d.term_code, CAST(d.day AS INTEGER) AS day, count(t.crn) AS seats, count(DISTINCT t.party_key) AS students
+FROM days d LEFT JOIN taken t USING (term_code, day) GROUP BY 1, 2
+"""
+
+REGISTRATIONS_WITHOUT_FEE_SQL = f"""
+WITH registered AS (SELECT party_key, term_code, count(*) AS courses FROM ({_REGISTERED}) WHERE registered GROUP BY 1, 2),
+fees AS (SELECT party_key, term_code, sum(amount) AS fee FROM ledger WHERE detail_code = 'TBUS' GROUP BY 1, 2)
+SELECT party_key, term_code, courses, CAST(coalesce(fee, 0) AS DECIMAL(27,2)) AS fee
+FROM registered LEFT JOIN fees USING (party_key, term_code) WHERE coalesce(fee, 0) <= 0
+"""
+
+# --------------------------------------------------------- pass export history
+
+TRANSIT_PASS_HISTORY_RUNS_SQL = """
+SELECT run_id, count(*) AS passes, count(DISTINCT cardnumber) AS distinct_passes, min(cardnumber) AS first_pass, max(cardnumber) AS last_pass,
+  min(run_ts) AS first_logged, max(run_ts) AS last_logged
+FROM pass_history GROUP BY 1
+"""
+
+_RUNS = "SELECT run_id, min(run_ts) AS at, row_number() OVER (ORDER BY min(run_ts), run_id) AS n FROM pass_history GROUP BY 1"
+
+TRANSIT_PASS_VALIDITY_SQL = f"""
+WITH runs AS ({_RUNS}),
+listed AS (SELECT DISTINCT h.cardnumber, r.n FROM pass_history h JOIN runs r USING (run_id)),
+firsts AS (SELECT * FROM listed l WHERE NOT EXISTS (SELECT 1 FROM listed b WHERE b.cardnumber = l.cardnumber AND b.n = l.n - 1)),
+lasts AS (SELECT * FROM listed l WHERE NOT EXISTS (SELECT 1 FROM listed b WHERE b.cardnumber = l.cardnumber AND b.n = l.n + 1)),
+stretches AS (SELECT f.cardnumber, f.n AS f, min(l.n) AS l FROM firsts f JOIN lasts l ON l.cardnumber = f.cardnumber AND l.n >= f.n GROUP BY 1, 2)
+SELECT s.cardnumber, a.run_id AS first_run, b.run_id AS last_run, s.l - s.f + 1 AS runs, c.run_id AS revoked_by
+FROM stretches s JOIN runs a ON a.n = s.f JOIN runs b ON b.n = s.l LEFT JOIN runs c ON c.n = s.l + 1
+"""
+
+TRANSIT_PASS_AUDIT_SQL = f"""
+WITH runs AS ({_RUNS}),
+payers AS (
+  SELECT r.run_id, r.at, l.party_key, l.term_code
+  FROM runs r JOIN terms t ON r.at BETWEEN t.pass_start AND t.pass_end JOIN ledger l ON l.term_code = t.term_code AND l.entry_ts <= r.at
+  WHERE l.detail_code = 'TBUS' GROUP BY ALL HAVING sum(l.amount) > 0),
+due AS (
+  SELECT DISTINCT y.run_id, '721' || lpad(c.card_number, 8, '0')
+    || coalesce(CASE WHEN c.issue_number = '00' THEN '01' ELSE c.issue_number END, '') AS cardnumber
+  FROM payers y JOIN parties p USING (party_key)
+  JOIN cards c ON lpad(c.card_number, 8, '0') = substring(p.party_id, 2, 9) AND c.issued_ts <= y.at),
+sent AS (SELECT DISTINCT run_id, cardnumber FROM pass_history)
+SELECT run_id, cardnumber, 'missing' AS problem FROM (SELECT * FROM due EXCEPT SELECT * FROM sent)
+UNION ALL
+SELECT run_id, cardnumber, 'unearned' AS problem FROM (SELECT * FROM sent EXCEPT SELECT * FROM due)
+"""
+
+# ------------------------------------------------------- payment and load audits
+
+DUPLICATE_PAYMENT_AUDIT_SQL = """
+WITH p AS (
+  SELECT DISTINCT i.invoice_code, i.check_num, i.party_key, i.net_amt, c.date
+  FROM invoice_payments i JOIN (SELECT check_num, min(check_date) AS date FROM checks WHERE cancel_ind IS NULL GROUP BY 1) c USING (check_num)
+  WHERE i.net_amt > 0)
+SELECT DISTINCT a.party_key, a.net_amt, a.invoice_code AS first_invoice, a.check_num AS first_check, a.date AS first_date,
+  b.invoice_code AS second_invoice, b.check_num AS second_check, b.date AS second_date, a.invoice_code = b.invoice_code AS same_invoice
+FROM p a JOIN p b ON a.net_amt = b.net_amt AND a.check_num <> b.check_num
+WHERE (a.date < b.date OR (a.date = b.date AND a.check_num < b.check_num))
+  AND (a.invoice_code = b.invoice_code OR (a.party_key = b.party_key AND b.date - a.date <= INTERVAL 30 DAY))
+"""
+
+VENDOR_TAX_TOTALS_SQL = """
+WITH p AS (
+  SELECT i.*, nullif(upper(trim(i.one_time_name)), '') AS payee FROM (SELECT DISTINCT * FROM invoice_payments) i
+  WHERE i.invoice_code NOT LIKE 'S%'
+    AND i.check_num IN (SELECT check_num FROM checks WHERE cancel_ind IS NULL AND year(check_date) = 2024)),
+t AS (
+  SELECT CASE WHEN trim(v.tax_id) <> '' THEN v.tax_id END AS tax_id, p.party_key, CASE WHEN p.party_key IS NULL THEN p.payee END AS one_time_name, p.net_amt
+  FROM p LEFT JOIN parties v USING (party_key) WHERE p.party_key IS NOT NULL OR p.payee IS NOT NULL)
+SELECT tax_id, min(party_key) AS party_key, one_time_name, count(DISTINCT party_key) AS parties, count(*) AS payments,
+  CAST(sum(net_amt) AS DECIMAL(27,2)) AS total
+FROM t GROUP BY tax_id, CASE WHEN tax_id IS NULL THEN party_key END, one_time_name HAVING sum(net_amt) >= 600
+"""
+
+DUPLICATE_VENDORS_SQL = """
+WITH RECURSIVE vendors AS (SELECT * FROM parties WHERE len(vendor_profiles) > 0),
+shared AS (
+  SELECT party_key, 'tax ' || lower(trim(tax_id)) AS value FROM vendors WHERE trim(tax_id) <> ''
+  UNION
+  SELECT party_key, 'name ' || lower(trim(short_name)) || chr(10) || lower(trim(city)) AS value
+  FROM (SELECT party_key, short_name, unnest(vendor_profiles).city AS city FROM vendors) WHERE trim(short_name) <> '' AND trim(city) <> ''),
+links AS (SELECT DISTINCT a.party_key AS a, b.party_key AS b FROM shared a JOIN shared b USING (value)),
+reached(party_key, other) AS (
+  SELECT a, b FROM links
+  UNION
+  SELECT r.party_key, l.b FROM reached r JOIN links l ON l.a = r.other)
+SELECT party_key, min(other) AS group_key, count(*) AS vendors FROM reached GROUP BY 1 HAVING count(*) > 1
+"""
+
+
+def _reference(column: str, table: str, target: str) -> str:
+    return f"""SELECT '{table}.{column}' AS reference, count(*) AS rows, count(*) - count({column}) AS nulls,
+  count(*) FILTER (WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT value FROM ({target}) WHERE value IS NOT NULL)) AS broken FROM {table}"""
+
+
+BROKEN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    [
+        _reference("bank_code", "checks", "SELECT code AS value FROM code_values WHERE code_type = 'BANK'"),
+        _reference("check_num", "invoice_payments", "SELECT check_num AS value FROM checks"),
+        _reference("invoice_code", "invoice_payments", "SELECT invoice_code AS value FROM invoice_lines"),
+        _reference("parent_id", "lms_nodes", "SELECT node_id AS value FROM lms_nodes WHERE node_type = 'account'"),
+        _reference("party_key", "invoice_payments", "SELECT party_key AS value FROM parties"),
+        _reference("party_key", "learners", "SELECT party_key AS value FROM parties"),
+        _reference("party_key", "assignments", "SELECT party_key AS value FROM parties"),
+        _reference("party_key", "registration_events", "SELECT party_key AS value FROM parties"),
+        _reference("party_key", "ledger", "SELECT party_key AS value FROM parties"),
+        _reference("sponsor_key", "assignments", "SELECT party_key AS value FROM parties"),
+        _reference("term_code", "learners", "SELECT term_code AS value FROM terms"),
+        _reference("term_code", "assignments", "SELECT term_code AS value FROM terms"),
+        _reference("term_code", "registration_events", "SELECT term_code AS value FROM terms"),
+        _reference("term_code", "ledger", "SELECT term_code AS value FROM terms"),
+    ]
+)
+
 # ------------------------------------------------------------------- streams
 
 REGISTRATION_EVENT_DEDUP_SQL = """
@@ -768,4 +967,18 @@ def all_sql() -> dict[str, str]:
         "registration_event_dedup": REGISTRATION_EVENT_DEDUP_SQL,
         "latest_registration_state_stream": LATEST_REGISTRATION_STATE_STREAM_SQL,
         "registration_counts_stream": REGISTRATION_COUNTS_STREAM_SQL,
+        "student_receivables_aging": STUDENT_RECEIVABLES_AGING_SQL,
+        "sponsor_billing": SPONSOR_BILLING_SQL,
+        "roster_assignment_history": ROSTER_ASSIGNMENT_HISTORY_SQL,
+        "roster_without_registration": ROSTER_WITHOUT_REGISTRATION_SQL,
+        "dual_enrolment_outcomes": DUAL_ENROLMENT_OUTCOMES_SQL,
+        "enrolment_pace": ENROLMENT_PACE_SQL,
+        "registrations_without_fee": REGISTRATIONS_WITHOUT_FEE_SQL,
+        "transit_pass_history_runs": TRANSIT_PASS_HISTORY_RUNS_SQL,
+        "transit_pass_validity": TRANSIT_PASS_VALIDITY_SQL,
+        "transit_pass_audit": TRANSIT_PASS_AUDIT_SQL,
+        "duplicate_payment_audit": DUPLICATE_PAYMENT_AUDIT_SQL,
+        "vendor_tax_totals": VENDOR_TAX_TOTALS_SQL,
+        "duplicate_vendors": DUPLICATE_VENDORS_SQL,
+        "broken_references": BROKEN_REFERENCES_SQL,
     }

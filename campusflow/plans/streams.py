@@ -19,6 +19,7 @@ from campusflow.session import run_dir
 from campusflow.sources.tables import load_tables, read_stream_table
 from campusflow.streaming import ledger as ls
 from campusflow.streaming import registration as rg
+from campusflow.streaming import unbilled as ub
 
 RUN_AS_OF = datetime(2025, 1, 20)
 
@@ -80,3 +81,10 @@ def transit_passes_from_ledger_stream(
     return ls.transit_passes_from_ledger_stream(
         spark, ledger, load_tables(spark, location), work or run_dir(spark, "transit_passes_from_ledger_stream"), as_of
     )
+
+
+def registrations_without_fee(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
+    """Students registered in a term who were not charged its transit fee."""
+    events = read_stream_table(spark, location, "registration_events")
+    ledger = read_stream_table(spark, location, "ledger")
+    return ub.run_unbilled(spark, events, ledger, work or run_dir(spark, "registrations_without_fee"))

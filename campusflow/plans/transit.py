@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.cards import PASS_PREFIX
+from campusflow.operators import pass_history as ph
 from campusflow.operators import transit as tr
 from campusflow.session import run_dir
 from campusflow.sources.sinks import append_history, read_allowlist, read_history, run_id_of, write_allowlist
@@ -140,3 +141,21 @@ def ledger_late_posts(spark: SparkSession, location: str, grace_days: int = 0) -
     """Ledger rows posted after their term ended."""
     t = load_tables(spark, location)
     return tr.ledger_late_posts(t["ledger"], t["terms"], grace_days)
+
+
+def transit_pass_history_runs(spark: SparkSession, location: str) -> DataFrame:
+    """Passes that each past export run logged."""
+    return ph.history_runs(load_tables(spark, location)["pass_history"])
+
+
+def transit_pass_validity(spark: SparkSession, location: str) -> DataFrame:
+    """Unbroken stretches of runs that listed each pass, and the run that revoked it."""
+    return ph.pass_validity(load_tables(spark, location)["pass_history"])
+
+
+def transit_pass_audit(
+    spark: SparkSession, location: str, fee_code: str = tr.TRANSIT_FEE, prefix: str = PASS_PREFIX
+) -> DataFrame:
+    """Passes that past runs missed, or sent without a paid fee."""
+    t = load_tables(spark, location)
+    return ph.pass_audit(t["pass_history"], t["terms"], t["ledger"], t["parties"], t["cards"], fee_code, prefix)

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campusflow.operators import vendor_matching as vm
 from campusflow.operators import vendors as vd
 from campusflow.sources.tables import load_tables
 
@@ -72,3 +73,14 @@ def vendor_contact_sheet(spark: SparkSession, location: str) -> DataFrame:
 def vendor_phone_lines(spark: SparkSession, location: str) -> DataFrame:
     """Phone line text per vendor profile."""
     return vd.vendor_phone_lines(load_tables(spark, location)["parties"])
+
+
+def duplicate_vendors(spark: SparkSession, location: str) -> DataFrame:
+    """Registered vendors that are probably one and the same, in groups."""
+    return vm.duplicate_vendors(load_tables(spark, location)["parties"])
+
+
+def one_time_payee_vendor_matches(spark: SparkSession, location: str, percent: int = vm.NAME_DISTANCE) -> DataFrame:
+    """One-time payees with the registered vendors whose names are almost theirs."""
+    t = load_tables(spark, location)
+    return vm.payee_vendor_matches(t["invoice_payments"], t["parties"], percent)

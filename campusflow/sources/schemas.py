@@ -138,6 +138,17 @@ ASSIGNMENTS = _struct(
     ("activity_ts", TS),
 )
 
+#: The assignments as they stood after each reconciliation run.
+ASSIGNMENT_SNAPSHOTS = _struct(
+    ("party_key", L),
+    ("sponsor_key", L),
+    ("contract_num", L),
+    ("term_code", S),
+    ("priority", I),
+    ("del_ind", S),
+    ("snapshot_ts", TS),
+)
+
 REGISTRATION_EVENTS = _struct(
     ("event_id", L),
     ("event_ts", TS),
@@ -165,6 +176,9 @@ CARDS = _struct(
     ("issued_ts", TS),
 )
 
+#: One row per line of each transit pass export.
+PASS_HISTORY = _struct(("run_id", S), ("run_ts", TS), ("cardnumber", S))
+
 LMS_NODES = _struct(
     ("node_id", L),
     ("node_type", S),
@@ -182,8 +196,10 @@ SCHEMAS: dict[str, StructType] = {
     "invoice_lines": INVOICE_LINES,
     "learners": LEARNERS,
     "assignments": ASSIGNMENTS,
+    "assignment_snapshots": ASSIGNMENT_SNAPSHOTS,
     "registration_events": REGISTRATION_EVENTS,
     "ledger": LEDGER,
     "cards": CARDS,
+    "pass_history": PASS_HISTORY,
     "lms_nodes": LMS_NODES,
 }

@@ -44,6 +44,8 @@ def write_allowlist(passes: DataFrame, path: str, single_file: bool = False) ->
         .option("header", "false")
         .option("lineSep", "\r\n")
         .option("quoteAll", "false")
+        .option("ignoreLeadingWhiteSpace", "false")  # spaces belong to a pass number
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

@@ -21,9 +21,11 @@ TABLES = (
     "invoice_lines",
     "learners",
     "assignments",
+    "assignment_snapshots",
     "registration_events",
     "ledger",
     "cards",
+    "pass_history",
     "lms_nodes",
 )
 

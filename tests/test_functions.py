@@ -45,6 +45,7 @@ def test_title_case_words_start_after_any_separator(spark):
         "  two  spaces\tand\ttabs ": "  Two  Spaces\tAnd\tTabs ",
         "ÉCOLE élève": "École Élève",
         "x-ray/mri": "X-Ray/Mri",
+        "xİSTANBUL": "Xİstanbul",
     }
     df = _strings(spark, list(cases) + [None])
     got = [r[0] for r in df.select(text.title_case(F.col("s"))).collect()]
@@ -52,7 +53,7 @@ def test_title_case_words_start_after_any_separator(spark):
 
 
 def test_title_case_is_idempotent(spark):
-    df = _strings(spark, ["mIxEd CaSe/words o'neil", "ünïcode-text 42nd"])
+    df = _strings(spark, ["mIxEd CaSe/words o'neil", "ünïcode-text 42nd", "xİstanbul İZMİR", "ΟΔΟΣ straße"])
     once = df.select(text.title_case(F.col("s")).alias("s"))
     twice = once.select(text.title_case(F.col("s")).alias("s"))
     assert once.collect() == twice.collect()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from campusflow.plans import streams, transit
-from campusflow.sources.schemas import REGISTRATION_EVENTS
+from campusflow.sources.schemas import LEDGER, REGISTRATION_EVENTS
 from campusflow.sources.tables import load_tables, read_stream_table
 from campusflow.streaming import ledger as ls
 from campusflow.streaming import registration as rg
@@ -169,3 +170,27 @@ def test_every_roster_batch_is_a_whole_table(spark, workdir):
 def test_stream_of_missing_table_fails_loudly(spark, workdir):
     with pytest.raises(FileNotFoundError):
         read_stream_table(spark, f"{workdir}/nowhere", "registration_events")
+
+
+def test_fees_and_registrations_may_arrive_in_any_order(spark, workdir):
+    t = datetime(2025, 1, 1, 9)
+    events = [
+        _event(1, t, t, "register", party=1),
+        _event(2, t, t, "REGISTER", party=2),
+        _event(3, t + timedelta(hours=1), t, "drop", party=2),
+        _event(4, t, t, "register", party=3),
+        _event(5, t, t, "register", party=3, crn="200"),
+        _event(6, t, t, "register", party=None),
+        _event(7, t, t, "register", party=4),
+    ]
+    fees = [(1, "22"), (3, "22"), (3, "-22"), (9, "22")]
+    fees = [(p, n, "202510", "TBUS", Decimal(a), t, None) for n, (p, a) in enumerate(fees)] + [(4, 9, "202510", "tbus", Decimal(5), t, None)]
+    expected = {(3, "202510", 2, Decimal(0)), (4, "202510", 1, Decimal(0))}
+    for name, order in {"forward": 1, "back": -1}.items():
+        lake, half = f"{workdir}/{name}", len(events) // 2
+        for batch, charged in ((events[::order][:half], fees[::order][:2]), (events[::order][half:], fees[::order][2:])):
+            _land(spark, lake, batch)
+            spark.createDataFrame(charged, LEDGER).coalesce(1).write.mode("append").parquet(f"{lake}/ledger.parquet")
+            got = streams.registrations_without_fee(spark, lake, work=f"{lake}_run")
+        assert {tuple(r) for r in got.collect()} == expected, name
+    assert len(list_batches(spark, f"{lake}_run/courses")) == 2

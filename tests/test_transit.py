@@ -137,3 +137,9 @@ def test_student_balances_law(spark):
     row = tr.student_term_balances(ledger).collect()[0]
     assert (row.balance, row.charges, row.credits, row.rows) == (D("60.00"), D("100.00"), D("-40.00"), 3)
     assert row.balance == row.charges + row.credits
+
+
+def test_allowlist_keeps_spaces_of_pass_numbers(spark, workdir):
+    numbers = ["7210000000101 ", " 7210000000201", "72100000003 1"]
+    sinks.write_allowlist(spark.createDataFrame([(n,) for n in numbers], sinks.ALLOWLIST_SCHEMA), workdir)
+    assert sorted(r.cardnumber for r in sinks.read_allowlist(spark, workdir).collect()) == sorted(numbers)
