@@ -4,8 +4,9 @@ Hidden states emit word classes, and a class emits its words by their counts:
 p(word | state) = p(class | state) * p(word | class).  A word's class comes
 from its spelling, so every word has one, and states learn languages and kinds
 of text.  Baum-Welch counts are gathered in all partitions over the whole
-training fold and summed by Spark; the scaled forward recursion then gives the
-exact likelihood of each text.
+training fold and summed by Spark, again and again until the texts get no
+likelier; the scaled forward recursion then gives the exact likelihood of each
+text.
 
 Texts are cut into blocks.  A block stores its distinct words once and its
 texts as numbers of these words, so the corpus-wide word counts reach the
@@ -28,13 +29,19 @@ from campusflow.llm.base import fold, scratch, slices, table, texts
 FOLDS, HELD_OUT = 10, 0
 STATES = 8
 CLASSES = 4096
-#: Passes of Baum-Welch over a few blocks, then over all training texts.
-WARM_PASSES, PASSES = 25, 2
-WARM_BLOCKS = 2
+#: States start out from about so many texts, drawn by hash.
+DRAWN = 400
+#: They are dealt to the states that they suit best, so many times from each of several beginnings.
+SETTLED, BEGINNINGS = 8, 12
+#: The corpus is dealt into so many parts, and the model learns from each before it reads the next.
+PARTS = 8
+#: Training ends when reading all texts again raises the log10 probability of a word by less.
+GAIN = 0.003
 BLOCK_BYTES = 12 << 20
 ALPHA = 0.1
-#: Training reads texts in segments of so many words.
-SEGMENT = 64
+#: Training reads long texts in pieces of so many words.  The recursion also runs over some words
+#: before and after a piece, by which time it has forgotten where it began.
+PIECE, AROUND = 1024, 64
 END = b"\n"  # no word holds white space, so this can stand for the end of a text
 _BLOCK = "block long, ids array<long>, held array<boolean>, lengths array<int>, words array<binary>, counts array<int>, classes binary, tokens binary"
 
@@ -88,48 +95,51 @@ class HiddenMarkovModel:
         return cls(
             _normalise(counts[:k], 0.1),
             _normalise(counts[k : k + k * k].reshape(k, k), 0.1),
-            _normalise(counts[k + k * k :].reshape(k, CLASSES), 0.01),
+            _normalise(counts[k + k * k : -2].reshape(k, CLASSES), 0.01),
         )
 
     def expected_counts(self, seen: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Baum-Welch counts of class sequences laid end to end, in segments."""
-        pad = CLASSES  # a class that every state emits for certain fills up the last segment of a text
-        pieces = -(-lengths // SEGMENT)
-        grid = np.full((pieces.sum(), SEGMENT), pad, np.int64)
-        first = np.cumsum(pieces) - pieces
-        offset = np.arange(len(seen)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        grid[np.repeat(first, lengths) + offset // SEGMENT, offset % SEGMENT] = seen
-        emit = np.concatenate([self.emit, np.ones((STATES, 1))], 1).T.astype(np.float32)
-        begins = np.zeros(len(grid), bool)
-        begins[first] = True
-        totals = np.zeros(STATES + STATES**2 + STATES * CLASSES)
-        move = self.move.astype(np.float32)
-        usual = np.linalg.matrix_power(self.move, 64).mean(0)
-        for at in range(0, len(grid), 4096):
-            g, b = grid[at : at + 4096].T, begins[at : at + 4096]
-            forward = np.empty((SEGMENT, g.shape[1], STATES), np.float32)
-            scale = np.empty((SEGMENT, g.shape[1], 1), np.float32)
-            now = np.where(b[:, None], self.start, usual).astype(np.float32)
-            for t in range(SEGMENT):
-                now = (now if t == 0 else now @ move) * emit[g[t]]
-                scale[t] = now.sum(1, keepdims=True)
-                forward[t] = now = now / scale[t]
-            back = np.ones((g.shape[1], STATES), np.float32)
-            moved = np.zeros((STATES, STATES))
-            for t in range(SEGMENT - 1, 0, -1):
-                onward = back * emit[g[t]] / scale[t]
-                real = (g[t] != pad)[:, None]
-                moved += forward[t - 1].T @ (onward * real)
-                forward[t] *= back
-                back = onward @ move.T
-            forward[0] *= back
-            totals[:STATES] += forward[0][b].sum(0)
-            totals[STATES : STATES + STATES**2] += (moved * self.move).ravel()
-            flat, weights = g.ravel(), forward.reshape(-1, STATES)
-            for k in range(STATES):
-                part = np.bincount(flat, weights[:, k], CLASSES + 1)[:CLASSES]
-                totals[STATES + STATES**2 + k * CLASSES :][:CLASSES] += part
-        return totals
+        """Baum-Welch counts of class sequences laid end to end: starts, moves and emissions,
+        then the log10 probability of all sequences and their number of words."""
+        pieces = -(-lengths // PIECE)
+        text = np.repeat(np.arange(len(lengths)), pieces)
+        low = (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * PIECE
+        high = np.minimum(low + PIECE, lengths[text])
+        begin, end = np.maximum(low - AROUND, 0), np.minimum(high + AROUND, lengths[text])
+        order = np.argsort(begin - end, kind="stable")  # the longest first, so that those still going on come first
+        low, high, begin, end, text = (x[order] for x in (low, high, begin, end, text))
+        at = (np.cumsum(lengths) - lengths)[text] + begin
+        low, high, sizes = low - begin, high - begin, end - begin
+        going = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)))
+        until = np.cumsum([0, *going])
+
+        emit, move = self.emit.T.astype(np.float32), self.move.astype(np.float32)
+        now = np.where(begin[:, None] == 0, self.start, np.linalg.matrix_power(self.move, 64).mean(0)).astype(np.float32)
+        share = np.empty((until[-1], STATES), np.float32)
+        scale = np.empty((until[-1], 1), np.float32)
+        classes, own = np.empty(until[-1], np.int64), np.empty(until[-1], bool)
+        for t, n in enumerate(going):
+            here = slice(until[t], until[t + 1])
+            classes[here] = seen[at[:n] + t]
+            own[here] = (low[:n] <= t) & (t < high[:n])
+            now = (now if t == 0 else now[:n] @ move) * emit[classes[here]]
+            scale[here] = now.sum(1, keepdims=True)
+            share[here] = now = now / scale[here]
+        moved, back = np.zeros((STATES, STATES)), np.ones((len(at), STATES), np.float32)
+        after = 0
+        for t in range(len(going) - 1, -1, -1):
+            here, n = share[until[t] : until[t + 1]], going[t]
+            if after:
+                onward = back[:after] * emit[classes[next_]] / scale[next_]
+                moved += here[:after].T @ (onward * own[next_, None])
+                back[:after] = onward @ move.T
+            here *= back[:n]
+            after, next_ = n, slice(until[t], until[t + 1])
+        share *= own[:, None]
+        emitted = [np.bincount(classes, share[:, k], CLASSES) for k in range(STATES)]
+        starts = share[: until[1] if len(going) else 0][begin == 0].sum(0)
+        facts = [np.log10(scale[own], dtype=np.float64).sum(), own.sum()]
+        return np.concatenate([starts, (moved * self.move).ravel(), *emitted, facts])
 
     def log10_likelihood(self, seen: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Exact log-probability of each whole class sequence, by the scaled forward recursion."""
@@ -162,66 +172,91 @@ def _learnt(seen: np.ndarray, lengths: np.ndarray, held: np.ndarray) -> tuple[np
     return seen[np.repeat(~held, lengths)], lengths[~held]
 
 
-def _start(blocks: DataFrame, seed: int = 3) -> HiddenMarkovModel:
-    """States that a few blocks, read on the driver, tell apart already.
+def _drawn(blocks: DataFrame) -> np.ndarray:
+    """Class counts of training texts that are drawn by hash from all blocks, a row each."""
+    share = DRAWN / max(blocks.agg(F.sum(F.size("lengths"))).first()[0] or 0, 1)
 
-    Every state begins as the class shares of one text, unlike the texts
-    chosen before it; passes over these blocks then sharpen the states.
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                lengths = np.array(row["lengths"])
+                chosen = np.array([crc32(f"{row['block']}/{i}".encode()) < share * 2**32 for i in range(len(lengths))])
+                seen, lengths = _learnt(_sequences(row["classes"], row["tokens"], lengths), lengths, np.array(row["held"]) | ~chosen)
+                texts = np.split(seen, np.cumsum(lengths)[:-1]) if len(lengths) else []
+                counts = [np.bincount(text, minlength=CLASSES).astype(np.int32).tobytes() for text in texts]
+                yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary())], ["counts"])
+
+    rows = blocks.select("block", "held", "lengths", "classes", "tokens").mapInArrow(draw, "counts binary").collect()
+    return np.array([np.frombuffer(r.counts, np.int32) for r in rows]).reshape(-1, CLASSES)
+
+
+def _start(blocks: DataFrame) -> HiddenMarkovModel:
+    """States that tell the drawn texts apart.
+
+    Each takes on the words of the texts that it suits best, beginning with one
+    text.  Of several such beginnings, that which makes the texts likeliest is kept.
     """
-    # Only block numbers are sorted; sorting the blocks would send some of every task here.
-    chosen = [r.block for r in blocks.select("block").orderBy(F.xxhash64("block")).limit(WARM_BLOCKS).collect()]
-    few = blocks.filter(F.col("block").isin(chosen)).orderBy("block").select("held", "lengths", "classes", "tokens").collect()
-    seen, lengths = [], []
-    for row in few:
-        sizes = np.array(row.lengths)
-        a, b = _learnt(_sequences(row.classes, row.tokens, sizes), sizes, np.array(row.held, bool))
-        cut_at = np.searchsorted(np.cumsum(b), (4 << 20) // 16, side="right") + 1
-        seen.append(a[: b[:cut_at].sum()])
-        lengths.append(b[:cut_at])
-    rng = np.random.default_rng(seed)
     move = _normalise(np.eye(STATES) * 50 + 1, 0)
     flat = np.full(STATES, 1 / STATES)
-    if not sum(map(len, lengths)):
+    counts = _drawn(blocks)
+    if not len(counts):
         return HiddenMarkovModel(flat, move, np.full((STATES, CLASSES), 1 / CLASSES))
-    seen, lengths = np.concatenate(seen), np.concatenate(lengths)
-    ends = np.cumsum(lengths)
-    tried = rng.permutation(len(lengths))[:400]
-    shares = np.stack([np.bincount(seen[ends[i] - lengths[i] : ends[i]], minlength=CLASSES) / lengths[i] for i in tried])
-    roots = np.sqrt(shares)
-    chosen = [int(np.argmax(lengths[tried]))]
-    while len(chosen) < STATES:
-        nearest = (roots @ roots[chosen].T).max(1) + (lengths[tried] < 50)
-        chosen.append(int(nearest.argmin()))
-    common = np.bincount(seen, minlength=CLASSES) / len(seen)
-    groups = (roots @ roots[chosen].T).argmax(1)
-    emit = np.stack([shares[groups == k].sum(0) if (groups == k).any() else common for k in range(STATES)])
-    model = HiddenMarkovModel(flat, move, _normalise(_normalise(emit, 1e-9) + 0.2 * common, 1e-6))
-    for _ in range(WARM_PASSES):
-        model = HiddenMarkovModel.from_counts(model.expected_counts(seen, lengths))
-    return model
-
-
-def train(blocks: DataFrame, passes: int = PASSES) -> HiddenMarkovModel:
-    """Baum-Welch over all training texts; each pass sums the counts of all partitions."""
-    model = _start(blocks)
-    for _ in range(passes):
-        shared = blocks.sparkSession.sparkContext.broadcast((model.start, model.move, model.emit))
-
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            current, total = HiddenMarkovModel(*shared.value), 0.0
-            for batch in batches:
-                for row in batch.to_pylist():
-                    lengths = np.array(row["lengths"])
-                    seen = _sequences(row["classes"], row["tokens"], lengths)
-                    total = total + current.expected_counts(*_learnt(seen, lengths, np.array(row["held"], bool)))
-            if not np.isscalar(total):
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "value"])
-
-        counted = blocks.select("held", "lengths", "classes", "tokens").mapInArrow(count, "at long, value double")
-        summed = counted.groupBy("at").agg(F.sum("value").alias("value")).toPandas()  # as many rows as parameters
-        if len(summed):
-            model = HiddenMarkovModel.from_counts(summed.sort_values("at")["value"].to_numpy())
-    return model
+    common = counts.sum(0) / counts.sum()
+    roots = np.sqrt(counts / counts.sum(1, keepdims=True))
+    rng, found = np.random.default_rng(3), []
+    for _ in range(BEGINNINGS):
+        chosen = [int(rng.integers(len(counts)))]
+        while len(chosen) < STATES:  # texts unlike those chosen before are likelier to be next
+            apart = np.maximum(1 - (roots @ roots[chosen].T).max(1), 1e-9) ** 2 * np.minimum(counts.sum(1), 50)
+            chosen.append(int(rng.choice(len(counts), p=apart / apart.sum())))
+        emit = counts[chosen]
+        for _ in range(SETTLED):
+            emit = _normalise(_normalise(emit, 1e-9) + 0.2 * common, 1e-9)
+            suits = counts @ np.log(emit).T
+            groups = suits.argmax(1)
+            emit = np.stack([counts[groups == k].sum(0) for k in range(STATES)])
+        found.append((suits.max(1).sum(), len(found), emit))
+    return HiddenMarkovModel(flat, move, _normalise(_normalise(max(found)[2], 1e-9) + 0.2 * common, 1e-6))
+
+
+def _counted(blocks: DataFrame, model: HiddenMarkovModel) -> np.ndarray | None:
+    """Baum-Welch counts over all training texts of the blocks."""
+    shared = blocks.sparkSession.sparkContext.broadcast((model.start, model.move, model.emit))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, total = HiddenMarkovModel(*shared.value), 0.0
+        for batch in batches:
+            for row in batch.to_pylist():
+                lengths = np.array(row["lengths"])
+                seen = _sequences(row["classes"], row["tokens"], lengths)
+                total = total + current.expected_counts(*_learnt(seen, lengths, np.array(row["held"], bool)))
+        if not np.isscalar(total):
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "value"])
+
+    counted = blocks.select("held", "lengths", "classes", "tokens").mapInArrow(count, "at long, value double")
+    summed = counted.groupBy("at").agg(F.sum("value").alias("value")).toPandas()  # as many rows as parameters
+    return summed.sort_values("at")["value"].to_numpy() if len(summed) else None
+
+
+def train(blocks: DataFrame) -> HiddenMarkovModel:
+    """Baum-Welch over all training texts, until they get hardly likelier.
+
+    The model is renewed after each part of the corpus, from the latest counts
+    of every part, so it learns several times while all texts are read once.
+    """
+    model, parts, before = _start(blocks), {}, -np.inf
+    while True:
+        for part in range(PARTS):
+            found = _counted(blocks.filter(F.col("part") == part), model)
+            if found is not None and found[-1]:
+                parts[part] = found
+                model = HiddenMarkovModel.from_counts(sum(parts.values()))
+        if not parts:
+            return model
+        *_, likelihood, words = sum(parts.values())
+        if likelihood / words - before < GAIN:
+            return model
+        before = likelihood / words
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -236,9 +271,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     path = f"{scratch(spark, 'language_model')}/blocks"
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (fold("doc_id", FOLDS) == HELD_OUT).alias("held"))
-    rows.mapInArrow(_blocks, _BLOCK).write.option("compression", "zstd").parquet(path)
+    rows = rows.mapInArrow(_blocks, _BLOCK).withColumn("part", F.pmod(F.xxhash64("block"), F.lit(PARTS)).cast("int"))
+    rows.write.option("compression", "zstd").partitionBy("part").parquet(path)
     # Blocks are large rows: few of them go to Python at a time.
-    blocks = spark.read.parquet(path)
+    blocks = spark.read.schema(f"{_BLOCK}, part int").parquet(path)
     model = train(blocks)
 
     words = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w"))

@@ -251,6 +251,51 @@ def test_forward_recursion_equals_the_sum_over_all_paths():
     assert found == pytest.approx([math.log10(total), math.log10(model.start @ e[:, 7])])
 
 
+def test_counts_of_a_long_text_do_not_depend_on_its_pieces(monkeypatch):
+    rng = np.random.default_rng(9)
+    k, c = language_model.STATES, language_model.CLASSES
+    move = language_model._normalise(rng.random((k, k)) + 6 * np.eye(k), 0)
+    emit = rng.dirichlet(np.full(c, 0.02), k) + 1e-7
+    model = language_model.HiddenMarkovModel(np.full(k, 1 / k), move, language_model._normalise(emit, 0))
+    lengths = np.array([3, 2500, 1, 700, 1025])
+    seen = rng.choice(c, size=lengths.sum(), p=model.emit.mean(0))
+    pieces = model.expected_counts(seen, lengths)
+    monkeypatch.setattr(language_model, "PIECE", 10_000)
+    whole = model.expected_counts(seen, lengths)
+    assert np.abs(pieces - whole)[:-2].max() < 0.01 and pieces[-1] == whole[-1] == lengths.sum()
+    assert pieces[-2] == pytest.approx(whole[-2], rel=1e-4)
+    assert whole[-2] == pytest.approx(model.log10_likelihood(seen, lengths).sum(), rel=1e-5)
+    assert whole[:k].sum() == pytest.approx(5, rel=1e-4) and whole[k : k + k * k].sum() == pytest.approx(lengths.sum() - 5, rel=1e-4)
+
+
+def test_counts_equal_the_sum_over_all_paths():
+    rng = np.random.default_rng(10)
+    k, c = language_model.STATES, language_model.CLASSES
+    share = lambda *shape: rng.dirichlet(np.ones(shape[-1]), shape[:-1])
+    model = language_model.HiddenMarkovModel(share(1, k)[0], share(k, k), share(k, c))
+    e, expected = model.emit, np.zeros((k, k))
+    for a in range(k):
+        for b in range(k):
+            expected[a, b] = model.start[a] * e[a, 5] * model.move[a, b] * e[b, 9]
+    expected /= expected.sum()
+    counts = model.expected_counts(np.array([5, 9]), np.array([2]))
+    assert counts[k : k + k * k] == pytest.approx(expected.ravel(), rel=1e-4)
+    assert counts[:k] == pytest.approx(expected.sum(1), rel=1e-4)
+    assert counts[k + k * k : -2].reshape(k, c)[:, 9] == pytest.approx(expected.sum(0), rel=1e-4)
+
+
+def test_a_sorted_corpus_is_learnt_as_well_as_a_shuffled_one(spark):
+    rng = random.Random(15)
+    kinds = [[f"{kind}{i}" for i in range(60)] for kind in "abcdef"]
+    texts = [" ".join(rng.choices(kinds[i * 6 // 1200], k=50)) for i in range(1200)]
+    fit = {}
+    for order in ("sorted", "shuffled"):
+        docs = documents(spark, texts)  # each partition gives a block of its own
+        docs = docs.repartitionByRange(12, "doc_id") if order == "sorted" else docs.repartition(12)
+        fit[order] = language_model.score_texts(docs).filter("held_out").agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+    assert fit["sorted"] == pytest.approx(fit["shuffled"], abs=0.03)
+
+
 def arc(version: int, records: list[tuple[str, bytes]]) -> bytes:
     more = {1: "", 2: "Result-code Checksum Location Offset Filename "}[version]
     block = f"{version} 0 Test\nURL IP-address Archive-date Content-type {more}Archive-length\n".encode()
