@@ -45,6 +45,12 @@ def fold(name: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def row_key(text: str = "text") -> list[Column]:
+    """``k1`` and ``k2`` tell documents apart that differ in ID or text; a null ID is an ID."""
+    parts = [F.col("doc_id").isNull(), F.col("doc_id"), F.col(text)]
+    return [F.xxhash64(*parts).alias("k1"), F.xxhash64(F.lit(1), *parts).alias("k2")]
+
+
 def with_prefix_sums(rows: DataFrame, order: list[str], value: str, group: str | None = None) -> DataFrame:
     """Add ``before`` (sum of ``value`` over all earlier rows) and ``row`` (their count).
 

@@ -4,8 +4,9 @@ A window is ten consecutive words of an item (all its words, if it has
 fewer).  Every occurrence of a window covers a whole block of ``m`` words when
 the document is cut into blocks of ``m`` from its start and ``2m - 1`` is at
 most the window's length.  So only one row in ``m`` words is looked up in the
-broadcast table of item n-grams, and a hit is then verified by comparing the
-words to its left and right with the item's.
+table of item n-grams, which is broadcast if it is small.  A row takes the
+blocks next to it along, and a hit is verified by comparing them with the words
+around the item's n-gram.
 """
 
 from __future__ import annotations
@@ -15,13 +16,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campusflow.llm.base import UPPER, table
+from campusflow.llm.base import UPPER, row_key, table
 
 WINDOW = 10
-#: Test sets above this many text bytes are joined by shuffle in place of broadcast.
+#: Larger tables of item n-grams are joined by shuffle in place of broadcast.
 BROADCAST_BYTES = 64 << 20
 #: All ASCII but digits and a to z; whatever else there is belongs to words.
 _GAP = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+#: A word before its letters are lower-cased.
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A gap between words that isn't just one space already.
 _LONG_GAP = rf"[{_GAP}&&[^ ]][{_GAP}]*| [{_GAP}]+"
 
@@ -33,17 +36,19 @@ def normalised(text: Column) -> Column:
 
 
 def _seeds(items: DataFrame, m: int) -> DataFrame:
-    """Each run of ``m`` words of an item with up to ``WINDOW - m`` words on both sides."""
-    side = WINDOW - m
+    """Each run of ``m`` words of an item with up to ``m`` words on both sides.
+
+    No window is longer than ``2m`` words, so none reaches further.
+    """
     at = F.explode(F.sequence(F.lit(1), F.size("words") - (m - 1)))
     rows = items.filter(F.size("words") >= m).select("item_id", "words", "length", at.alias("at"))
-    start = F.greatest(F.col("at") - side, F.lit(1))
+    start = F.greatest(F.col("at") - m, F.lit(1))
     return rows.select(
         F.array_join(F.slice("words", F.col("at"), m), " ").alias("seed"),
         "item_id",
         "length",
         F.reverse(F.slice("words", start, F.col("at") - start)).alias("item_left"),
-        F.slice("words", F.col("at") + m, side).alias("item_right"),
+        F.slice("words", F.col("at") + m, m).alias("item_right"),
     )
 
 
@@ -60,59 +65,44 @@ def _equal_run(ours: Column, theirs: Column, most: int) -> Column:
 
 
 def _runs(docs: DataFrame, items: DataFrame, m: int, small: bool) -> DataFrame:
-    """A row for each document, and one for each run of item words that holds a window.
-
-    Gives (row, doc_id, n_words, item_id, start, stop), the last three null
-    where a row stands for the document alone.
-    """
-    side = WINDOW - m
-    around = -(-side // m)
+    """(k1, k2, item_id, start, stop): runs of item words that hold a window."""
     block = r"(?:[^ ]++ ){0,%d}[^ ]++" % (m - 1)
-    blocks = docs.select("_row", "doc_id", F.regexp_extract_all("words", F.lit(block), 0).alias("blocks"))
-    found = blocks.select("*", F.posexplode_outer("blocks").alias("at", "seed"))
+    blocks = docs.select("k1", "k2", F.regexp_extract_all("words", F.lit(block), 0).alias("blocks"))
+    found = blocks.select("*", F.posexplode("blocks").alias("at", "seed"))
+    found = found.select(
+        "k1",
+        "k2",
+        "at",
+        "seed",
+        F.get("blocks", F.col("at") - 1).alias("before"),
+        F.get("blocks", F.col("at") + 1).alias("after"),
+    )
     seeds = _seeds(items, m).withColumnRenamed("seed", "_seed")
-    found = found.join(F.broadcast(seeds) if small else seeds, F.col("seed") == F.col("_seed"), "left")
-    found = found.filter(F.col("_seed").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
-
-    def words(first: Column, last: Column) -> Column:
-        first = F.greatest(first, F.lit(0))
-        chosen = F.slice("blocks", first + 1, F.greatest(last - first + 1, F.lit(0)))
-        return F.filter(F.split(F.array_join(chosen, " "), " "), lambda w: w != "")
-
-    last = F.regexp_count(F.element_at("blocks", -1), F.lit(" ")) + 1
-    n_words = F.when(F.size("blocks") > 0, (F.size("blocks") - 1) * m + last).otherwise(0)
-    left = _equal_run(F.reverse(words(F.col("at") - around, F.col("at") - 1)), F.col("item_left"), side)
-    right = _equal_run(words(F.col("at") + 1, F.col("at") + around), F.col("item_right"), side)
-    matched = F.when(F.col("_seed").isNotNull(), F.struct(left.alias("l"), right.alias("r")))
-    found = found.select("_row", "doc_id", n_words.alias("n_words"), "item_id", "length", "at", matched.alias("run"))
-    whole = F.col("run.l") + m + F.col("run.r") >= F.col("length")
-    return found.select(
-        "_row",
-        "doc_id",
-        "n_words",
-        F.when(whole, F.col("item_id")).alias("item_id"),
-        F.when(whole, F.col("at") * m - F.col("run.l")).alias("start"),
-        F.when(whole, F.col("at") * m + m + F.col("run.r")).alias("stop"),
+    found = found.join(F.broadcast(seeds) if small else seeds, F.col("seed") == F.col("_seed"))
+    words = lambda text: F.split(F.coalesce(text, F.lit("")), " ")
+    left = _equal_run(F.reverse(words(F.col("before"))), F.col("item_left"), m)
+    right = _equal_run(words(F.col("after")), F.col("item_right"), m)
+    found = found.select("k1", "k2", "item_id", "length", "at", left.alias("l"), right.alias("r"))
+    return found.filter(F.col("l") + m + F.col("r") >= F.col("length")).select(
+        "k1",
+        "k2",
+        "item_id",
+        (F.col("at") * m - F.col("l")).alias("start"),
+        (F.col("at") * m + m + F.col("r")).alias("stop"),
     )
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Words of each document that lie in a window of a test item.
-
-    Adds ``n_words``, ``n_hit``, ``n_items``, ``items_sha256``,
-    ``contaminated`` and ``spans`` (runs of word positions hit, as
-    [start, stop)) to ``doc_id``.  Null and empty texts have no words and are
-    clean; items without words match nothing; a null item ID counts as the
-    text "null".  Repeated document rows are judged one by one.
-    """
-    rows = docs.select("doc_id", normalised(F.col("text")).alias("words"), F.monotonically_increasing_id().alias("_row"))
+def _hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """What lies in windows of test items, for each ID and text that has any."""
+    rows = docs.select(*row_key(), normalised(F.col("text")).alias("words"))
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item_id"), normalised(F.col("text")).alias("t")
     )
-    items = items.filter("t <> ''").select("item_id", F.split("t", " ").alias("words"), F.length("t").alias("chars"))
+    items = items.filter("t <> ''").select("item_id", F.split("t", " ").alias("words"), F.octet_length("t").alias("bytes"))
     items = items.withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
-    facts = items.agg(F.collect_set("length"), F.sum("chars")).first()  # at most WINDOW lengths
-    small = (facts[1] or 0) <= BROADCAST_BYTES
+    facts = items.agg(F.collect_set("length"), F.sum("bytes"), F.sum(F.size("words"))).first()  # at most WINDOW lengths
+    # Each word of an item begins a row with the words around it, which take 24 bytes each beside their text.
+    small = ((facts[1] or 0) + 24 * (facts[2] or 0)) * 2 * WINDOW <= BROADCAST_BYTES
     # Items of ten words or more share one block length; shorter ones have their own.
     by_block: dict[int, list[int]] = {}
     for length in sorted(facts[0], reverse=True) or [WINDOW]:
@@ -120,31 +110,44 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     parts = [_runs(rows, items.filter(F.col("length").isin(n)), m, small) for m, n in by_block.items()]
     runs = reduce(DataFrame.unionAll, parts)
     # Union of the runs: each adds what lies beyond the furthest stop before it.
-    earlier = Window.partitionBy("_row").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("k1", "k2").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max("stop").over(earlier), F.lit(0))
     new = F.greatest(F.col("stop") - F.greatest(F.col("start"), reached), F.lit(0))
-    per_doc = runs.withColumn("_new", F.when(F.col("start").isNotNull(), new)).groupBy("_row").agg(
-        F.first("doc_id").alias("doc_id"),
-        F.max("n_words").alias("n_words"),
-        F.coalesce(F.sum("_new"), F.lit(0)).alias("n_hit"),
+    return runs.withColumn("_new", new).groupBy("k1", "k2").agg(
+        F.sum("_new").alias("n_hit"),
         F.array_sort(F.collect_set("item_id")).alias("_items"),
-        F.array_sort(F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "stop")))).alias("spans"),
+        F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"),
     )
-    return per_doc.select(
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Words of each document that lie in a window of a test item.
+
+    Adds ``n_words``, ``n_hit``, ``n_items``, ``items_sha256``,
+    ``contaminated`` and ``spans`` (runs of word positions hit, as
+    [start, stop)) to ``doc_id``.  Null and empty texts have no words and are
+    clean; items without words match nothing; a null item ID counts as the
+    text "null".  Each row is judged by its own text, also where IDs repeat or
+    are null.
+    """
+    rows = docs.select("doc_id", *row_key(), F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"))
+    hits = _hits(docs, benchmark)
+    none = F.array().cast("array<string>")
+    return rows.join(hits, ["k1", "k2"], "left").select(
         "doc_id",
-        F.col("n_words").cast("long").alias("n_words"),
-        F.col("n_hit").cast("long").alias("n_hit"),
-        F.size("_items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("_items", ","), 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"),
-        "spans",
+        "n_words",
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.size(F.coalesce("_items", none)).cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.coalesce("_items", none), ","), 256).alias("items_sha256"),
+        F.col("n_hit").isNotNull().alias("contaminated"),
+        F.coalesce("spans", F.array().cast(hits.schema["spans"].dataType)).alias("spans"),
     )
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without those that hold a passage of a test item."""
-    hit = contamination(docs, benchmark).filter("contaminated").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """The documents without those whose text holds a passage of a test item."""
+    hits = _hits(docs, benchmark).select("k1", "k2")
+    return docs.select(*row_key(), "*").join(hits, ["k1", "k2"], "left_anti").select(*docs.columns)
 
 
 def benchmark_hits(spark: SparkSession, location: str) -> DataFrame:

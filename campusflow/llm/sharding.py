@@ -1,6 +1,6 @@
 """Sharding: contiguous shards of nearly equal bytes.
 
-Documents are put in order of their ID.  A document belongs to the shard in
+Documents are put in order of their ID, or of a column that is named.  A document belongs to the shard in
 which the middle of its bytes falls when the whole corpus is cut at equal
 byte targets.  The prefix sums come from per-partition totals, so the work is
 spread however large the corpus is, and only IDs, sizes and checksums are
@@ -17,26 +17,29 @@ from campusflow.llm.base import table, with_prefix_sums
 SHARDS = 24
 #: Bytes that each record takes beside its text.
 RECORD_BYTES = 8
-_ORDER = ["doc_id", "text_crc32", "size"]
+_ORDER = ["place", "doc_id", "text_crc32", "size"]
 
 
-def _keys() -> list[Column]:
+def _keys(by: str | None) -> list[Column]:
+    """What rows are ordered by, ``by`` first."""
     text = F.coalesce(F.col("text"), F.lit(""))
+    first = F.col(by) if by else F.lit(0)
     return [
+        first.alias("place"),
         F.col("doc_id"),
-        (F.octet_length(text) + F.lit(RECORD_BYTES).cast("long")).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
+        (F.octet_length(text) + F.lit(RECORD_BYTES).cast("long")).alias("size"),
     ]
 
 
-def shard_layout(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Shard and slot of every document.
+def shard_layout(docs: DataFrame, shards: int = SHARDS, by: str | None = None) -> DataFrame:
+    """Shard and slot of every document, in the order of ``by`` (its ID, if not given) and then its ID.
 
     ``slot`` counts from 0 without gaps in each shard.  Null texts count as
     empty, a null ID comes first, repeated rows each get a slot of their own,
     and no documents give no rows.  Only ``doc_id`` and ``text`` are read.
     """
-    placed = with_prefix_sums(docs.select(*_keys()), _ORDER, "size")
+    placed = with_prefix_sums(docs.select(*_keys(by)), _ORDER, "size")
     total = placed.agg(F.max(F.col("before") + F.col("size")).alias("_total"))
     middle = 2 * F.col("before") + F.col("size")
     # Twice the bytes times the shards stays within a long up to 10^17 bytes.
@@ -44,6 +47,7 @@ def shard_layout(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     placed = placed.join(F.broadcast(total)).withColumn("shard", F.least(cut_at, F.lit(shards - 1)).cast("int"))
     first = placed.groupBy("shard").agg(F.min("row").alias("_first"))  # one row per shard
     return placed.join(F.broadcast(first), "shard").select(
+        "place",
         "doc_id",
         "size",
         "text_crc32",
@@ -54,17 +58,17 @@ def shard_layout(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS, by: str | None = None) -> DataFrame:
     """The documents with all their columns and their ``shard``, without shuffling a text.
 
     The first key of each shard is looked up in the layout; a row is then
     placed by comparing its own key.  Copies of one row stay together, so a
     shard can exceed its target by the copies of one document.
     """
-    layout = shard_layout(docs, shards)
+    layout = shard_layout(docs, shards, by)
     starts = layout.groupBy("shard").agg(F.min(F.struct(*_ORDER)).alias("start"))
     starts = starts.agg(F.sort_array(F.collect_list(F.struct("start", "shard"))).alias("_starts"))  # one per shard
-    key = F.struct(*_keys()[:1], _keys()[2].alias("text_crc32"), _keys()[1].alias("size"))
+    key = F.struct(*_keys(by))
     kept = [c for c in docs.columns if c != "shard"]
     placed = docs.select(*kept, key.alias("_key")).join(F.broadcast(starts))
     reached = F.filter("_starts", lambda s: s["start"] <= F.col("_key"))
@@ -73,4 +77,4 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 def document_shards(spark: SparkSession, location: str) -> DataFrame:
     """Where each document of the corpus goes among 24 shards."""
-    return shard_layout(table(spark, location, "documents"))
+    return shard_layout(table(spark, location, "documents")).drop("place")

@@ -101,6 +101,33 @@ def test_mix_takes_its_target_from_every_small_source(spark):
     assert rows.first_slot[rows.taken > 0].between(0, 99).all() and rows.first_slot[rows.taken == 0].isna().all()
 
 
+def test_mix_reads_each_row_by_itself(spark):
+    """IDs that are null or shared, repeated rows and equal lengths don't mix up texts."""
+    rows = [(None, f"a{i} b{i} c{i}", "x") for i in range(4)] + [(7, "d e f", "x"), (7, "g h i", "y"), (7, "g h i", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = sum(r.taken for r in mixing.mix_layout(docs).collect())
+    mixed = [r.text for r in mixing.mix_documents(docs).collect()]
+    assert sum(len(t.split()) for t in mixed) == taken == 21
+    assert all(any(t and whole.startswith(t) for _, whole, _ in rows) for t in mixed)
+
+
+@pytest.mark.parametrize("slots", [None, 200])
+def test_every_stretch_of_a_mix_holds_all_sources(spark, odd, monkeypatch, slots):
+    rng = random.Random(16)
+    docs = documents(spark, [sentence(rng, rng.randrange(5, 40)) for _ in range(3000)], lambda i: "aaabbc"[i % 6])
+    docs = docs.unionAll(docs.filter("source = 'c'"))  # read twice
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 300)
+    rows = mixing.in_mixed_order(docs, slots).orderBy("slot").toPandas()
+    assert len(rows) == docs.count()
+    shares = rows.text.str.split().str.len().groupby([rows.index // 500, rows.source]).sum().unstack()
+    shares = shares.div(shares.sum(1), axis=0)
+    assert (abs(shares - shares.mean()) < 0.06).all(axis=None)
+    twice = rows[rows.source == "c"].groupby("doc_id").slot.agg(["min", "max"])
+    assert (twice["max"] - twice["min"] > rows.slot.max() / 4).mean() > 0.95
+    assert Counter(mixing.in_mixed_order(odd).drop("slot").collect()) == Counter(odd.collect())
+    assert mixing.in_mixed_order(odd.filter("false")).count() == 0
+
+
 def test_mix_is_even_all_along(spark):
     targets = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 5.0)], "source string, target double")
     slots = [r.source for r in mixing.schedule(targets, 800).orderBy("slot").collect()]
@@ -109,8 +136,11 @@ def test_mix_is_even_all_along(spark):
         assert abs(counts["a"] - 10) <= 2 and abs(counts["b"] - 20) <= 2 and abs(counts["c"] - 50) <= 2
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
 @pytest.mark.parametrize("lengths", [[30, 10, 12], [1], [4, 25], [9, 3, 2, 15]])
-def test_contamination_equals_brute_force(spark, odd, empty, lengths):
+def test_contamination_equals_brute_force(spark, odd, empty, monkeypatch, lengths, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(decontamination, "BROADCAST_BYTES", -1)
     rng = random.Random(sum(lengths))
     items = [sentence(rng, n, 60).split() for n in lengths]
     texts = []
@@ -135,6 +165,16 @@ def test_contamination_equals_brute_force(spark, odd, empty, lengths):
     assert decontamination.contamination(odd, benchmark.filter("false")).filter("contaminated").count() == 0
 
 
+def test_only_the_contaminated_row_of_an_id_goes(spark):
+    passage = " ".join(f"p{i}" for i in range(12))
+    rows = [(1, passage), (1, "clean"), (None, passage), (None, "clean"), (None, None), (2, f"x {passage} y"), (2, f"x {passage} y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    kept = decontamination.remove_contaminated(docs, items).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, "clean"), (None, "clean"), (None, None)])
+    assert sorted(r.n_hit for r in decontamination.contamination(docs, items).collect()) == [0, 0, 0, 12, 12, 12, 12]
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     hashes = near_duplicates._Hashes()
     rng = random.Random(5)

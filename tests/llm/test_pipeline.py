@@ -31,5 +31,13 @@ def test_mixed_documents_are_whole_and_no_source_is_lost(spark):
 
 def test_run_assigns_every_document_a_shard(spark):
     result = corpus_pipeline.run(spark, data_dir("sf0.001"))
-    assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard"]
+    assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "slot", "shard"]
     assert result.count() and not result.filter("shard is null or shard not between 0 and 23").count()
+
+
+def test_shards_follow_the_mix(spark):
+    """Sources that come one after another by ID are spread over all shards in proportion."""
+    rows = [(i, f"word{i} " * 200, "abc"[i // 2000]) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    counts = corpus_pipeline.assign_shards(spark, docs, "").groupBy("shard").pivot("source").count().toPandas()
+    assert len(counts) == 24 and counts[["a", "b", "c"]].min(axis=None) > 0.5 * 2000 / 24
