@@ -39,8 +39,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """The documents with the shard that each goes to."""
-    return sharding.shard_documents(docs)
+    """The documents with their ``shard`` and the ``slot`` of the mix in which they are read.
+
+    Shards follow the order of the mix, so each holds all sources in proportion.
+    """
+    return sharding.shard_documents(mixing.in_mixed_order(docs), by="slot")
 
 
 STAGES = [
@@ -70,4 +73,5 @@ def run(spark: SparkSession, location: str) -> DataFrame:
 if __name__ == "__main__":
     from campusflow.session import build_session
 
-    run(build_session(), sys.argv[1]).write.partitionBy("shard").parquet(sys.argv[2])
+    shards = run(build_session(), sys.argv[1]).repartition("shard").sortWithinPartitions("shard", "slot")
+    shards.write.partitionBy("shard").parquet(sys.argv[2])
