@@ -23,8 +23,6 @@ WINDOW = 10
 BROADCAST_BYTES = 64 << 20
 #: All ASCII but digits and a to z; whatever else there is belongs to words.
 _GAP = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
-#: A word before its letters are lower-cased.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A gap between words that isn't just one space already.
 _LONG_GAP = rf"[{_GAP}&&[^ ]][{_GAP}]*| [{_GAP}]+"
 
@@ -65,36 +63,44 @@ def _equal_run(ours: Column, theirs: Column, most: int) -> Column:
 
 
 def _runs(docs: DataFrame, items: DataFrame, m: int, small: bool) -> DataFrame:
-    """(k1, k2, item_id, start, stop): runs of item words that hold a window."""
+    """A row for each document, and one for each run of item words that holds a window.
+
+    Gives (k1, k2, doc_id, n_words, item_id, start, stop), the last three null
+    where a row stands for the document alone.
+    """
     block = r"(?:[^ ]++ ){0,%d}[^ ]++" % (m - 1)
-    blocks = docs.select("k1", "k2", F.regexp_extract_all("words", F.lit(block), 0).alias("blocks"))
-    found = blocks.select("*", F.posexplode("blocks").alias("at", "seed"))
+    # An empty block in front matches nothing, so one row of each document has no item.
+    blocks = F.concat(F.array(F.lit("")), F.regexp_extract_all("words", F.lit(block), 0))
+    found = docs.select("k1", "k2", "doc_id", blocks.alias("blocks")).select("*", F.posexplode("blocks").alias("at", "seed"))
+    last = F.regexp_count(F.element_at("blocks", -1), F.lit(" ")) + 1
+    n_words = F.when(F.size("blocks") > 1, (F.size("blocks") - 2) * m + last).otherwise(0)
     found = found.select(
         "k1",
         "k2",
+        "doc_id",
+        F.when(F.col("at") == 0, n_words).alias("n_words"),
         "at",
         "seed",
         F.get("blocks", F.col("at") - 1).alias("before"),
         F.get("blocks", F.col("at") + 1).alias("after"),
     )
     seeds = _seeds(items, m).withColumnRenamed("seed", "_seed")
-    found = found.join(F.broadcast(seeds) if small else seeds, F.col("seed") == F.col("_seed"))
+    found = found.join(F.broadcast(seeds) if small else seeds, F.col("seed") == F.col("_seed"), "left")
+    found = found.filter(F.col("_seed").isNotNull() | (F.col("at") == 0))
     words = lambda text: F.split(F.coalesce(text, F.lit("")), " ")
     left = _equal_run(F.reverse(words(F.col("before"))), F.col("item_left"), m)
     right = _equal_run(words(F.col("after")), F.col("item_right"), m)
-    found = found.select("k1", "k2", "item_id", "length", "at", left.alias("l"), right.alias("r"))
-    return found.filter(F.col("l") + m + F.col("r") >= F.col("length")).select(
-        "k1",
-        "k2",
-        "item_id",
-        (F.col("at") * m - F.col("l")).alias("start"),
-        (F.col("at") * m + m + F.col("r")).alias("stop"),
+    run = F.when(F.col("at") > 0, F.struct(left.alias("l"), right.alias("r")))
+    found = found.select("k1", "k2", "doc_id", "n_words", "item_id", "length", "at", run.alias("run"))
+    start, stop = (F.col("at") - 1) * m - F.col("run.l"), F.col("at") * m + F.col("run.r")
+    return found.filter((F.col("at") == 0) | (stop - start >= F.col("length"))).select(
+        "k1", "k2", "doc_id", "n_words", "item_id", start.alias("start"), stop.alias("stop")
     )
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """What lies in windows of test items, for each ID and text that has any."""
-    rows = docs.select(*row_key(), normalised(F.col("text")).alias("words"))
+    """What lies in windows of test items, for each ID and text, with the number of rows that have both."""
+    rows = docs.select(*row_key(), "doc_id", normalised(F.col("text")).alias("words"))
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item_id"), normalised(F.col("text")).alias("t")
     )
@@ -107,16 +113,19 @@ def _hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     by_block: dict[int, list[int]] = {}
     for length in sorted(facts[0], reverse=True) or [WINDOW]:
         by_block.setdefault((length + 1) // 2, []).append(length)
-    parts = [_runs(rows, items.filter(F.col("length").isin(n)), m, small) for m, n in by_block.items()]
-    runs = reduce(DataFrame.unionAll, parts)
+    first, *more = [_runs(rows, items.filter(F.col("length").isin(n)), m, small) for m, n in by_block.items()]
+    runs = reduce(DataFrame.unionAll, [first, *(part.filter("item_id is not null") for part in more)])
     # Union of the runs: each adds what lies beyond the furthest stop before it.
-    earlier = Window.partitionBy("k1", "k2").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("k1", "k2").orderBy(F.asc_nulls_last("start"), "stop").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max("stop").over(earlier), F.lit(0))
     new = F.greatest(F.col("stop") - F.greatest(F.col("start"), reached), F.lit(0))
     return runs.withColumn("_new", new).groupBy("k1", "k2").agg(
-        F.sum("_new").alias("n_hit"),
+        F.first("doc_id").alias("doc_id"),
+        F.count("n_words").alias("copies"),
+        F.max("n_words").cast("long").alias("n_words"),
+        F.coalesce(F.sum("_new"), F.lit(0)).cast("long").alias("n_hit"),
         F.array_sort(F.collect_set("item_id")).alias("_items"),
-        F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"),
+        F.array_sort(F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "stop")))).alias("spans"),
     )
 
 
@@ -130,23 +139,21 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     text "null".  Each row is judged by its own text, also where IDs repeat or
     are null.
     """
-    rows = docs.select("doc_id", *row_key(), F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"))
-    hits = _hits(docs, benchmark)
-    none = F.array().cast("array<string>")
-    return rows.join(hits, ["k1", "k2"], "left").select(
+    found = _hits(docs, benchmark)
+    return found.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(
         "doc_id",
         "n_words",
-        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.size(F.coalesce("_items", none)).cast("long").alias("n_items"),
-        F.sha2(F.array_join(F.coalesce("_items", none), ","), 256).alias("items_sha256"),
-        F.col("n_hit").isNotNull().alias("contaminated"),
-        F.coalesce("spans", F.array().cast(hits.schema["spans"].dataType)).alias("spans"),
+        "n_hit",
+        F.size("_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("_items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "spans",
     )
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those whose text holds a passage of a test item."""
-    hits = _hits(docs, benchmark).select("k1", "k2")
+    hits = _hits(docs, benchmark).filter("n_hit > 0").select("k1", "k2")
     return docs.select(*row_key(), "*").join(hits, ["k1", "k2"], "left_anti").select(*docs.columns)
 
 
