@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 from campusflow.llm.base import fold
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, keep, folds: int, rows: int) -> DataFrame:
+#: Bytes of the longest text to learn from.
+LONGEST = 1 << 20
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, keep, folds: int, rows: int, *more: str) -> DataFrame:
     """Labelled documents to learn from: at most ``rows`` of each class.
 
     ``keep`` says which of the ``folds`` may be learnt from.  Rows are chosen
     by a hash of their ID, so the sample is the same on every run.  Null IDs
-    and labels are no examples; an ID labelled twice takes its lower label.
+    and labels are no examples; an ID labelled twice takes its lower label, and
+    one with several rows gives the first of its texts in text order.  Texts of over
+    ``LONGEST`` bytes are left out, so the sample stays bounded.  ``more`` names
+    further columns to return.
     """
     known = labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & keep(fold("doc_id", folds)))
     known = known.groupBy("doc_id").agg(F.min(label).cast("int").alias("_label"))
     order = F.xxhash64("doc_id")
     chosen = [known.filter(F.col("_label") == y).orderBy(order, "doc_id").limit(rows) for y in (0, 1)]
     ids = chosen[0].unionAll(chosen[1]).withColumnRenamed("doc_id", "_id")  # at most twice ``rows``
-    return docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).select(docs["doc_id"], docs["text"], "_label")
+    found = docs.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= LONGEST).join(F.broadcast(ids), F.col("doc_id") == F.col("_id"))
+    first = F.min(F.struct("text", *more)).alias("_first")
+    return found.groupBy("doc_id", "_label").agg(first).select("doc_id", "_first.*", "_label")

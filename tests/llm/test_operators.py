@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from campusflow.llm import (
     arc_to_warc,
     decontamination,
+    labelled,
     language_model,
     mixing,
     near_duplicates,
@@ -406,6 +407,48 @@ def test_rollup_follows_changes_and_repeated_commits(spark):
     assert rows == {("a", "en", "bytes", 2, 5), (None, None, "bytes", 1, 2)}
 
 
+def test_slopes_of_the_convolution_equal_finite_differences():
+    rng = np.random.default_rng(12)
+    widths, filters, parts = toxicity.WIDTHS, toxicity.FILTERS, toxicity.PARTS
+    net = toxicity.ConvolutionalNet(np.zeros(1), [rng.normal(size=(w * parts, filters)) for w in widths], [rng.normal(size=filters) for _ in widths])
+    net.weights, net.bias = rng.normal(size=len(widths) * filters), 0.3
+    for n in (1, 2, 9):
+        x = rng.normal(size=(n, parts))
+        loss = lambda: -math.log(net.score(x))
+        found, words, embedded = toxicity.slopes(net, x, 1.0)
+        of_words = np.zeros((n + 1, parts))
+        np.add.at(of_words, words, embedded)
+        for values, slope in [*zip([*net.filters, *net.shifts, net.weights], found), (x, of_words[:n])]:
+            for at in np.ndindex(values.shape):
+                before, values[at] = values[at], values[at] + 1e-6
+                up = loss()
+                values[at] = before - 1e-6
+                expected, values[at] = (up - loss()) / 2e-6, before
+                assert slope[at] == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_convolution_equals_plain_loops():
+    rng = np.random.default_rng(13)
+    net = toxicity.ConvolutionalNet(np.zeros(1), [rng.normal(size=(w * toxicity.PARTS, toxicity.FILTERS)) for w in toxicity.WIDTHS])
+    net.shifts = [rng.normal(size=toxicity.FILTERS) for _ in toxicity.WIDTHS]
+    x = rng.normal(size=(7, toxicity.PARTS))
+    padded = np.concatenate([x, np.zeros((5, toxicity.PARTS))])
+    expected = [
+        max(0, *(padded[i : i + w].ravel() @ kernel[:, f] + shift[f] for i in range(7)))
+        for w, kernel, shift in zip(toxicity.WIDTHS, net.filters, net.shifts)
+        for f in range(toxicity.FILTERS)
+    ]
+    assert net.pooled(x)[0] == pytest.approx(expected)
+
+
+def test_the_training_sample_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(labelled, "LONGEST", 100)
+    docs = documents(spark, ["a" * (i * 10) for i in range(20)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)] * 3, "doc_id long, toxic int")
+    sample = labelled.training_sample(docs.unionAll(docs), labels, "toxic", lambda f: f >= 0, 5, 4, "lang").collect()
+    assert len(sample) == len({r.doc_id for r in sample}) <= 8 and all(len(r.text) <= 100 and r.lang == "en" for r in sample)
+
+
 @pytest.mark.parametrize("kind, label", [(quality, "quality"), (toxicity, "toxic")])
 def test_classifiers_on_held_out_documents(spark, odd, empty, kind, label):
     docs, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{n}.parquet") for n in ("documents", "labels"))
