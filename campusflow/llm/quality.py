@@ -8,6 +8,7 @@ pairs cost linear time, as half of (sum of factors)^2 minus sum of squares.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -145,10 +146,21 @@ def train(examples: list[bytes], labels: np.ndarray, rank: int = 6, epochs: int
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> FactorisationMachine:
-    """Learn ``labels.quality`` from a bounded sample outside the held-out fold."""
-    sample = training_sample(docs, labels, "quality", lambda f: f != HELD_OUT, FOLDS, rows).toPandas()
-    sample = sample.sort_values(["doc_id", "_label"], kind="stable")
-    return train([(t or "").encode() for t in sample["text"]], sample["_label"].to_numpy(np.float64))
+    """Learn ``labels.quality`` from a bounded sample outside the held-out fold.
+
+    One task reads the sample and trains, which leaves the driver's memory alone.
+    """
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches, schema).sort_by("doc_id")
+        found = train([(t or "").encode() for t in sample["text"].to_pylist()], sample["_label"].to_numpy().astype(np.float64))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(vars(found))])], ["model"])
+
+    sample = training_sample(docs, labels, "quality", lambda f: f != HELD_OUT, FOLDS, rows)
+    sample = sample.select(F.col("doc_id").cast("string").alias("doc_id"), "text", "_label")
+    schema = pa.schema([("doc_id", pa.string()), ("text", pa.string()), ("_label", pa.int32())])
+    found = sample.repartition(1).mapInArrow(learn, "model binary").first()  # at most twice ``rows``
+    return FactorisationMachine(**pickle.loads(found.model)) if found else train([], np.zeros(0))
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
