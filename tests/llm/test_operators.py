@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import gzip
+import io
 import math
 import random
 from collections import Counter
@@ -362,10 +363,38 @@ def test_archives_survive_the_round_trip(spark):
     folder = f"{scratch(spark, 'tests')}/warc"
     arc_to_warc.convert(files, folder)
     written = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).collect()
-    blocks = [b for f in written for _, b in arc_to_warc.warc_records(gzip.decompress(f.content))]
+    blocks = [arc_to_warc.parse_record(r)[1] for f in written for _, _, r in arc_to_warc.members(io.BytesIO(f.content))]
     assert head(3) + bodies[2] in blocks and head(4) in blocks
 
 
+def test_archive_records_are_found_by_offset(spark):
+    rng = random.Random(5)
+    page = lambda i: b"HTTP/1.1 200 OK\r\nX-Page-Id: %d\r\n\r\n" % i + rng.randbytes(rng.choice((0, 9, 5_000, 200_000)))
+    captures = [(f"http://{i}.example", page(i)) for i in range(60)]
+    captures += [("http://same.example", b"HTTP/1.1 200 OK\r\n\r\nsame")] * 3  # alike in everything
+    files = spark.createDataFrame([(bytearray(arc(1, captures)),)], "content binary")
+    folder = f"{scratch(spark, 'tests')}/warc"
+    arc_to_warc.convert(files, folder, file_bytes=1_000_000)
+    rows = arc_to_warc.read_index(spark, folder).collect()
+    assert len({r.record_id for r in rows}) == len(rows) == 63
+    sizes = {r.file: 0 for r in rows}
+    for r in rows:
+        sizes[r.file] += r.length
+        with open(f"{folder.removeprefix('file:')}/{r.file}", "rb") as f:
+            f.seek(r.offset)
+            fields, block = arc_to_warc.parse_record(gzip.decompress(f.read(r.length)))
+        assert fields["WARC-Record-ID"] == r.record_id
+        if r.record_type == "response" and r.capture is not None:
+            assert block == captures[r.capture][1]
+    assert len(sizes) > 1 and max(sizes.values()) < 1_300_000
+    same = [r for r in rows if r.url == "http://same.example"]
+    assert sorted(r.record_type for r in same) == ["response", "revisit", "revisit"]
+
+
+def test_no_archives_make_an_empty_index(spark):
+    assert arc_to_warc.convert_and_index(spark.createDataFrame([], "content binary")).count() == 0
+
+
 def test_hilbert_steps_are_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     keys = neighbours.hilbert_keys(cells, 3)
