@@ -4,9 +4,10 @@ Every vector is projected to a few dimensions, several times with different
 directions and shifts, and each projection is put in Hilbert order.  Vectors
 that are close in space are mostly close on one of the curves, so the windows
 around a query on all curves give good candidates, and the distance of its
-tenth best.  Runs of one curve are then compact blocks: a block whose ball
-lies beyond that distance is skipped, the others are searched, which makes the
-result exact.
+tenth best.  Runs of one curve are then compact blocks, and so are packs of
+queries that follow each other on it: vectors are only sent to packs whose
+queries may reach into their block, and searched there, which makes the result
+exact.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from campusflow.llm.base import cut, table, with_prefix_sums
 
@@ -121,6 +123,33 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
+def _with_ball(groups: DataFrame, vectors: str, reach: str | None = None) -> DataFrame:
+    """Add the ``centre`` of each group of vectors and the ``radius`` that holds them, or all that they reach."""
+
+    def balls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            centres, radii = [], []
+            for row in range(batch.num_rows):
+                x = _matrix(batch.column(vectors)[row].values)
+                centres.append(x.mean(0))
+                far = np.sqrt(np.square(x - centres[-1]).sum(1))
+                radii.append((far + batch.column(reach)[row].values.to_numpy() if reach else far).max())
+            added = [pa.array(centres, pa.list_(pa.float64())), pa.array(radii, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "centre", "radius"])
+
+    schema = StructType(list(groups.schema)).add("centre", ArrayType(DoubleType())).add("radius", DoubleType())
+    return groups.mapInArrow(balls, schema)
+
+
+def _meetings(blocks: DataFrame, packed: DataFrame, packs: int) -> DataFrame:
+    """(run, pack): the blocks that queries of a pack may reach into.  Only balls are compared."""
+    every_pack = F.sequence(F.lit(0).cast("long"), F.lit(packs - 1).cast("long"))
+    ours = blocks.select("run", "centre", "radius", F.explode(every_pack).alias("pack"))
+    theirs = packed.select("pack", F.col("centre").alias("_centre"), F.col("radius").alias("_radius"))
+    near = _distance("centre", "_centre") <= (F.col("radius") + F.col("_radius")) * (1 + 1e-9)
+    return ours.join(theirs, "pack").filter(near).select("run", "pack")
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search one block of vectors for one pack of queries, given how far each must look."""
     for batch in batches:
@@ -171,17 +200,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, name: str = "embe
     queried = cut(queried.join(reach, "query_id", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf")))))
     n, width = queried.count(), len((queried.first() or [0, [], 0])[1])
     packs = max(1, -(-n // PACK))
-    packed = queried.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(packs)).alias("pack")).agg(
-        F.collect_list(F.struct("query_id", "vector", "reach")).alias("q")  # about PACK of them
+    places = placed.filter("curve = 0").select("vec_id", "row")
+    order = queried.select("query_id").join(places.withColumnRenamed("vec_id", "query_id"), "query_id")
+    order = with_prefix_sums(order.select("query_id", F.col("row").alias("place"), F.lit(1).alias("one")), ["place"], "one")
+    packed = queried.join(order.select("query_id", F.floor(F.col("row") / PACK).alias("pack")), "query_id").groupBy("pack").agg(
+        F.collect_list(F.struct("query_id", "vector", "reach")).alias("q")  # PACK of them
     )
     packed = packed.select("pack", F.col("q.query_id").alias("query_ids"), F.col("q.vector").alias("queries"), "q.reach")
-    runs = placed.filter("curve = 0").select("vec_id", F.floor(F.col("row") / (4 * RUN)).alias("run"))
-    blocks = keyed.select("vec_id", "vector").join(runs, "vec_id").groupBy("run")
+    packed = cut(_with_ball(packed, "queries", "reach"))
+    blocks = keyed.select("vec_id", "vector").join(places, "vec_id").groupBy(F.floor(F.col("row") / (4 * RUN)).alias("run"))
     blocks = blocks.agg(F.collect_list(F.struct("vec_id", "vector")).alias("x"))  # 4 * RUN of them
-    blocks = blocks.select(F.col("x.vec_id").alias("ids"), F.col("x.vector").alias("vectors"))
-    every_pack = F.sequence(F.lit(0).cast("long"), F.lit(packs - 1).cast("long"))
-    blocks = blocks.withColumn("pack", F.explode(every_pack))
-    searched = blocks.join(F.broadcast(packed) if n * (width + 2) * 8 <= BROADCAST_BYTES else packed, "pack").drop("pack")
+    blocks = cut(_with_ball(blocks.select("run", F.col("x.vec_id").alias("ids"), F.col("x.vector").alias("vectors")), "vectors"))
+    met = blocks.drop("centre", "radius").join(_meetings(blocks, packed, packs), "run")
+    packed = packed.drop("centre", "radius")
+    searched = met.join(F.broadcast(packed) if n * (width + 2) * 8 <= BROADCAST_BYTES else packed, "pack").drop("pack", "run")
     ids = vectors.schema["vec_id"].dataType.simpleString()
     found = searched.mapInArrow(_search, f"query_id {ids}, vec_id {ids}, score double")
     return _best(found, k).select("query_id", "rank", "vec_id", "score")

@@ -422,6 +422,27 @@ def test_nearest_equals_brute_force(spark):
     assert neighbours.nearest(vectors.filter("false"), F.col("vec_id") == 0).count() == 0
 
 
+def test_nearest_in_many_packs_of_clustered_queries(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PACK", 16)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(900, 6)) + 50 * rng.integers(0, 4, (900, 1))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest(vectors, F.col("vec_id") % 9 == 0).collect()}
+    assert len(found) == 1000
+    for q in range(0, 900, 9):
+        d = np.square(x - x[q]).sum(1)
+        d[q] = np.inf
+        assert [found[q, n] for n in range(1, 11)] == np.argsort(d)[:10].tolist()
+
+
+def test_only_blocks_within_reach_meet_a_pack(spark):
+    blocks = spark.createDataFrame([(i, [[10.0 * i, 0.0], [10.0 * i + 2, 0.0]]) for i in range(5)], "run long, vectors array<array<double>>")
+    packs = [(0, [[1.0, 0.0]], [8.5]), (1, [[20.0, 0.0], [22.0, 0.0]], [1.0, 9.0]), (2, [[0.0, 0.0]], [float("inf")])]
+    packed = spark.createDataFrame(packs, "pack long, queries array<array<double>>, reach array<double>")
+    met = neighbours._meetings(neighbours._with_ball(blocks, "vectors"), neighbours._with_ball(packed, "queries", "reach"), 3)
+    assert {tuple(r) for r in met.collect()} == {(0, 0), (1, 1), (2, 1), (3, 1), *((i, 2) for i in range(5))}
+
+
 def test_rollup_follows_changes_and_repeated_commits(spark):
     ranks = b"\n".join(token_counts.base64.b64encode(bytes([i])) + b" %d" % i for i in range(256))  # a token for each byte
     folder = scratch(spark, "tests")
