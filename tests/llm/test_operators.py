@@ -14,6 +14,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from campusflow.llm import (
@@ -499,6 +500,14 @@ def test_the_training_sample_is_bounded(spark, monkeypatch):
     assert len(sample) == len({r.doc_id for r in sample}) <= 8 and all(len(r.text) <= 100 and r.lang == "en" for r in sample)
 
 
+def test_toxicity_is_learnt_from_every_labelled_document(spark):
+    docs = spark.range(5000).withColumn("at", F.row_number().over(Window.orderBy(F.xxhash64("id"))))
+    text = F.when(F.col("id") % 10 == 0, "calm words").when(F.col("at") > 4500, "zorkish").otherwise("bad words")
+    docs = docs.select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"))
+    labels = docs.select("doc_id", (F.col("text") != "calm words").cast("int").alias("toxic"))
+    assert (toxicity.fit(docs, labels).evidence[toxicity.word_parts(b"zorkish")] > 0.5).all()
+
+
 @pytest.mark.parametrize("kind, label", [(quality, "quality"), (toxicity, "toxic")])
 def test_classifiers_on_held_out_documents(spark, odd, empty, kind, label):
     docs, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{n}.parquet") for n in ("documents", "labels"))
