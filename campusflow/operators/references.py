@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Most broken values that are sent to every task.
+SENT_VALUES = 500_000
+
 
 @dataclass(frozen=True)
 class Reference:
@@ -43,38 +46,49 @@ REFERENCES = (
 
 
 def _values(tables: Mapping[str, DataFrame], references: Iterable[Reference]) -> DataFrame:
-    """(reference, value, n): rows per value of each reference column, from one scan per table."""
+    """(reference, value, n, found): every value of each reference column, from one scan per table."""
     by_table: dict[str, list[Reference]] = {}
     for reference in references:
         by_table.setdefault(reference.table, []).append(reference)
     parts = []
     for table, its in by_table.items():
         pairs = F.array(*[F.struct(F.lit(r.name).alias("reference"), F.col(r.column).cast("string").alias("value")) for r in its])
-        rows = tables[table].select(F.explode(pairs).alias("pair"))
-        parts.append(rows.groupBy("pair.reference", "pair.value").agg(F.count(F.lit(1)).alias("n")))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(tables[table].select(F.explode(pairs).alias("pair")).select("pair.*"))
+    return reduce(DataFrame.unionByName, parts).select("*", F.lit(1).alias("n"), F.lit(False).alias("found"))
 
 
 def _targets(tables: Mapping[str, DataFrame], references: Iterable[Reference]) -> DataFrame:
-    """(reference, value): the values that each reference may hold, each target column read once."""
+    """(reference, value, n, found): the values that each reference may hold, each target column read once."""
     by_target: dict[tuple[str, str, str], list[str]] = {}
     for r in references:
         by_target.setdefault((r.target, r.target_column, r.only), []).append(r.name)
     parts = []
     for (table, column, only), names in by_target.items():
-        values = tables[table].where(only).select(F.col(column).cast("string").alias("value")).distinct()
+        values = tables[table].where(only).select(F.col(column).cast("string").alias("value"))
         parts.append(values.select(F.explode(F.array(*map(F.lit, names))).alias("reference"), "value"))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).select("*", F.lit(0).alias("n"), F.lit(True).alias("found"))
 
 
 def checked_values(tables: Mapping[str, DataFrame], references: Iterable[Reference] = REFERENCES) -> DataFrame:
-    """(reference, value, n, broken): every value of each reference column, counted
-    before it meets the targets, so a value of many rows is one row there."""
+    """(reference, value, n, broken): every value of each reference column and its rows.
+
+    Values and targets meet in one aggregation, so each task sends a value once
+    however many rows hold it.
+    """
     references = tuple(references)
-    found = _targets(tables, references).withColumn("_found", F.lit(True))
-    return _values(tables, references).join(found, ["reference", "value"], "left").select(
-        "reference", "value", "n", (F.col("value").isNotNull() & F.col("_found").isNull()).alias("broken")
-    )
+    both = _values(tables, references).unionByName(_targets(tables, references))
+    met = both.groupBy("reference", "value").agg(F.sum("n").alias("n"), F.max("found").alias("found"))
+    return met.where("n > 0").select("reference", "value", "n", (F.col("value").isNotNull() & ~F.col("found")).alias("broken"))
+
+
+def broken_values(checked: DataFrame) -> DataFrame:
+    """The checked values that point to nothing.
+
+    Up to ``SENT_VALUES`` go to every task that looks for their rows, so the
+    tables themselves are not shuffled.
+    """
+    broken = checked.where("broken")
+    return F.broadcast(broken) if broken.count() <= SENT_VALUES else broken
 
 
 def reference_report(checked: DataFrame, references: Iterable[Reference] = REFERENCES) -> DataFrame:

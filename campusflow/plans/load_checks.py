@@ -21,7 +21,7 @@ def broken_references(spark: SparkSession, location: str, out: str | None = None
     out = out or run_dir(spark, "broken_references")
     write_snapshot(rf.checked_values(t), f"{out}/values")
     checked = spark.read.parquet(f"{out}/values")
-    broken = checked.where("broken")
+    broken = rf.broken_values(checked)
     for name in sorted({r.table for r in rf.REFERENCES}):
         write_snapshot(rf.broken_rows(t[name], name, broken), f"{out}/quarantine/{name}")
     return rf.reference_report(checked)

@@ -200,6 +200,19 @@ def test_quarantine_holds_every_broken_row(spark, workdir):
     assert kept == {name: r.broken for name, r in report.items()}
 
 
+def test_looking_for_broken_rows_shuffles_no_table(spark, workdir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(load_checks, "write_snapshot", lambda df, path: (plans.append(df._jdf.queryExecution().executedPlan().toString()), df.write.parquet(path)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        load_checks.broken_references(spark, data_dir("sf0.001"), out=workdir)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plans[0].count("hashpartitioning") == 1  # values and targets meet once
+    assert len(plans) == 8 and not any("hashpartitioning" in plan for plan in plans[1:])
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 def test_sound_references_are_reported_too(spark, rows):
     tables = load_tables(spark, data_dir("sf0.001"))
