duplicate_payment_audit: leave out payments that nothing can match first

Symptom: The audit shuffled far more data than it read: 130 MB written and 164 MB read for about 9 MB of tables.
Evidence: All payments were made distinct, joined to their checks and dealt out again for both sides of both self-joins, though less than 4 % share their amount with another check of the same invoice or payee.
Fix: A window over invoice and amount, and one over payee and amount, keeps the payments found under several check numbers; only those get dates and are paired.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 325 -> 193 s, shuffle 1.47 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 336 -> 186 MB; at 6 GB of input CPU 906 -> 492 s, shuffle 8.94 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 386 MB; with hot keys, at 1 GB of input CPU 315 -> 222 s, shuffle 1.46 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 336 -> 188 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions.rules import STUDENT_REFUND_INVOICE_PREFIX
@@ -15,24 +15,39 @@ from campusflow.operators.payables import live_checks
 REPEAT_DAYS = 30
 
 
+def _recurring(payments: DataFrame, key: str) -> DataFrame:
+    """Payments whose amount comes under several check numbers for one value of ``key``."""
+    same = Window.partitionBy(key, "net_amt")
+    several = F.min("check_num").over(same) < F.max("check_num").over(same)
+    return payments.where(F.col(key).isNotNull()).withColumn("_several", several).where("_several").drop("_several")
+
+
 def duplicate_payments(payments: DataFrame, checks: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
     """Pairs of live payments of one amount that share an invoice, or a payee within ``days``.
 
+    Most amounts come once per invoice and once per payee, so payments that
+    nothing can match are left out before dates are looked up and pairs made.
     Payments of one payee are only compared within stretches of ``days`` days
     and with the next stretch, so a payee with many equal payments never has
     all of them paired.
     """
     dates = live_checks(checks).groupBy("check_num").agg(F.min("check_date").alias("date"))
-    paid = payments.where("net_amt > 0").select("invoice_code", "check_num", "party_key", "net_amt").distinct()
-    paid = paid.join(dates, "check_num").withColumn("stretch", F.floor(F.datediff("date", F.lit("1970-01-01")) / days))
-    first = paid.select(*[F.col(c).alias(f"first_{c}") for c in paid.columns])
-    second = paid.select(*[F.col(c).alias(f"second_{c}") for c in paid.columns])
+    paid = payments.where("net_amt > 0").select("invoice_code", "check_num", "party_key", "net_amt")
+
+    def both_sides(key: str) -> tuple[DataFrame, DataFrame]:
+        dated = _recurring(paid, key).join(dates, "check_num").distinct()
+        dated = dated.withColumn("stretch", F.floor(F.datediff("date", F.lit("1970-01-01")) / days))
+        first, second = ([F.col(c).alias(f"{side}_{c}") for c in dated.columns] for side in ("first", "second"))
+        return dated.select(*first), dated.select(*second)
+
     same_amount = F.col("first_net_amt") == F.col("second_net_amt")
     in_order = F.struct("first_date", "first_check_num") < F.struct("second_date", "second_check_num")
     in_order &= F.col("first_check_num") != F.col("second_check_num")
     same_invoice = F.col("first_invoice_code") == F.col("second_invoice_code")
 
+    first, second = both_sides("invoice_code")
     by_invoice = first.join(second, same_invoice & same_amount & in_order)
+    first, second = both_sides("party_key")
     soon = first.withColumn("_met", F.explode(F.array(F.col("first_stretch"), F.col("first_stretch") + 1)))
     latest = F.col("first_date") + F.make_dt_interval(F.lit(days))
     by_payee = soon.join(

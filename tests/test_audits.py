@@ -57,6 +57,25 @@ def test_duplicate_payments_are_joined_by_key(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_duplicate_payments_leave_out_missing_codes(spark):
+    payments = [
+        *[(None, "A", 1, "10", None), (None, "B", 1, "10", None), ("I1", "B", 1, "10", None)],  # no invoice
+        *[("I2", None, 2, "10", None), ("I2", "A", 2, "10", None), ("I3", None, 2, "10", None)],  # no check
+        *[("I4", "A", None, "10", None), ("I4", "B", 3, "10", None), ("I4", "B", 3, "10", None)],  # no payee, loaded twice
+        *[("I5", "A", 4, "10", None), ("I6", "A", 4, "10", None)],  # one check
+    ]
+    got = pa.duplicate_payments(_payments(spark, payments), _checks(spark, [("A", 0, None), ("B", 1, None)])).collect()
+    assert [(r.party_key, r.first_check, r.second_check, r.first_invoice, r.same_invoice) for r in got] == [(None, "A", "B", "I4", True)]
+
+
+def test_payments_that_nothing_matches_are_left_out_before_any_join(spark):
+    plan = payables.duplicate_payment_audit(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    scans = [i for i, line in enumerate(plan) if "Relation [invoice_code" in line]
+    assert scans
+    for i in scans:
+        assert "Window" in next(line for line in reversed(plan[:i]) if "Window" in line or "Join" in line)
+
+
 def test_taxpayers_at_the_threshold(spark):
     parties = [_party(1, tax_id="T1"), _party(2, tax_id="T1"), _party(3, tax_id=" "), _party(4), _party(5, tax_id="t1")]
     payments = [
