@@ -31,6 +31,13 @@ def test_fund_labels_first_prefix_wins(spark):
     ]
 
 
+def test_fund_prefixes_have_the_label_of_their_codes(spark):
+    df = _strings(spark, ["11000", "13000", "73000", "81000", "82000", None, "2", " 11", ""])
+    got = df.select(rules.fund_prefix(F.col("s")).alias("p"), rules.fund_label(F.col("s")).alias("label"))
+    assert [r.p for r in got.collect()] == ["11", "13000", "7", "81", "82000", None, "2", " 11", ""]
+    assert got.where(~rules.fund_label(F.col("p")).eqNullSafe(F.col("label"))).count() == 0
+
+
 def test_excluded_funds_drop_nulls(spark):
     df = _strings(spark, ["71000", "81000", "73000", None, "11000"])
     kept = [r[0] for r in df.where(~rules.excluded_fund(F.col("s"))).collect()]

@@ -99,6 +99,28 @@ def test_payee_fund_spend_folds_one_time_names(checks, payments, lines):
     }
 
 
+def test_payee_fund_spend_of_missing_and_unlabelled_codes(spark, checks):
+    def line(invoice, seq, fund, price):
+        return (invoice, seq, fund, None, None, None, D(1), D(price), None, None, None)
+
+    payments = [("I1", "02", None, None, None, None, D(1)), (None, "02", 7, None, None, None, D(1)), ("I1", None, 7, None, None, None, D(1))]
+    codes = ["70000", "71000", "Trust Funds", "90000", "9", "", None]
+    lines = [*[line("I1", i, code, str(10**i)) for i, code in enumerate(codes)], line("I1", 0, "70000", "1"), line(None, 1, "70000", "5")]
+    got = ap.payee_fund_spend(checks, spark.createDataFrame(payments, INVOICE_PAYMENTS), spark.createDataFrame(lines, INVOICE_LINES))
+    assert sorted(got.collect(), key=lambda r: r.amount) == [
+        (2024, "Trust Funds", None, None, D(112)),  # one of them loaded twice, and a code that reads like the label
+        (2024, "90000", None, None, D(1000)),
+        (2024, "9", None, None, D(10000)),
+        (2024, "", None, None, D(100000)),
+        (2024, None, None, None, D(1000000)),
+    ]
+
+
+def test_payee_fund_spend_joins_years_not_dates(checks, payments, lines):
+    plan = ap.payee_fund_spend(checks, payments, lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "check_date" not in plan[: plan.index("Join")]
+
+
 def test_payee_display_names(spark, payments, lines):
     parties = spark.createDataFrame([_party(7, "V7", "Vendor Seven"), _party(8, "V8", "NAME NOT FOUND 8")], PARTIES)
     rows = ap.payee_display_names(payments, lines, parties).collect()
