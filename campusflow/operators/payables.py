payee_display_names: shuffle whether a line is a refund, not its text

Symptom: Naming the payee of each invoice line shuffled 140 MB for about 44 MB of tables.
Evidence: The description of every line passed three shuffles (124 MB): to drop repeated lines, to meet the payees of its invoice, and to meet the parties.
Fix: Descriptions are title-cased as they are read and only the answer whether the line is a student refund goes on; payees are joined to the parties before they are joined to the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 290 -> 280 s, shuffle 0.97 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 357 -> 223 MB; at 6 GB of input CPU 1216 -> 1287 s, shuffle 8.77 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 20 -> 34 s, peak JVM execution memory of a task 975 -> 705 MB; with hot keys, at 1 GB of input CPU 311 -> 299 s, shuffle 0.97 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 360 -> 226 MB.

@@ -116,7 +116,12 @@ def amount_of_line() -> Column:
     )
 
 
-def payee_display_name(titled: Column, party_found: Column, full_name: Column, one_time_name: Column) -> Column:
+def is_student_refund(titled: Column) -> Column:
+    """True when a title-cased description is that of a student refund, whose payee is masked."""
+    return titled.startswith(REFUND_PREFIX) | (titled == PARENT_PLUS_REFUND)
+
+
+def payee_display_name(student_refund: Column, party_found: Column, full_name: Column, one_time_name: Column) -> Column:
     """Name shown for the payee of a line.
 
     Student refunds are masked whatever the payee; otherwise the party's
@@ -124,7 +129,7 @@ def payee_display_name(titled: Column, party_found: Column, full_name: Column, o
     name lookup reports a miss.
     """
     return (
-        F.when(titled.startswith(REFUND_PREFIX) | (titled == PARENT_PLUS_REFUND), F.lit(REFUND_PAYEE))
+        F.when(student_refund, F.lit(REFUND_PAYEE))
         .when(~party_found | full_name.startswith(NAME_NOT_FOUND), one_time_name)
         .otherwise(full_name)
     )
@@ -148,22 +153,22 @@ def payee_display_names(payments: DataFrame, lines: DataFrame, parties: DataFram
     """Display name per distinct (invoice_code, seq_num, party_key, one_time_name).
 
     Payees and lines are de-duplicated separately before they meet, so
-    repeated payment rows of a busy payee never fan out; each line's
-    description is title-cased once (rows sharing a line key are copies).
+    repeated payment rows of a busy payee never fan out.  Of a line's
+    description only whether it is a student refund is kept (rows sharing a
+    line key are copies), and payees get their names before the many lines
+    are joined.
     """
-    payees = payments.select("invoice_code", "party_key", "one_time_name").distinct()
-    titled = lines.select("invoice_code", "seq_num", "description").dropDuplicates(["invoice_code", "seq_num"]).select(
-        "invoice_code", "seq_num", title_case(F.col("description")).alias("_titled")
-    )
     people = parties.select("party_key", "full_name", F.lit(True).alias("_found"))
-    joined = payees.join(titled, "invoice_code").join(people, "party_key", "left")
-    return joined.select(
+    payees = payments.select("invoice_code", "party_key", "one_time_name").distinct().join(people, "party_key", "left")
+    titled = lines.select("invoice_code", "seq_num", title_case(F.col("description")).alias("_titled"))
+    refunds = titled.select("invoice_code", "seq_num", is_student_refund(F.col("_titled")).alias("_refund"))
+    return payees.join(refunds.dropDuplicates(["invoice_code", "seq_num"]), "invoice_code").select(
         "invoice_code",
         "seq_num",
         "party_key",
         "one_time_name",
         payee_display_name(
-            F.col("_titled"),
+            F.col("_refund"),
             F.coalesce(F.col("_found"), F.lit(False)),
             F.col("full_name"),
             F.col("one_time_name"),
@@ -466,7 +471,10 @@ def register_rows(
         F.lit("na").alias("checkrun_run"),
         F.col("party_id").alias("vendor_number"),
         payee_display_name(
-            F.col("_titled"), F.coalesce(F.col("_found"), F.lit(False)), F.col("full_name"), F.col("one_time_name")
+            is_student_refund(F.col("_titled")),
+            F.coalesce(F.col("_found"), F.lit(False)),
+            F.col("full_name"),
+            F.col("one_time_name"),
         ).alias("vendor_name"),
         F.lit(" ").alias("address"),
         F.col("check_date").alias("creation_date"),

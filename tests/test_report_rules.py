@@ -135,6 +135,30 @@ def test_payee_display_names(spark, payments, lines):
     ]
 
 
+def test_payee_display_names_of_repeated_and_incomplete_rows(spark):
+    def line(invoice, seq, text):
+        return (invoice, seq, None, text, None, None, D(1), D(1), None, None, None)
+
+    parties = spark.createDataFrame([_party(1, "V1", None), _party(2, "V2", "Two")], PARTIES)
+    payees = [("I1", 1, "x"), ("I1", 2, None), ("I1", 2, None), ("I1", 3, "Three"), ("I1", None, "Once"), ("I1", None, None), (None, 2, None)]
+    payments = spark.createDataFrame([(i, "01", p, n, None, None, D(1)) for i, p, n in payees], INVOICE_PAYMENTS)
+    refund = "REFUND and/or financial aid 7"
+    lines = [line("I1", 1, None), line("I1", 2, refund), line("I1", 2, refund), line("I1", None, "parent plus refunds"), line(None, 1, "x")]
+    rows = ap.payee_display_names(payments, spark.createDataFrame(lines, INVOICE_LINES), parties).collect()
+    shown = [(1, "x", None), (2, None, "Two"), (3, "Three", "Three"), (None, "Once", "Once"), (None, None, None)]
+    assert len(rows) == 15
+    assert {tuple(r) for r in rows} == {("I1", seq, p, n, name) for seq in (1, None) for p, n, name in shown} | {
+        ("I1", 2, p, n, "Student Refund And/Or Financial Aid") for p, n, _ in shown
+    }
+
+
+def test_payee_display_names_join_lines_last_and_without_their_text(spark, payments, lines):
+    parties = spark.createDataFrame([_party(7, "V7", "Vendor Seven")], PARTIES)
+    plan = ap.payee_display_names(payments, lines, parties)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert "invoice_code" in next(line for line in plan if "Join" in line)
+    assert not [line for line in plan if "Aggregate" in line and "description" in line]
+
+
 def test_unmatched_invoice_payments(checks, payments, lines):
     assert _got(ap.unmatched_invoice_payments(payments, checks, lines), "invoice_code", "check_num", "problem") == {
         ("I8", "02", "no lines"),
